@@ -20,6 +20,7 @@ from tickdepth.schema import ASK, BOOK_COLUMNS
 from tickdepth.session import new_run_dir
 from tickdepth.sources.book_store import BookStore, ingest_book
 from tickdepth.sources.capture import read_capture_files, read_capture_lines
+from tickdepth.streaming import feed
 
 TARGET = axes.DEFAULT_TARGET
 
@@ -304,3 +305,55 @@ def frame_signals(spark: SparkSession, source_dir: str, target: int | None = TAR
         greeks.vanna_by_zone(profile, atm),
         flow.flow_series(store.book()),
     )
+
+
+# Live feed ----------------------------------------------------------------------
+
+_feed_runs: dict[tuple, str] = {}
+
+
+def _feed_source(spark: SparkSession, source_dir: str):
+    # A glob, so that a single feed file and a folder of feed files both stream.
+    return feed.feed_stream(spark, source_table(source_dir, "book_feed") + "*")
+
+
+def _feed_run(spark: SparkSession, source_dir: str, kind: str, delay: float) -> str:
+    """Runs one feed stream over the data available now, once per session; returns its folder."""
+    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), kind, float(delay))
+    with _lock:
+        root = _feed_runs.get(key)
+        if root is None:
+            root = new_run_dir(spark, f"feed-{kind}")
+            records = _feed_source(spark, source_dir)
+            if kind == "ingest":
+                feed.run_ingest(records, f"{root}/messages", f"{root}/late", f"{root}/_checkpoint", delay)
+            elif kind == "flow":
+                feed.run_to_table(feed.flow_stream(records, delay), f"{root}/table", f"{root}/_checkpoint")
+            else:
+                feed.run_to_table(feed.book_cells_stream(records, delay), f"{root}/table", f"{root}/_checkpoint")
+            _feed_runs[key] = root
+        return root
+
+
+def feed_ingest_stream(spark: SparkSession, source_dir: str, delay: float = feed.DEFAULT_DELAY_SECONDS) -> DataFrame:
+    root = _feed_run(spark, source_dir, "ingest", delay)
+    return feed.messages_table(spark, f"{root}/messages")
+
+
+def feed_late_rows(spark: SparkSession, source_dir: str, delay: float = feed.DEFAULT_DELAY_SECONDS) -> DataFrame:
+    root = _feed_run(spark, source_dir, "ingest", delay)
+    return feed.late_table(spark, f"{root}/late")
+
+
+def feed_flow_stream(spark: SparkSession, source_dir: str, delay: float = feed.DEFAULT_DELAY_SECONDS) -> DataFrame:
+    root = _feed_run(spark, source_dir, "flow", delay)
+    return spark.read.parquet(f"{root}/table").select(*feed.FLOW_COLUMNS)
+
+
+def feed_book_cells_stream(spark: SparkSession, source_dir: str, delay: float = feed.DEFAULT_DELAY_SECONDS) -> DataFrame:
+    root = _feed_run(spark, source_dir, "cells", delay)
+    return spark.read.parquet(f"{root}/table").select(*feed.CELL_COLUMNS)
+
+
+def feed_cum_flow(spark: SparkSession, source_dir: str, delay: float = feed.DEFAULT_DELAY_SECONDS) -> DataFrame:
+    return feed.cum_flow(feed_flow_stream(spark, source_dir, delay))
