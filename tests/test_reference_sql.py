@@ -1,0 +1,41 @@
+"""Every job with reference SQL returns the same rows as DuckDB running that SQL."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from tests.compare import diff, duckdb_rows, spark_rows
+from tickdepth.operators import sql as book_sql
+from tickdepth.plans import jobs
+from tickdepth.streaming import sql as feed_sql
+
+BOOK_JOBS = book_sql.available()
+FEED_JOBS = feed_sql.available()
+
+
+def _check(spark, source_dir: str, name: str, sql: str) -> None:
+    df = getattr(jobs, name)(spark, source_dir)
+    columns, want = duckdb_rows(sql, source_dir)
+    assert df.columns == columns
+    got = spark_rows(df)
+    assert got == want, diff(got, want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", BOOK_JOBS)
+def test_book_job_matches_sql(spark, data_dir, folder, name):
+    source = os.path.join(data_dir, folder)
+    if not os.path.isdir(source):
+        pytest.skip(f"no {folder} tables")
+    _check(spark, source, name, book_sql.reference_sql(name))
+
+
+@pytest.mark.parametrize("name", FEED_JOBS)
+def test_feed_job_matches_sql(spark, data_dir, name):
+    _check(spark, os.path.join(data_dir, "sf0.001"), name, feed_sql.reference_sql(name))
+
+
+def test_every_book_job_has_sql():
+    assert len(BOOK_JOBS) >= 40 and len(FEED_JOBS) == 5

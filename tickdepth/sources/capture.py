@@ -6,6 +6,8 @@ not agree on column order and some carry extra columns.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,30 +28,59 @@ def read_capture_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _headers_by_file(spark: SparkSession, paths) -> list[tuple[str, list[str]]]:
+    """The distinct header lines and the files carrying each.
+
+    Only the first split of each file is scanned for its first line; the
+    result holds one entry per header layout, a handful in practice.
+    """
+    first_lines = (
+        spark.read.text(paths)
+        .select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("pos"),
+            "value",
+        )
+        .where(F.col("block") == 0)
+        .groupBy("file")
+        .agg(F.min_by("value", "pos").alias("header"))
+    )
+    grouped = first_lines.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files"))
+    return [(r.header, list(r.files)) for r in grouped.collect()]
+
+
 def read_capture_csv(spark: SparkSession, paths) -> DataFrame:
     """Capture CSV files as capture lines, every field kept as text.
 
-    Columns are matched by header name, so files may order them differently
-    or carry extra ones; a needed column that a file set lacks is an error
-    naming it.  ``line_no`` is the data line's position in its file counting
-    the header as line 1.  It is derived from the split each line was read
-    from and its position inside that split, so it follows file order even
-    when a large file is read in many splits.
+    Spark's CSV reader binds columns by position after the first file's
+    header, so files are grouped by their own header line and each group is
+    read with its header; columns are then matched by name.  Extra columns are
+    ignored and a needed column that a file lacks is an error naming it.
+    ``line_no`` is the data line's position in its file counting the header as
+    line 1, derived from the split each line was read from and its position
+    in that split, so it follows file order even for a file read in many splits.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(paths)
-    missing = [h for h in NEEDED_HEADER if h not in raw.columns]
-    if missing:
-        raise ValueError(f"capture CSV lacks needed column(s): {', '.join(missing)}")
-    present = {h: c for h, c in HEADER_TO_LINE_COLUMN.items() if h in raw.columns}
-    typed = raw.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("__block"),
-        F.monotonically_increasing_id().alias("__pos"),
-        *[F.col(f"`{h}`").alias(c) for h, c in present.items()],
-    )
-    for c in LINE_FIELDS:
-        if c not in typed.columns:
-            typed = typed.withColumn(c, F.lit(None).cast("string"))
+    parts = []
+    for header, files in _headers_by_file(spark, paths):
+        raw = spark.read.option("header", True).option("inferSchema", False).csv(files)
+        missing = [h for h in NEEDED_HEADER if h not in raw.columns]
+        if missing:
+            raise ValueError(f"capture CSV lacks needed column(s): {', '.join(missing)} in {files[0]}")
+        present = {h: c for h, c in HEADER_TO_LINE_COLUMN.items() if h in raw.columns}
+        part = raw.select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("__block"),
+            F.monotonically_increasing_id().alias("__pos"),
+            *[F.col(f"`{h}`").alias(c) for h, c in present.items()],
+        )
+        for c in LINE_FIELDS:
+            if c not in part.columns:
+                part = part.withColumn(c, F.lit(None).cast("string"))
+        parts.append(part.select("file_name", "__block", "__pos", *LINE_FIELDS))
+    if not parts:
+        raise ValueError(f"no capture CSV files at {paths}")
+    typed = reduce(DataFrame.unionByName, parts)
     ranked = dense_index(typed, ["file_name", "__block", "__pos"], ["file_name", "__block"], "__rank")
     first = ranked.groupBy("file_name").agg(F.min("__rank").alias("__first"))
     return ranked.join(first, "file_name").select(
