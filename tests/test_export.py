@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from tickdepth.plans import export, jobs
-from tickdepth.sources.sinks import write_results
+from tickdepth.sources.sinks import JSON_TIMESTAMP, write_results
 
 
 def test_export_writes_every_dataset(spark, data_dir, scratch_dir):
@@ -23,7 +23,7 @@ def test_json_round_trip_keeps_nulls(spark, data_dir, scratch_dir):
     series = jobs.flow_series(spark, source)
     path = os.path.join(scratch_dir, "series")
     write_results(series, path, "json")
-    back = spark.read.schema(series.schema).json(path)
+    back = spark.read.schema(series.schema).option("timestampFormat", JSON_TIMESTAMP).json(path)
     assert back.exceptAll(series).count() == 0 and series.exceptAll(back).count() == 0
     text = spark.read.text(path).where(F.col("value").contains('"mean_pull_stack":null')).count()
     assert text == series.where(F.col("mean_pull_stack").isNull()).count()
