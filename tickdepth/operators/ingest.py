@@ -61,11 +61,17 @@ def with_row_id(lines: DataFrame, block: int = LINE_BLOCK) -> DataFrame:
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Every line with its row_id, typed fields and ``reason`` (NULL if accepted)."""
+    """Every line with its row_id, typed fields and ``reason`` (NULL if accepted).
+
+    Lines are numbered first and parsed after that shuffle, so the parsing
+    runs spread over the shuffle's partitions rather than the input splits.
+    """
     require_columns(lines, ("file_name", "line_no") + LINE_FIELDS, "capture lines")
+    numbered = with_row_id(lines.select("file_name", "line_no", *LINE_FIELDS))
     ts = parse_timestamp(F.col("timestamp"))
     sizes = [level_size(F.col(c)) for c in MBO_COLUMNS]
-    typed = lines.select(
+    typed = numbered.select(
+        "row_id",
         "file_name",
         "line_no",
         ts.alias("ts"),
@@ -76,9 +82,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         *[nan_to_null(F.col(c).try_cast("double")).alias(c) for c in PRICE_COLUMNS + GREEK_COLUMNS],
         F.array(*sizes).alias("mbo"),
     )
-    return with_row_id(typed).withColumn(
-        "total_depth", F.aggregate("mbo", F.lit(0.0), lambda acc, x: acc + x)
-    )
+    return typed.withColumn("total_depth", F.aggregate("mbo", F.lit(0.0), lambda acc, x: acc + x))
 
 
 def accepted(classified: DataFrame) -> DataFrame:
