@@ -42,10 +42,10 @@ def workspace_dir(spark: SparkSession) -> str:
             "set spark.checkpoint.dir to a folder shared by the cluster; "
             "tickdepth writes intermediate tables there"
         )
-    local = tempfile.mkdtemp(prefix="tickdepth-")
-    spark.sparkContext.setCheckpointDir(local)
-    spark.conf.set(_CHECKPOINT_KEY, local)
-    return local
+    # The setting itself cannot change at run time; registering the folder
+    # with the context makes later calls find it.
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tickdepth-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
