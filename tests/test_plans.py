@@ -25,4 +25,13 @@ def test_no_python_udf(spark, data_dir, name):
 @pytest.mark.parametrize("name", FRAME_JOBS)
 def test_frame_jobs_push_snapshot_filter_to_scan(spark, data_dir, name):
     text = plan_text(getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001")))
-    assert "In(snap_idx" in text or "EqualTo(snap_idx" in text
+    pushed = text.split("PushedFilters: [")
+    assert any("EqualTo(snap_idx" in part.split("]", 1)[0] or "In(snap_idx" in part.split("]", 1)[0] for part in pushed[1:])
+
+
+def test_snapshot_predicate_keeps_exactly_the_listed_snapshots(spark):
+    from tickdepth.sources.book_store import snapshot_predicate
+    df = spark.range(0, 500).withColumnRenamed("id", "snap_idx")
+    for snaps in ([], [3], list(range(0, 500, 7)), [499, 0, 250, 250]):
+        got = sorted(r.snap_idx for r in df.where(snapshot_predicate(snaps)).collect())
+        assert got == sorted(set(snaps))

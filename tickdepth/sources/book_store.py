@@ -22,7 +22,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickdepth.operators import axes, ingest
@@ -30,6 +30,27 @@ from tickdepth.schema import BOOK_COLUMNS
 
 TABLES = ("book", "quarantine", "snapshots", "strikes", "files")
 
+# Parquet receives an IN list longer than this only as its min..max range.
+_IN_PUSHDOWN_LIMIT = 10
+
+
+def snapshot_predicate(snaps: list[int]) -> Column:
+    """A filter keeping the listed snapshots that the Parquet scan can use.
+
+    Spark hands Parquet a long IN list only as one min..max range, which for
+    frames spread over the whole session skips nothing.  A balanced OR of
+    equalities is pushed as it is, so row-group statistics skip every row
+    group that holds none of the snapshots.
+    """
+    if not snaps:
+        return F.lit(False)
+    if len(snaps) <= _IN_PUSHDOWN_LIMIT:
+        return F.col("snap_idx").isin(snaps)
+    terms = [F.col("snap_idx") == s for s in sorted(set(snaps))]
+    while len(terms) > 1:
+        terms = [terms[i] | terms[i + 1] if i + 1 < len(terms) else terms[i] for i in range(0, len(terms), 2)]
+    return terms[0]
+
 
 def ingest_book(spark: SparkSession, lines: DataFrame, root: str) -> "BookStore":
     """Writes the book tables for ``lines`` under ``root`` and opens them."""
@@ -71,12 +92,12 @@ class BookStore:
     def book(self, snaps: list[int] | None = None) -> DataFrame:
         """The book rows with ``snap_idx``; ``snaps`` keeps only those snapshots.
 
-        The snapshot list is a literal IN filter, which the parquet scan uses
-        to skip files and row groups of other snapshots.
+        The snapshot list becomes a literal filter that the Parquet scan uses
+        to skip the files and row groups of other snapshots.
         """
         df = self.table("book")
         if snaps is not None:
-            df = df.where(F.col("snap_idx").isin(snaps) if snaps else F.lit(False))
+            df = df.where(snapshot_predicate(snaps))
         return df
 
     def quarantine(self) -> DataFrame:
