@@ -72,3 +72,26 @@ def flow_at_frame(series: DataFrame, frames: DataFrame) -> DataFrame:
     return frames.select("frame", "snap_idx").join(series, "snap_idx").select(
         "frame", *FLOW_SERIES_COLUMNS
     )
+
+
+def level_flow_profile(book: DataFrame) -> DataFrame:
+    """Per price level over every snapshot: liquidity stacked and pulled there.
+
+    ``stacking`` sums the positive flows and ``pulling`` the negative ones
+    (NULL flows skipped); ``pulled_snapshots`` counts the snapshots in which
+    the level's summed flow was negative, so levels where liquidity is
+    withdrawn again and again stand out.  Two aggregations, per cell and then
+    per level, both combined map-side.
+    """
+    cells = book.groupBy("snap_idx", "future_strike").agg(
+        F.coalesce(F.sum("pull_stack"), F.lit(0.0)).alias("__net"),
+        F.coalesce(F.sum(F.when(F.col("pull_stack") > 0, F.col("pull_stack"))), F.lit(0.0)).alias("__stack"),
+        F.coalesce(F.sum(F.when(F.col("pull_stack") < 0, F.col("pull_stack"))), F.lit(0.0)).alias("__pull"),
+    )
+    return cells.groupBy("future_strike").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_snapshots"),
+        F.sum("__stack").alias("stacking"),
+        F.sum("__pull").alias("pulling"),
+        F.sum("__net").alias("net_flow"),
+        F.count(F.when(F.col("__net") < 0, F.lit(1))).cast("bigint").alias("pulled_snapshots"),
+    )

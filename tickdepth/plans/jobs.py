@@ -152,6 +152,10 @@ def flow_series(spark: SparkSession, source_dir: str) -> DataFrame:
     return flow.flow_series(book_store(spark, source_dir).book())
 
 
+def level_flow_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return flow.level_flow_profile(book_store(spark, source_dir).book())
+
+
 def price_series(spark: SparkSession, source_dir: str) -> DataFrame:
     return flow.price_series(book_store(spark, source_dir).book())
 
