@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickdepth.schema import DOCUMENTED_HEADER, LINE_FIELDS, NEEDED_HEADER
@@ -84,16 +84,36 @@ def book_key_duplicates(book: DataFrame) -> DataFrame:
     )
 
 
+def _line_digest(lines: DataFrame) -> Column:
+    """A 64-bit digest of a line's content; equal lines always get equal digests.
+
+    It only narrows the search, so collisions cost time but never change the
+    result.  Doubles are normalised so that -0.0 and 0.0, equal when grouped,
+    hash alike.
+    """
+    types = dict(lines.dtypes)
+    return F.xxhash64(*[F.col(c) + F.lit(0.0) if types[c] == "double" else F.col(c) for c in LINE_FIELDS])
+
+
 def repeated_lines(lines: DataFrame) -> DataFrame:
     """Lines equal to an earlier line of the same file in every field but line_no.
 
-    Lines are grouped by their whole content (NULL equal to NULL), which
-    Spark combines map-side; the groups with copies are joined back on that
-    content.  A group of copies holding many lines is split across tasks by
-    the adaptive skew-join handling rather than gathered into one.
+    First a narrow pass keeps only lines whose (file, content digest) occurs
+    more than once; a line without such a twin cannot have a copy.  The
+    exact comparison then runs on those few candidates: they are grouped by
+    their whole content (NULL equal to NULL) and joined back to find each
+    copy's first line.  Both aggregations combine map-side, so a group of
+    copies holding many lines never gathers in one task.
     """
-    content = F.struct("file_name", *LINE_FIELDS).alias("__content")
-    keyed = lines.select("file_name", "line_no", content)
+    hashed = lines.select("file_name", "line_no", *LINE_FIELDS, _line_digest(lines).alias("__h"))
+    twins = (
+        hashed.groupBy("file_name", "__h")
+        .agg(F.count(F.lit(1)).alias("__n"))
+        .where(F.col("__n") > 1)
+        .select("file_name", "__h")
+    )
+    candidates = hashed.join(twins, ["file_name", "__h"], "left_semi")
+    keyed = candidates.select("line_no", F.struct("file_name", *LINE_FIELDS).alias("__content"))
     groups = (
         keyed.groupBy("__content")
         .agg(F.min("line_no").alias("first_line_no"), F.count(F.lit(1)).alias("copies"))
@@ -103,6 +123,9 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
         keyed.join(groups, "__content")
         .where(F.col("line_no") > F.col("first_line_no"))
         .select(
-            "file_name", "line_no", "first_line_no", F.col("copies").cast("bigint").alias("copies")
+            F.col("__content.file_name").alias("file_name"),
+            "line_no",
+            "first_line_no",
+            F.col("copies").cast("bigint").alias("copies"),
         )
     )
