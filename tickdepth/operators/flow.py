@@ -31,20 +31,35 @@ def flow_per_snapshot(book: DataFrame) -> DataFrame:
     )
 
 
-def with_cumulative_flow(series: DataFrame, block: int = SNAPSHOT_BLOCK) -> DataFrame:
-    """Adds ``cum_flow``: net flow summed over every snapshot up to this one."""
+def _snapshot_block(block: int):
+    return F.floor(F.col("snap_idx") / F.lit(block))
+
+
+def with_cumulative_flow(series: DataFrame, block: int = SNAPSHOT_BLOCK, book: DataFrame | None = None) -> DataFrame:
+    """Adds ``cum_flow``: net flow summed over every snapshot up to this one.
+
+    With ``book`` given, the per-block totals are summed straight from the
+    book's two columns (snap_idx, pull_stack) instead of evaluating the
+    series a second time.
+    """
+    totals = None
+    if book is not None:
+        totals = book.groupBy(_snapshot_block(block).alias("__blk")).agg(
+            F.coalesce(F.sum("pull_stack"), F.lit(0.0)).alias("net_pull_stack")
+        )
     return running_sum(
-        series.withColumn("__blk", F.floor(F.col("snap_idx") / F.lit(block))),
+        series.withColumn("__blk", _snapshot_block(block)),
         "snap_idx",
         ["__blk"],
         "net_pull_stack",
         "cum_flow",
+        totals,
     ).drop("__blk")
 
 
 def flow_series(book: DataFrame) -> DataFrame:
     """Per snapshot: net and mean flow, depth totals, futures price, ratio and cumulative flow."""
-    return with_cumulative_flow(flow_per_snapshot(book)).select(*FLOW_SERIES_COLUMNS)
+    return with_cumulative_flow(flow_per_snapshot(book), book=book).select(*FLOW_SERIES_COLUMNS)
 
 
 def price_series(book: DataFrame) -> DataFrame:

@@ -66,10 +66,23 @@ def running_sum(
     bucket_cols: Sequence[str],
     value_col: str,
     out_col: str,
+    bucket_totals: DataFrame | None = None,
 ) -> DataFrame:
-    """Adds ``out_col``: the sum of ``value_col`` over rows up to this one by ``order_col``."""
+    """Adds ``out_col``: the sum of ``value_col`` over rows up to this one by ``order_col``.
+
+    ``bucket_totals`` (the bucket columns and ``value_col`` summed per bucket)
+    may be given when a cheaper source than ``df`` yields them, so that the
+    plan does not evaluate ``df`` twice.
+    """
     bucket_cols = list(bucket_cols)
-    offsets = _bucket_offsets(df, bucket_cols, (value_col,)).drop(_BASE)
+    if bucket_totals is None:
+        offsets = _bucket_offsets(df, bucket_cols, (value_col,)).drop(_BASE)
+    else:
+        before = Window.orderBy(*bucket_cols).rowsBetween(Window.unboundedPreceding, -1)
+        offsets = bucket_totals.select(
+            *bucket_cols,
+            F.coalesce(F.sum(value_col).over(before), F.lit(0)).alias(f"__b_{value_col}"),
+        )
     upto = (
         Window.partitionBy(*bucket_cols)
         .orderBy(order_col)
