@@ -32,9 +32,13 @@ def test_book_job_matches_sql(spark, data_dir, folder, name):
     _check(spark, source, name, book_sql.reference_sql(name))
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", FEED_JOBS)
-def test_feed_job_matches_sql(spark, data_dir, name):
-    _check(spark, os.path.join(data_dir, "sf0.001"), name, feed_sql.reference_sql(name))
+def test_feed_job_matches_sql(spark, data_dir, folder, name):
+    source = os.path.join(data_dir, folder)
+    if not os.path.isdir(source):
+        pytest.skip(f"no {folder} tables")
+    _check(spark, source, name, feed_sql.reference_sql(name))
 
 
 def test_every_book_job_has_sql():
