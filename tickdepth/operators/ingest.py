@@ -85,6 +85,16 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return typed.withColumn("total_depth", F.aggregate("mbo", F.lit(0.0), lambda acc, x: acc + x))
 
 
+def line_checks(lines: DataFrame) -> DataFrame:
+    """file_name, line_no, the parsed instant and the reject reason of every line.
+
+    It reads only the four columns the rules need, so reports about rejected
+    lines never carry whole lines through a shuffle.
+    """
+    ts = parse_timestamp(F.col("timestamp"))
+    return lines.select("file_name", "line_no", ts.alias("ts"), reject_reason(ts).alias("reason"))
+
+
 def accepted(classified: DataFrame) -> DataFrame:
     """The book rows: accepted lines with the book columns."""
     return classified.where(F.col("reason").isNull()).select(*BOOK_COLUMNS)

@@ -21,7 +21,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,26 +52,29 @@ def snapshot_predicate(snaps: list[int]) -> Column:
 
 
 def ingest_book(spark: SparkSession, lines: DataFrame, root: str) -> "BookStore":
-    """Writes the book tables for ``lines`` under ``root`` and opens them."""
-    classified = ingest.classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        session_tz = spark.conf.get("spark.sql.session.timeZone")
-        book = ingest.accepted(classified)
-        snapshots = axes.snapshot_axis(book, session_tz)
-        snapshots.write.mode("overwrite").parquet(f"{root}/snapshots")
-        snap_ids = spark.read.parquet(f"{root}/snapshots").select("ts", "snap_idx")
-        (
-            book.join(snap_ids, "ts")
-            .select(*BOOK_COLUMNS, "snap_idx")
-            .repartitionByRange("snap_idx", "row_id")
-            .sortWithinPartitions("snap_idx", "row_id")
-            .write.mode("overwrite")
-            .parquet(f"{root}/book")
-        )
-        ingest.rejected(classified).write.mode("overwrite").parquet(f"{root}/quarantine")
-        ingest.file_line_counts(classified).write.mode("overwrite").parquet(f"{root}/files")
-    finally:
-        classified.unpersist()
+    """Writes the book tables for ``lines`` under ``root`` and opens them.
+
+    Each table comes from its own pass over the lines: the quarantine, the
+    per-file counts and the snapshot axis read only the columns the reading
+    rules need, and one full pass numbers, parses and writes the book.
+    Nothing is cached, so no executor holds a copy of the input.
+    """
+    session_tz = spark.conf.get("spark.sql.session.timeZone")
+    checks = ingest.line_checks(lines)
+    ingest.rejected(checks).write.mode("overwrite").parquet(f"{root}/quarantine")
+    ingest.file_line_counts(checks).write.mode("overwrite").parquet(f"{root}/files")
+    readable = checks.where(F.col("reason").isNull()).select("ts")
+    axes.snapshot_axis(readable, session_tz).write.mode("overwrite").parquet(f"{root}/snapshots")
+    snap_ids = spark.read.parquet(f"{root}/snapshots").select("ts", "snap_idx")
+    (
+        ingest.accepted(ingest.classify_lines(lines))
+        .join(snap_ids, "ts")
+        .select(*BOOK_COLUMNS, "snap_idx")
+        .repartitionByRange("snap_idx", "row_id")
+        .sortWithinPartitions("snap_idx", "row_id")
+        .write.mode("overwrite")
+        .parquet(f"{root}/book")
+    )
     store = BookStore(spark, root)
     axes.strike_axis(store.book()).write.mode("overwrite").parquet(f"{root}/strikes")
     return store
