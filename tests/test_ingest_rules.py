@@ -99,3 +99,30 @@ def test_csv_reader_binds_by_name_and_keeps_order(spark, scratch_dir):
         ("f2.csv", 2), ("f2.csv", 3), ("f2.csv", 4)]
     book = ingest.accepted(ingest.classify_lines(lines)).orderBy("row_id").collect()
     assert [r.total_depth for r in book] == [3, 4, 15, 102, 3, 8, 4, 9]
+
+
+def test_csv_line_numbers_follow_file_order_across_splits(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "split")
+    os.makedirs(path)
+    n = 3000
+    for name in ("b.csv", "a.csv"):
+        with open(os.path.join(path, name), "w") as fh:
+            fh.write(HEADER + "\n")
+            for i in range(n):
+                fields = {h: "" for h in HEADER.split(",")}
+                fields.update({"timestamp": "2024-05-20 09:30:00-04:00", "Side": "Bid",
+                               "future_strike": "5300", "MBO_1": str(i)})
+                fh.write(",".join(fields.values()) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        lines = read_capture_csv(spark, path)
+        assert spark.read.option("header", True).csv(path).rdd.getNumPartitions() > 4
+        got = lines.select("file_name", "line_no", "mbo_1").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert len(got) == 2 * n
+    assert all(r.line_no == int(r.mbo_1) + 2 for r in got)
+    book = ingest.accepted(ingest.classify_lines(lines)).orderBy("row_id").select("file_name", "mbo").collect()
+    assert [os.path.basename(r.file_name) for r in book[:1]] == ["a.csv"]
+    assert [r.mbo[0] for r in book] == [float(i) for i in range(n)] * 2
