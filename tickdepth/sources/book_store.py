@@ -29,6 +29,10 @@ from tickdepth.schema import BOOK_COLUMNS
 
 TABLES = ("book", "quarantine", "snapshots", "strikes", "files")
 
+# Book rows per written file: a few hundred megabytes of Parquet, so a frame
+# read touches few files and no file is too large for one task.
+BOOK_ROWS_PER_FILE = 2_000_000
+
 # Parquet receives an IN list longer than this only as its min..max range.
 _IN_PUSHDOWN_LIMIT = 10
 
@@ -51,13 +55,17 @@ def snapshot_predicate(snaps: list[int]) -> Column:
     return terms[0]
 
 
-def ingest_book(spark: SparkSession, lines: DataFrame, root: str) -> "BookStore":
+def ingest_book(
+    spark: SparkSession, lines: DataFrame, root: str, rows_per_file: int = BOOK_ROWS_PER_FILE
+) -> "BookStore":
     """Writes the book tables for ``lines`` under ``root`` and opens them.
 
     Each table comes from its own pass over the lines: the quarantine, the
     per-file counts and the snapshot axis read only the columns the reading
     rules need, and one full pass numbers, parses and writes the book.
-    Nothing is cached, so no executor holds a copy of the input.
+    Nothing is cached, so no executor holds a copy of the input.  The book's
+    file count follows its size: the accepted-line total, summed from the
+    per-file counts, divided by ``rows_per_file``.
     """
     session_tz = spark.conf.get("spark.sql.session.timeZone")
     checks = ingest.line_checks(lines)
@@ -66,11 +74,13 @@ def ingest_book(spark: SparkSession, lines: DataFrame, root: str) -> "BookStore"
     readable = checks.where(F.col("reason").isNull()).select("ts")
     axes.snapshot_axis(readable, session_tz).write.mode("overwrite").parquet(f"{root}/snapshots")
     snap_ids = spark.read.parquet(f"{root}/snapshots").select("ts", "snap_idx")
+    book_rows = spark.read.parquet(f"{root}/files").agg(F.sum("accepted")).first()[0] or 0
+    n_files = max(1, -(-book_rows // rows_per_file))
     (
         ingest.accepted(ingest.classify_lines(lines))
         .join(snap_ids, "ts")
         .select(*BOOK_COLUMNS, "snap_idx")
-        .repartitionByRange("snap_idx", "row_id")
+        .repartitionByRange(n_files, "snap_idx", "row_id")
         .sortWithinPartitions("snap_idx", "row_id")
         .write.mode("overwrite")
         .parquet(f"{root}/book")
