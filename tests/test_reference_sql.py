@@ -42,4 +42,4 @@ def test_feed_job_matches_sql(spark, data_dir, folder, name):
 
 
 def test_every_book_job_has_sql():
-    assert len(BOOK_JOBS) >= 40 and len(FEED_JOBS) == 5
+    assert len(BOOK_JOBS) >= 40 and len(FEED_JOBS) == 6

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickdepth.functions.columns import format_price
+from tickdepth.schema import VENUE_TZ
 
 
 def book_summary(book: DataFrame, strikes: DataFrame) -> DataFrame:
@@ -32,3 +33,23 @@ def book_summary(book: DataFrame, strikes: DataFrame) -> DataFrame:
         format_price(F.col("__es"), cents=True).alias("es_price"),
         format_price(F.col("__spx")).alias("spx_price"),
     )
+
+
+def session_summary(book: DataFrame, session_tz: str, tz: str = VENUE_TZ) -> DataFrame:
+    """One row per trading session (venue-local date of the snapshot instant).
+
+    Sessions are disjoint in time, so each covers a contiguous run of
+    snapshot numbers; the counts come from one aggregation combined map-side.
+    """
+    local = F.convert_timezone(F.lit(session_tz), F.lit(tz), F.col("ts").cast("timestamp_ntz"))
+    return book.groupBy(F.to_date(local).alias("session_date")).agg(
+        F.min("snap_idx").alias("first_snap_idx"),
+        F.max("snap_idx").alias("last_snap_idx"),
+        (F.max("snap_idx") - F.min("snap_idx") + 1).alias("n_snapshots"),
+        F.count(F.lit(1)).alias("n_rows"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.min("future_strike").alias("min_strike"),
+        F.max("future_strike").alias("max_strike"),
+        F.coalesce(F.sum("pull_stack"), F.lit(0.0)).alias("net_pull_stack"),
+    )

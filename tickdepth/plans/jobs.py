@@ -297,6 +297,13 @@ def book_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return summary.book_summary(store.book(), store.strikes())
 
 
+def session_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per trading session: snapshot range, rows, time span, price range and net flow."""
+    return summary.session_summary(
+        book_store(spark, source_dir).book(), spark.conf.get("spark.sql.session.timeZone")
+    )
+
+
 def frame_signals(spark: SparkSession, source_dir: str, target: int | None = TARGET) -> DataFrame:
     store = book_store(spark, source_dir)
     frames, rows = _frames(store, target)
@@ -361,3 +368,8 @@ def feed_book_cells_stream(spark: SparkSession, source_dir: str, delay: float =
 
 def feed_cum_flow(spark: SparkSession, source_dir: str, delay: float = feed.DEFAULT_DELAY_SECONDS) -> DataFrame:
     return feed.cum_flow(feed_flow_stream(spark, source_dir, delay))
+
+
+def feed_lag_profile(spark: SparkSession, source_dir: str, delay: float = feed.DEFAULT_DELAY_SECONDS) -> DataFrame:
+    """Per receipt hour of the de-duplicated messages: counts of late and skewed messages, lag."""
+    return feed.lag_profile(feed_ingest_stream(spark, source_dir, delay), delay)

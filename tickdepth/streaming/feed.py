@@ -250,3 +250,14 @@ def messages_table(spark: SparkSession, path: str) -> DataFrame:
 
 def late_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*LATE_COLUMNS)
+
+
+def lag_profile(messages: DataFrame, delay_seconds: float = DEFAULT_DELAY_SECONDS) -> DataFrame:
+    """Feed health per receipt hour: messages, late ones, skewed clocks and lag."""
+    return messages.groupBy(F.date_trunc("hour", "recv_ts").alias("recv_hour")).agg(
+        F.count(F.lit(1)).alias("n_messages"),
+        F.count(F.when(F.col("lag_us") > _micros(delay_seconds), F.lit(1))).alias("n_late"),
+        F.count(F.when(F.col("lag_us") < 0, F.lit(1))).alias("n_negative_lag"),
+        F.avg("lag_us").alias("mean_lag_us"),
+        F.max("lag_us").alias("max_lag_us"),
+    )
