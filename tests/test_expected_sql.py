@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as DuckDB running that SQL."""
+"""Every job with expected-result SQL returns the same rows as DuckDB running that SQL."""
 
 from __future__ import annotations
 
@@ -29,7 +29,7 @@ def test_book_job_matches_sql(spark, data_dir, folder, name):
     source = os.path.join(data_dir, folder)
     if not os.path.isdir(source):
         pytest.skip(f"no {folder} tables")
-    _check(spark, source, name, book_sql.reference_sql(name))
+    _check(spark, source, name, book_sql.expected_sql(name))
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -38,7 +38,7 @@ def test_feed_job_matches_sql(spark, data_dir, folder, name):
     source = os.path.join(data_dir, folder)
     if not os.path.isdir(source):
         pytest.skip(f"no {folder} tables")
-    _check(spark, source, name, feed_sql.reference_sql(name))
+    _check(spark, source, name, feed_sql.expected_sql(name))
 
 
 def test_every_book_job_has_sql():

@@ -51,7 +51,7 @@ def test_ingest_and_late_rows_survive_restart(spark, feed_parts, scratch_dir):
         feed.run_ingest(records, f"{out}/messages", f"{out}/late", f"{out}/_checkpoint")
     for name, table in (("feed_ingest_stream", feed.messages_table(spark, f"{out}/messages")),
                         ("feed_late_rows", feed.late_table(spark, f"{out}/late"))):
-        columns, want = duckdb_rows(feed_sql.reference_sql(name), source)
+        columns, want = duckdb_rows(feed_sql.expected_sql(name), source)
         got = spark_rows(table)
         assert table.columns == columns
         assert got == want, diff(got, want)
@@ -70,6 +70,6 @@ def test_closed_snapshots_survive_restart(spark, feed_parts, scratch_dir, name,
         records = feed.feed_stream(spark, live, max_files_per_trigger=1)
         feed.run_to_table(build(records), f"{out}/table", f"{out}/_checkpoint")
     table = spark.read.parquet(f"{out}/table")
-    columns, want = duckdb_rows(feed_sql.reference_sql(name), source)
+    columns, want = duckdb_rows(feed_sql.expected_sql(name), source)
     got = spark_rows(table.select(*columns))
     assert got == want, diff(got, want)

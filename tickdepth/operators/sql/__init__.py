@@ -1,10 +1,10 @@
-"""Reference SQL for the book results, used to test the DataFrame jobs.
+"""Expected-result SQL for the book results, used to test the DataFrame jobs.
 
 Each ``NAME.sql`` file states, for DuckDB over the raw tables ``book_lines``,
 ``capture_files`` and ``book_feed``, what the job of the same name returns,
 with default parameters.  ``book_tables.sql`` holds the common steps (the
 ingested book, its axes, cells, profiles and series) as named subqueries,
-and :func:`reference_sql` puts the two together.
+and :func:`expected_sql` puts the two together.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ def _read(name: str) -> str:
 
 
 def available() -> list[str]:
-    """Names of the jobs that have reference SQL."""
+    """Names of the jobs that have expected-result SQL."""
     return sorted(
         p.name[:-4]
         for p in resources.files(__name__).iterdir()
@@ -25,7 +25,7 @@ def available() -> list[str]:
     )
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """A self-contained statement for job ``name``."""
     common = "\n".join(
         line for line in _read("book_tables").splitlines() if not line.startswith("--")

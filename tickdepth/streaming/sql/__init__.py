@@ -1,4 +1,4 @@
-"""Reference SQL for the feed results, used to test the streaming jobs.
+"""Expected-result SQL for the feed results, used to test the streaming jobs.
 
 Each ``NAME.sql`` file states, for DuckDB over the raw table ``book_feed``,
 the final table that the stream of the same name writes once all records
@@ -16,7 +16,7 @@ def _read(name: str) -> str:
 
 
 def available() -> list[str]:
-    """Names of the feed jobs that have reference SQL."""
+    """Names of the feed jobs that have expected-result SQL."""
     return sorted(
         p.name[:-4]
         for p in resources.files(__name__).iterdir()
@@ -24,7 +24,7 @@ def available() -> list[str]:
     )
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """A self-contained statement for feed job ``name``."""
     common = "\n".join(
         line for line in _read("feed_tables").splitlines() if not line.startswith("--")
