@@ -43,3 +43,13 @@ def test_feed_job_matches_sql(spark, data_dir, folder, name):
 
 def test_every_book_job_has_sql():
     assert len(BOOK_JOBS) >= 40 and len(FEED_JOBS) == 6
+
+
+SAMPLED_JOBS = ["frame_axis", "book_frames", "book_at_frame", "greeks_profile", "greek_surface",
+                "surface_matrix", "depth_heatmaps", "atm_strike", "pulled_orders", "frame_signals"]
+
+
+@pytest.mark.parametrize("name", SAMPLED_JOBS)
+def test_sampled_frames_match_sql(spark, data_dir, name):
+    """sf0.1 has more snapshots than the frame target, so frames are every n-th snapshot."""
+    _check(spark, os.path.join(data_dir, "sf0.1"), name, book_sql.expected_sql(name))
