@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from collections import Counter
 
 import duckdb
@@ -48,7 +49,10 @@ def duckdb_rows(sql: str, source_dir: str) -> tuple[list[str], Counter]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
+        path = os.path.join(source_dir, f"{t}.parquet")
+        if os.path.exists(path):
+            pattern = os.path.join(path, "*.parquet") if os.path.isdir(path) else path
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{pattern}')")
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
     rows = Counter(tuple(normalize(v) for v in row) for row in cur.fetchall())
