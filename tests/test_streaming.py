@@ -73,3 +73,20 @@ def test_closed_snapshots_survive_restart(spark, feed_parts, scratch_dir, name,
     columns, want = duckdb_rows(feed_sql.expected_sql(name), source)
     got = spark_rows(table.select(*columns))
     assert got == want, diff(got, want)
+
+
+def test_tables_read_empty_before_any_row(spark, scratch_dir):
+    for read in (feed.messages_table, feed.late_table, feed.flow_table, feed.cells_table):
+        assert read(spark, os.path.join(scratch_dir, "never-written")).count() == 0
+
+
+def test_feed_without_late_messages(spark, feed_parts, scratch_dir):
+    _, _, paths = feed_parts
+    live = os.path.join(scratch_dir, "live")
+    _stage(paths, 1, live)
+    out = os.path.join(scratch_dir, "out")
+    # A delay longer than any lag in the data: no message is late.
+    feed.run_ingest(feed.feed_stream(spark, live), f"{out}/messages", f"{out}/late", f"{out}/_checkpoint",
+                    delay_seconds=10 * 24 * 3600)
+    assert feed.late_table(spark, f"{out}/late").count() == 0
+    assert feed.messages_table(spark, f"{out}/messages").count() > 0

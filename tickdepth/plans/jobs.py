@@ -358,12 +358,12 @@ def feed_late_rows(spark: SparkSession, source_dir: str, delay: float = feed.DEF
 
 def feed_flow_stream(spark: SparkSession, source_dir: str, delay: float = feed.DEFAULT_DELAY_SECONDS) -> DataFrame:
     root = _feed_run(spark, source_dir, "flow", delay)
-    return spark.read.parquet(f"{root}/table").select(*feed.FLOW_COLUMNS)
+    return feed.flow_table(spark, f"{root}/table")
 
 
 def feed_book_cells_stream(spark: SparkSession, source_dir: str, delay: float = feed.DEFAULT_DELAY_SECONDS) -> DataFrame:
     root = _feed_run(spark, source_dir, "cells", delay)
-    return spark.read.parquet(f"{root}/table").select(*feed.CELL_COLUMNS)
+    return feed.cells_table(spark, f"{root}/table")
 
 
 def feed_cum_flow(spark: SparkSession, source_dir: str, delay: float = feed.DEFAULT_DELAY_SECONDS) -> DataFrame:

@@ -53,6 +53,24 @@ CELL_COLUMNS = (
     "ts", "future_strike", "bid_depth", "ask_depth", "imbalance", "avg_pull_stack", "n_rows",
 )
 
+# Schemas the written tables are read back with, so that a table holding no
+# rows yet still reads as an empty table.
+MESSAGE_SCHEMA = (
+    "msg_id bigint, seq bigint, ts timestamp, recv_ts timestamp, lag_us bigint, side string, "
+    "future_strike double, pull_stack double, es_price double, spx_strike double, spx_price double, "
+    "call_delta double, put_delta double, call_gamma double, call_vega double, call_theta double, "
+    "call_vanna double, call_vomma double, mbo array<double>, total_depth double, batch bigint"
+)
+LATE_SCHEMA = "msg_id bigint, seq bigint, ts timestamp, recv_ts timestamp, lag_us bigint, batch bigint"
+FLOW_SCHEMA = (
+    "ts timestamp, net_pull_stack double, mean_pull_stack double, total_ask_depth double, "
+    "total_bid_depth double, es_price double, imbalance_ratio double, n_rows bigint"
+)
+CELL_SCHEMA = (
+    "ts timestamp, future_strike double, bid_depth double, ask_depth double, imbalance double, "
+    "avg_pull_stack double, n_rows bigint"
+)
+
 
 def _micros(seconds: float) -> int:
     return int(round(seconds * 1_000_000))
@@ -99,24 +117,45 @@ def first_copies(messages: DataFrame) -> DataFrame:
 
 
 class FeedIngest:
-    """``foreachBatch`` writer of the messages table and the late-messages table."""
+    """``foreachBatch`` writer of the messages table and the late-messages table.
+
+    The writer remembers, per written batch, the newest receipt time it
+    holds, so a micro-batch reads only the partitions of batches within the
+    look-back horizon instead of listing the whole table.  After a restart the
+    index is rebuilt once from the table (one row per batch).
+    """
 
     def __init__(self, messages_path: str, late_path: str,
                  delay_seconds: float = DEFAULT_DELAY_SECONDS,
                  horizon_seconds: float = DEFAULT_HORIZON_SECONDS):
-        self.messages_path = messages_path
+        self.messages_path = messages_path.rstrip("/")
         self.late_path = late_path
         self.delay_us = _micros(delay_seconds)
         self.horizon = dt.timedelta(seconds=horizon_seconds)
+        self._newest: dict[int, dt.datetime] | None = None
+
+    def _index(self, spark: SparkSession) -> dict[int, dt.datetime]:
+        if self._newest is None:
+            try:
+                written = spark.read.parquet(self.messages_path)
+            except AnalysisException:
+                written = None
+            self._newest = {} if written is None else {
+                r["batch"]: r["newest"]
+                for r in written.groupBy("batch").agg(F.max("recv_ts").alias("newest")).collect()
+            }
+        return self._newest
 
     def _earlier(self, spark: SparkSession, batch_id: int, since) -> DataFrame | None:
-        try:
-            written = spark.read.parquet(self.messages_path)
-        except AnalysisException:
+        recent = sorted(b for b, newest in self._index(spark).items() if b < batch_id and newest >= since)
+        if not recent:
             return None
-        return written.where(
-            (F.col("batch") < batch_id) & (F.col("recv_ts") >= F.lit(since))
-        ).select("msg_id")
+        paths = [f"{self.messages_path}/batch={b}" for b in recent]
+        return (
+            spark.read.option("basePath", self.messages_path).parquet(*paths)
+            .where(F.col("recv_ts") >= F.lit(since))
+            .select("msg_id")
+        )
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -124,26 +163,27 @@ class FeedIngest:
         oldest = fresh.agg(F.min("recv_ts")).first()[0]
         if oldest is None:
             return
-        earlier = self._earlier(spark, batch_id, oldest - self.horizon)
+        since = oldest - self.horizon
+        earlier = self._earlier(spark, batch_id, since)
         if earlier is not None:
             fresh = fresh.join(earlier, "msg_id", "left_anti")
-        (
-            fresh.withColumn("batch", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(self.messages_path)
-        )
-        late = spark.read.parquet(self.messages_path).where(
-            (F.col("batch") == batch_id) & (F.col("lag_us") > self.delay_us)
-        )
-        (
-            late.select(*LATE_COLUMNS, "batch")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(self.late_path)
-        )
+        fresh = fresh.withColumn("batch", F.lit(batch_id)).persist()
+        try:
+            written = fresh.agg(F.count(F.lit(1)).alias("n"), F.max("recv_ts").alias("newest")).first()
+            for path, rows in (
+                (self.messages_path, fresh),
+                (self.late_path, fresh.where(F.col("lag_us") > self.delay_us).select(*LATE_COLUMNS, "batch")),
+            ):
+                rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+                    "batch"
+                ).parquet(path)
+        finally:
+            fresh.unpersist()
+        index = self._index(spark)
+        if written["n"]:
+            index[batch_id] = written["newest"]
+        for b in [b for b, newest in index.items() if newest < since - self.horizon]:
+            del index[b]
 
 
 def _closing_messages(records: DataFrame, delay_seconds: float) -> DataFrame:
@@ -244,12 +284,29 @@ def cum_flow(closed: DataFrame, bucket_micros: int = 1_000_000) -> DataFrame:
     )
 
 
+def read_table(spark: SparkSession, path: str, schema: str, columns) -> DataFrame:
+    """A table written by these streams; empty when nothing has been written yet."""
+    try:
+        df = spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        df = spark.createDataFrame([], schema)
+    return df.select(*columns)
+
+
 def messages_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*MESSAGE_COLUMNS)
+    return read_table(spark, path, MESSAGE_SCHEMA, MESSAGE_COLUMNS)
 
 
 def late_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*LATE_COLUMNS)
+    return read_table(spark, path, LATE_SCHEMA, LATE_COLUMNS)
+
+
+def flow_table(spark: SparkSession, path: str) -> DataFrame:
+    return read_table(spark, path, FLOW_SCHEMA, FLOW_COLUMNS)
+
+
+def cells_table(spark: SparkSession, path: str) -> DataFrame:
+    return read_table(spark, path, CELL_SCHEMA, CELL_COLUMNS)
 
 
 def lag_profile(messages: DataFrame, delay_seconds: float = DEFAULT_DELAY_SECONDS) -> DataFrame:
