@@ -27,6 +27,8 @@ def test_frame_jobs_push_snapshot_filter_to_scan(spark, data_dir, name):
     text = plan_text(getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001")))
     pushed = text.split("PushedFilters: [")
     assert any("EqualTo(snap_idx" in part.split("]", 1)[0] or "In(snap_idx" in part.split("]", 1)[0] for part in pushed[1:])
+    pruned = text.split("PartitionFilters: [")
+    assert any("snap_block" in part.split("]", 1)[0] for part in pruned[1:])
 
 
 def test_snapshot_predicate_keeps_exactly_the_listed_snapshots(spark):

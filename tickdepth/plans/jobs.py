@@ -169,8 +169,7 @@ def flow_at_frame(spark: SparkSession, source_dir: str, frame: int = 0, target:
     store = book_store(spark, source_dir)
     frames = axes.frame_axis(store.snapshots(), target).where(F.col("frame") == frame)
     snaps = axes.frame_snapshots(store.n_snapshots(), target, [frame])
-    upto = snaps[0] if snaps else -1
-    prefix = store.book().where(F.col("snap_idx") <= upto)
+    prefix = store.book_upto(snaps[0] if snaps else -1)
     return flow.flow_at_frame(flow.flow_series(prefix), frames)
 
 

@@ -3,13 +3,14 @@
 ``ingest_book`` classifies all capture lines, numbers them, types the
 accepted ones, numbers the snapshots and writes five tables under one folder:
 
-* ``book``       - the typed book plus ``snap_idx``, range-partitioned and
-                   sorted by snapshot, so a scan of a few snapshots skips the
-                   files and row groups of all others;
+* ``book``       - the typed book plus ``snap_idx``, in folders of
+                   consecutive snapshots, sorted by snapshot, so a scan of a
+                   few snapshots skips the folders and row groups of others;
 * ``quarantine`` - rejected lines with their reason;
 * ``snapshots``  - the snapshot axis (snap_idx, ts, label, n_rows);
 * ``strikes``    - the price-level axis (strike_idx, future_strike, n_rows);
-* ``files``      - lines landed, accepted and rejected per capture file.
+* ``files``      - lines landed, accepted and rejected per capture file;
+* ``layout``     - the number of snapshots per book folder.
 
 The tables are a pure function of the input lines, and each is written with
 overwrite, so running ingest again after a stop gives the same tables with
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from tickdepth.operators import axes, ingest
 from tickdepth.schema import BOOK_COLUMNS
 
-TABLES = ("book", "quarantine", "snapshots", "strikes", "files")
+TABLES = ("book", "quarantine", "snapshots", "strikes", "files", "layout")
 
 # Book rows per written file: a few hundred megabytes of Parquet, so a frame
 # read touches few files and no file is too large for one task.
@@ -55,6 +56,20 @@ def snapshot_predicate(snaps: list[int]) -> Column:
     return terms[0]
 
 
+def snapshots_per_block(book_rows: int, n_snapshots: int, rows_per_file: int, min_blocks: int) -> int:
+    """How many consecutive snapshots one stored block (one folder, one file) holds.
+
+    Blocks aim at ``rows_per_file`` rows, and there are at least
+    ``min_blocks`` of them (when there are that many snapshots) so that the
+    write keeps every core busy.
+    """
+    if n_snapshots <= 0:
+        return 1
+    by_rows = rows_per_file * n_snapshots // max(book_rows, 1)
+    by_cores = -(-n_snapshots // max(min_blocks, 1))
+    return max(1, min(by_rows, by_cores))
+
+
 def ingest_book(
     spark: SparkSession, lines: DataFrame, root: str, rows_per_file: int = BOOK_ROWS_PER_FILE
 ) -> "BookStore":
@@ -63,9 +78,14 @@ def ingest_book(
     Each table comes from its own pass over the lines: the quarantine, the
     per-file counts and the snapshot axis read only the columns the reading
     rules need, and one full pass numbers, parses and writes the book.
-    Nothing is cached, so no executor holds a copy of the input.  The book's
-    file count follows its size: the accepted-line total, summed from the
-    per-file counts, divided by ``rows_per_file``.
+    Nothing is cached, so no executor holds a copy of the input.
+
+    The book is stored in folders ``snap_block=b``, each holding the
+    consecutive snapshots ``b * k`` to ``b * k + k - 1`` in one file sorted by
+    snapshot and row.  ``k`` is chosen from the row and snapshot counts so a
+    block holds about ``rows_per_file`` rows; it is kept in the ``layout``
+    table.  A read of a few snapshots then skips every other folder before
+    opening a file, and row-group statistics narrow it further.
     """
     session_tz = spark.conf.get("spark.sql.session.timeZone")
     checks = ingest.line_checks(lines)
@@ -75,14 +95,22 @@ def ingest_book(
     axes.snapshot_axis(readable, session_tz).write.mode("overwrite").parquet(f"{root}/snapshots")
     snap_ids = spark.read.parquet(f"{root}/snapshots").select("ts", "snap_idx")
     book_rows = spark.read.parquet(f"{root}/files").agg(F.sum("accepted")).first()[0] or 0
-    n_files = max(1, -(-book_rows // rows_per_file))
+    n_snapshots = snap_ids.count()
+    per_block = snapshots_per_block(
+        book_rows, n_snapshots, rows_per_file, spark.sparkContext.defaultParallelism
+    )
+    spark.createDataFrame([(per_block,)], "snapshots_per_block bigint").write.mode("overwrite").parquet(
+        f"{root}/layout"
+    )
+    n_blocks = max(1, -(-n_snapshots // per_block))
     (
         ingest.accepted(ingest.classify_lines(lines))
         .join(snap_ids, "ts")
-        .select(*BOOK_COLUMNS, "snap_idx")
-        .repartitionByRange(n_files, "snap_idx", "row_id")
-        .sortWithinPartitions("snap_idx", "row_id")
+        .select(*BOOK_COLUMNS, "snap_idx", (F.col("snap_idx") / per_block).cast("bigint").alias("snap_block"))
+        .repartition(n_blocks, "snap_block")
+        .sortWithinPartitions("snap_block", "snap_idx", "row_id")
         .write.mode("overwrite")
+        .partitionBy("snap_block")
         .parquet(f"{root}/book")
     )
     store = BookStore(spark, root)
@@ -97,20 +125,39 @@ class BookStore:
     spark: SparkSession
     root: str
     _n_snapshots: int | None = field(default=None, repr=False)
+    _per_block: int | None = field(default=None, repr=False)
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/{name}")
 
+    def snapshots_per_block(self) -> int:
+        """Snapshots per stored block, read from the one-row layout table."""
+        if self._per_block is None:
+            self._per_block = self.table("layout").first()["snapshots_per_block"]
+        return self._per_block
+
     def book(self, snaps: list[int] | None = None) -> DataFrame:
         """The book rows with ``snap_idx``; ``snaps`` keeps only those snapshots.
 
-        The snapshot list becomes a literal filter that the Parquet scan uses
-        to skip the files and row groups of other snapshots.
+        The snapshot list becomes literal filters: one on the block folders,
+        which prunes them before any file is opened, and one on ``snap_idx``
+        that the Parquet scan uses to skip row groups.
         """
         df = self.table("book")
         if snaps is not None:
+            if snaps:
+                per_block = self.snapshots_per_block()
+                blocks = sorted({s // per_block for s in snaps})
+                df = df.where(F.col("snap_block").isin(blocks))
             df = df.where(snapshot_predicate(snaps))
-        return df
+        return df.drop("snap_block")
+
+    def book_upto(self, snap_idx: int) -> DataFrame:
+        """The book rows of snapshots 0 to ``snap_idx``, pruned by block folder."""
+        df = self.table("book")
+        if snap_idx >= 0:
+            df = df.where(F.col("snap_block") <= snap_idx // self.snapshots_per_block())
+        return df.where(F.col("snap_idx") <= snap_idx).drop("snap_block")
 
     def quarantine(self) -> DataFrame:
         return self.table("quarantine")
