@@ -34,6 +34,16 @@ TABLES = ("book", "quarantine", "snapshots", "strikes", "files", "layout")
 # read touches few files and no file is too large for one task.
 BOOK_ROWS_PER_FILE = 2_000_000
 
+# The stored book's columns: the book, its snapshot number and block folder.
+# Read with this schema, a book without rows is an empty table.
+BOOK_SCHEMA = (
+    "row_id bigint, file_name string, line_no bigint, ts timestamp, side string, "
+    "future_strike double, pull_stack double, current_es_price double, spx_strike double, "
+    "t double, spx_price double, call_delta double, put_delta double, call_gamma double, "
+    "call_theta double, call_vega double, call_vanna double, call_vomma double, call_charm double, "
+    "call_rho double, mbo array<double>, total_depth double, snap_idx bigint, snap_block bigint"
+)
+
 # Parquet receives an IN list longer than this only as its min..max range.
 _IN_PUSHDOWN_LIMIT = 10
 
@@ -128,6 +138,8 @@ class BookStore:
     _per_block: int | None = field(default=None, repr=False)
 
     def table(self, name: str) -> DataFrame:
+        if name == "book":
+            return self.spark.read.schema(BOOK_SCHEMA).parquet(f"{self.root}/book")
         return self.spark.read.parquet(f"{self.root}/{name}")
 
     def snapshots_per_block(self) -> int:
