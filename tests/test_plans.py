@@ -37,3 +37,11 @@ def test_snapshot_predicate_keeps_exactly_the_listed_snapshots(spark):
     for snaps in ([], [3], list(range(0, 500, 7)), [499, 0, 250, 250]):
         got = sorted(r.snap_idx for r in df.where(snapshot_predicate(snaps)).collect())
         assert got == sorted(set(snaps))
+
+
+@pytest.mark.parametrize("name", ["flow_series", "book_cells", "greeks_all_snapshots", "level_totals",
+                                  "book_key_duplicates", "level_flow_profile", "deep_orders", "price_series"])
+def test_aggregations_combine_before_the_shuffle(spark, data_dir, name):
+    """Partial aggregation below each exchange: a hot snapshot or level never lands in one task whole."""
+    text = plan_text(getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001")))
+    assert "partial_" in text
