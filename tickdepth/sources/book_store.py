@@ -91,8 +91,8 @@ def ingest_book(
     Nothing is cached, so no executor holds a copy of the input.
 
     The book is stored in folders ``snap_block=b``, each holding the
-    consecutive snapshots ``b * k`` to ``b * k + k - 1`` in one file sorted by
-    snapshot and row.  ``k`` is chosen from the row and snapshot counts so a
+    consecutive snapshots ``b * k`` to ``b * k + k - 1`` sorted by snapshot
+    and row (one file, or several when one snapshot is very large).  ``k`` is chosen from the row and snapshot counts so a
     block holds about ``rows_per_file`` rows; it is kept in the ``layout``
     table.  A read of a few snapshots then skips every other folder before
     opening a file, and row-group statistics narrow it further.
@@ -112,12 +112,13 @@ def ingest_book(
     spark.createDataFrame([(per_block,)], "snapshots_per_block bigint").write.mode("overwrite").parquet(
         f"{root}/layout"
     )
-    n_blocks = max(1, -(-n_snapshots // per_block))
+    # Rebalancing by block lets adaptive execution split a block that one
+    # very large snapshot makes heavy into several files, and join small ones.
     (
         ingest.accepted(ingest.classify_lines(lines))
         .join(snap_ids, "ts")
-        .select(*BOOK_COLUMNS, "snap_idx", (F.col("snap_idx") / per_block).cast("bigint").alias("snap_block"))
-        .repartition(n_blocks, "snap_block")
+        .select(*BOOK_COLUMNS, "snap_idx", F.floor(F.col("snap_idx") / per_block).alias("snap_block"))
+        .hint("rebalance", "snap_block")
         .sortWithinPartitions("snap_block", "snap_idx", "row_id")
         .write.mode("overwrite")
         .partitionBy("snap_block")
