@@ -90,3 +90,33 @@ def test_feed_without_late_messages(spark, feed_parts, scratch_dir):
                     delay_seconds=10 * 24 * 3600)
     assert feed.late_table(spark, f"{out}/late").count() == 0
     assert feed.messages_table(spark, f"{out}/messages").count() > 0
+
+
+class _CrashAfterWrite(feed.FeedIngest):
+    """Writes a batch, then fails before the stream can commit it."""
+
+    def __call__(self, batch, batch_id):
+        super().__call__(batch, batch_id)
+        if batch_id == 1:
+            raise RuntimeError("stopped after writing batch 1")  # made up for the test
+
+
+def test_batch_replayed_after_a_crash_is_written_once(spark, feed_parts, scratch_dir):
+    source, _, paths = feed_parts
+    live = os.path.join(scratch_dir, "live")
+    out = os.path.join(scratch_dir, "out")
+    _stage(paths, PARTS, live)
+    crashing = (
+        feed.feed_stream(spark, live, max_files_per_trigger=1).writeStream
+        .foreachBatch(_CrashAfterWrite(f"{out}/messages", f"{out}/late"))
+        .option("checkpointLocation", f"{out}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    with pytest.raises(Exception):
+        crashing.awaitTermination()
+    feed.run_ingest(feed.feed_stream(spark, live, max_files_per_trigger=1),
+                    f"{out}/messages", f"{out}/late", f"{out}/_checkpoint")
+    columns, want = duckdb_rows(feed_sql.expected_sql("feed_ingest_stream"), source)
+    got = spark_rows(feed.messages_table(spark, f"{out}/messages"))
+    assert got == want, diff(got, want)
