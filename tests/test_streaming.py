@@ -120,3 +120,21 @@ def test_batch_replayed_after_a_crash_is_written_once(spark, feed_parts, scratch
     columns, want = duckdb_rows(feed_sql.expected_sql("feed_ingest_stream"), source)
     got = spark_rows(feed.messages_table(spark, f"{out}/messages"))
     assert got == want, diff(got, want)
+
+
+@pytest.mark.parametrize("min_gap", [0.5, 7.0])
+def test_feed_gaps_match_brute_force(spark, min_gap):
+    import datetime as dt
+    import random
+
+    rnd = random.Random(5)
+    start = dt.datetime(2026, 3, 9, 14, 30, tzinfo=dt.timezone.utc)
+    # Made-up receipt times: bursts and pauses over two sessions.
+    times = sorted(start + dt.timedelta(days=rnd.choice([0, 1]), microseconds=rnd.randrange(0, 600_000_000))
+                   for _ in range(150))
+    msgs = spark.createDataFrame([(t,) for t in times], "recv_ts timestamp")
+    got = {(r.gap_start, r.gap_end) for r in feed.feed_gaps(msgs, "UTC", min_gap).collect()}
+    naive = [t.astimezone(dt.timezone.utc).replace(tzinfo=None) for t in times]
+    want = {(a, b) for a, b in zip(naive, naive[1:])
+            if a.date() == b.date() and (b - a).total_seconds() > min_gap}
+    assert got == want and want

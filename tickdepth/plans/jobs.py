@@ -372,3 +372,11 @@ def feed_cum_flow(spark: SparkSession, source_dir: str, delay: float = feed.DEFA
 def feed_lag_profile(spark: SparkSession, source_dir: str, delay: float = feed.DEFAULT_DELAY_SECONDS) -> DataFrame:
     """Per receipt hour of the de-duplicated messages: counts of late and skewed messages, lag."""
     return feed.lag_profile(feed_ingest_stream(spark, source_dir, delay), delay)
+
+
+def feed_gaps(spark: SparkSession, source_dir: str, min_gap_seconds: float = 30.0,
+              delay: float = feed.DEFAULT_DELAY_SECONDS) -> DataFrame:
+    """Receipt gaps of the de-duplicated feed longer than ``min_gap_seconds``, per session."""
+    return feed.feed_gaps(
+        feed_ingest_stream(spark, source_dir, delay), spark.conf.get("spark.sql.session.timeZone"), min_gap_seconds
+    )

@@ -26,7 +26,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -318,3 +318,31 @@ def lag_profile(messages: DataFrame, delay_seconds: float = DEFAULT_DELAY_SECOND
         F.avg("lag_us").alias("mean_lag_us"),
         F.max("lag_us").alias("max_lag_us"),
     )
+
+
+def feed_gaps(messages: DataFrame, session_tz: str, min_gap_seconds: float = 30.0,
+              tz: str = "America/New_York") -> DataFrame:
+    """Stalls of the feed: receipt gaps longer than ``min_gap_seconds`` within a session.
+
+    Receipt times are cut into slices no wider than the threshold, so two
+    receipts in one slice are never further apart than it: every gap that
+    counts lies between the last receipt of one non-empty slice and the first
+    of the next.  Only the per-slice first and last receipt (combined
+    map-side) reach the window, which runs per session over its slices.
+    """
+    width = max(1, _micros(min_gap_seconds))
+    local = F.convert_timezone(F.lit(session_tz), F.lit(tz), F.col("recv_ts").cast("timestamp_ntz"))
+    slices = messages.groupBy(
+        F.to_date(local).alias("session_date"),
+        F.floor(F.unix_micros("recv_ts") / F.lit(width)).alias("__slice"),
+    ).agg(F.min("recv_ts").alias("__first"), F.max("recv_ts").alias("__last"))
+    following = Window.partitionBy("session_date").orderBy("__slice")
+    gaps = slices.select(
+        "session_date",
+        F.col("__last").alias("gap_start"),
+        F.lead("__first").over(following).alias("gap_end"),
+    )
+    span = F.unix_micros("gap_end") - F.unix_micros("gap_start")
+    return gaps.where(span > _micros(min_gap_seconds)).select(
+        "session_date", "gap_start", "gap_end", (span / F.lit(1_000_000.0)).alias("gap_seconds")
+    )
