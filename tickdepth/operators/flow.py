@@ -57,6 +57,12 @@ def with_cumulative_flow(series: DataFrame, block: int = SNAPSHOT_BLOCK, book: D
     ).drop("__blk")
 
 
+def cumulative_flow(book: DataFrame) -> DataFrame:
+    """Per snapshot: net flow and the cumulative flow, from two book columns only."""
+    per_snapshot = book.groupBy("snap_idx").agg(agg.net_flow())
+    return with_cumulative_flow(per_snapshot, book=book)
+
+
 def flow_series(book: DataFrame) -> DataFrame:
     """Per snapshot: net and mean flow, depth totals, futures price, ratio and cumulative flow."""
     return with_cumulative_flow(flow_per_snapshot(book), book=book).select(*FLOW_SERIES_COLUMNS)

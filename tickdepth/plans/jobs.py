@@ -308,12 +308,13 @@ def frame_signals(spark: SparkSession, source_dir: str, target: int | None = TAR
     frames, rows = _frames(store, target)
     profile = greeks.greeks_profile(rows, frames)
     atm = greeks.atm_strike(profile)
+    # Readings at the frames come from the frames' snapshots; only the
+    # cumulative flow needs every snapshot, and only two of its columns.
+    readings = flow.flow_per_snapshot(rows).select("snap_idx", "imbalance_ratio").join(
+        flow.cumulative_flow(store.book()), "snap_idx"
+    )
     return signals.frame_signals(
-        frames,
-        atm,
-        greeks.gamma_peaks(profile, 1),
-        greeks.vanna_by_zone(profile, atm),
-        flow.flow_series(store.book()),
+        frames, atm, greeks.gamma_peaks(profile, 1), greeks.vanna_by_zone(profile, atm), readings
     )
 
 
