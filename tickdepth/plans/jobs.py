@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickdepth.functions import aggregates as agg
 from tickdepth.operators import axes, book, depth, flow, greeks, quality, signals, summary
 from tickdepth.schema import ASK, BOOK_COLUMNS
 from tickdepth.session import new_run_dir
@@ -163,14 +164,16 @@ def price_series(spark: SparkSession, source_dir: str) -> DataFrame:
 def flow_at_frame(spark: SparkSession, source_dir: str, frame: int = 0, target: int | None = TARGET) -> DataFrame:
     """The flow series at one frame's snapshot.
 
-    The cumulative flow of snapshot ``i`` depends only on snapshots up to
-    ``i``, so only that prefix of the stored book is scanned.
+    The frame's own readings come from its one snapshot; its cumulative flow
+    is the flow of every snapshot up to it, summed from two columns of only
+    the folders before it.
     """
     store = book_store(spark, source_dir)
-    frames = axes.frame_axis(store.snapshots(), target).where(F.col("frame") == frame)
+    frames, rows = _frames(store, target, [frame])
     snaps = axes.frame_snapshots(store.n_snapshots(), target, [frame])
-    prefix = store.book_upto(snaps[0] if snaps else -1)
-    return flow.flow_at_frame(flow.flow_series(prefix), frames)
+    upto = store.book_upto(snaps[0] if snaps else -1).select(agg.net_flow()).scalar()
+    series = flow.flow_per_snapshot(rows).withColumn("cum_flow", upto)
+    return flow.flow_at_frame(series, frames)
 
 
 # Greeks -------------------------------------------------------------------------
