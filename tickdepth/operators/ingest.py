@@ -105,9 +105,20 @@ def rejected(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason")
 
 
-def file_line_counts(classified: DataFrame) -> DataFrame:
-    """Per file: lines landed, accepted and rejected."""
-    return classified.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("landed"),
-        F.count("reason").alias("rejected"),
-    ).withColumn("accepted", F.col("landed") - F.col("rejected"))
+def file_line_counts(lines: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Per file: lines landed, accepted and rejected.
+
+    Landed lines are counted from the file names alone and rejections from
+    the quarantine, so no line is parsed again for this.
+    """
+    landed = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("landed"))
+    rejected = quarantine.groupBy("file_name").agg(F.count(F.lit(1)).alias("rejected"))
+    return (
+        landed.join(rejected, "file_name", "left")
+        .select(
+            "file_name",
+            F.col("landed"),
+            F.coalesce(F.col("rejected"), F.lit(0)).cast("bigint").alias("rejected"),
+        )
+        .withColumn("accepted", F.col("landed") - F.col("rejected"))
+    )

@@ -85,9 +85,10 @@ def ingest_book(
 ) -> "BookStore":
     """Writes the book tables for ``lines`` under ``root`` and opens them.
 
-    Each table comes from its own pass over the lines: the quarantine, the
-    per-file counts and the snapshot axis read only the columns the reading
-    rules need, and one full pass numbers, parses and writes the book.
+    Each table comes from its own pass over the lines: the quarantine and the
+    snapshot axis read only the columns the reading rules need, the per-file
+    counts only the file names (with the written quarantine), and one full
+    pass numbers, parses and writes the book.
     Nothing is cached, so no executor holds a copy of the input.
 
     The book is stored in folders ``snap_block=b``, each holding the
@@ -100,7 +101,9 @@ def ingest_book(
     session_tz = spark.conf.get("spark.sql.session.timeZone")
     checks = ingest.line_checks(lines)
     ingest.rejected(checks).write.mode("overwrite").parquet(f"{root}/quarantine")
-    ingest.file_line_counts(checks).write.mode("overwrite").parquet(f"{root}/files")
+    quarantine = spark.read.parquet(f"{root}/quarantine")
+    counts = ingest.file_line_counts(lines.select("file_name"), quarantine)
+    counts.write.mode("overwrite").parquet(f"{root}/files")
     readable = checks.where(F.col("reason").isNull()).select("ts")
     axes.snapshot_axis(readable, session_tz).write.mode("overwrite").parquet(f"{root}/snapshots")
     snap_ids = spark.read.parquet(f"{root}/snapshots").select("ts", "snap_idx")
