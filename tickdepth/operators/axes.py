@@ -29,11 +29,19 @@ def snapshot_label(ts: Column, session_tz: str, tz: str = VENUE_TZ) -> Column:
     )
 
 
-def snapshot_axis(book: DataFrame, session_tz: str, bucket_micros: int = SNAPSHOT_BUCKET_MICROS) -> DataFrame:
-    """One row per distinct ``ts``: snap_idx, ts, label, n_rows."""
-    per_ts = book.groupBy("ts").agg(F.count(F.lit(1)).alias("n_rows"))
+def instant_counts(book: DataFrame) -> DataFrame:
+    """One row per distinct ``ts`` with the number of book rows that carry it."""
+    return book.groupBy("ts").agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
+
+
+def rank_instants(instants: DataFrame, session_tz: str, bucket_micros: int = SNAPSHOT_BUCKET_MICROS) -> DataFrame:
+    """The snapshot axis from per-instant counts: snap_idx, ts, label, n_rows.
+
+    The counts are read twice (bucket totals and ranking), so pass a stored
+    table when they are expensive to compute.
+    """
     ranked = dense_index(
-        per_ts.withColumn("__slice", F.floor(F.unix_micros("ts") / F.lit(bucket_micros))),
+        instants.withColumn("__slice", F.floor(F.unix_micros("ts") / F.lit(bucket_micros))),
         ["ts"],
         ["__slice"],
         "snap_idx",
@@ -46,6 +54,11 @@ def snapshot_axis(book: DataFrame, session_tz: str, bucket_micros: int = SNAPSHO
     )
 
 
+def snapshot_axis(book: DataFrame, session_tz: str, bucket_micros: int = SNAPSHOT_BUCKET_MICROS) -> DataFrame:
+    """One row per distinct ``ts``: snap_idx, ts, label, n_rows."""
+    return rank_instants(instant_counts(book), session_tz, bucket_micros)
+
+
 def strike_axis(book: DataFrame) -> DataFrame:
     """One row per distinct future_strike: strike_idx, future_strike, n_rows."""
     per_level = book.groupBy("future_strike").agg(F.count(F.lit(1)).alias("n_rows"))

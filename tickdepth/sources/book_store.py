@@ -7,6 +7,7 @@ accepted ones, numbers the snapshots and writes five tables under one folder:
                    consecutive snapshots, sorted by snapshot, so a scan of a
                    few snapshots skips the folders and row groups of others;
 * ``quarantine`` - rejected lines with their reason;
+* ``instants``   - book rows per distinct instant, the input of the axis;
 * ``snapshots``  - the snapshot axis (snap_idx, ts, label, n_rows);
 * ``strikes``    - the price-level axis (strike_idx, future_strike, n_rows);
 * ``files``      - lines landed, accepted and rejected per capture file;
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from tickdepth.operators import axes, ingest
 from tickdepth.schema import BOOK_COLUMNS
 
-TABLES = ("book", "quarantine", "snapshots", "strikes", "files", "layout")
+TABLES = ("book", "quarantine", "instants", "snapshots", "strikes", "files", "layout")
 
 # Book rows per written file: a few hundred megabytes of Parquet, so a frame
 # read touches few files and no file is too large for one task.
@@ -104,8 +105,12 @@ def ingest_book(
     quarantine = spark.read.parquet(f"{root}/quarantine")
     counts = ingest.file_line_counts(lines.select("file_name"), quarantine)
     counts.write.mode("overwrite").parquet(f"{root}/files")
+    # The per-instant counts are written first: ranking reads them twice, and
+    # recomputing them would parse every timestamp again.
     readable = checks.where(F.col("reason").isNull()).select("ts")
-    axes.snapshot_axis(readable, session_tz).write.mode("overwrite").parquet(f"{root}/snapshots")
+    axes.instant_counts(readable).write.mode("overwrite").parquet(f"{root}/instants")
+    instants = spark.read.parquet(f"{root}/instants")
+    axes.rank_instants(instants, session_tz).write.mode("overwrite").parquet(f"{root}/snapshots")
     snap_ids = spark.read.parquet(f"{root}/snapshots").select("ts", "snap_idx")
     book_rows = spark.read.parquet(f"{root}/files").agg(F.sum("accepted")).first()[0] or 0
     n_snapshots = snap_ids.count()
