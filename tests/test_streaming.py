@@ -138,3 +138,11 @@ def test_feed_gaps_match_brute_force(spark, min_gap):
     want = {(a, b) for a, b in zip(naive, naive[1:])
             if a.date() == b.date() and (b - a).total_seconds() > min_gap}
     assert got == want and want
+
+
+def test_stream_starts_on_an_empty_folder(spark, scratch_dir):
+    live = os.path.join(scratch_dir, "empty")
+    os.makedirs(live)
+    out = os.path.join(scratch_dir, "out")
+    feed.run_to_table(feed.flow_stream(feed.feed_stream(spark, live)), f"{out}/table", f"{out}/_checkpoint")
+    assert feed.flow_table(spark, f"{out}/table").count() == 0

@@ -76,12 +76,22 @@ def _micros(seconds: float) -> int:
     return int(round(seconds * 1_000_000))
 
 
-def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+# The live-feed record, as the recorder lands it; Parquet binds it by name.
+FEED_RECORD_SCHEMA = (
+    "seq bigint, msg_id bigint, recv_ts timestamp, ts timestamp, side string, future_strike double, "
+    "pull_stack double, es_price double, spx_strike double, spx_price double, "
+    "greeks struct<call_delta: double, put_delta: double, call_gamma: double, call_theta: double, "
+    "call_vega: double, call_vanna: double, call_vomma: double>, mbo array<double>"
+)
+
+
+def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                schema: str = FEED_RECORD_SCHEMA) -> DataFrame:
     """The feed records at ``path`` (a folder or a glob) as a stream.
 
-    The schema is taken once from the records already there.
+    The schema is declared rather than inferred, so a stream can start on a
+    folder where no file has landed yet.
     """
-    schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
