@@ -45,3 +45,33 @@ def test_aggregations_combine_before_the_shuffle(spark, data_dir, name):
     """Partial aggregation below each exchange: a hot snapshot or level never lands in one task whole."""
     text = plan_text(getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001")))
     assert "partial_" in text
+
+
+def _unpartitioned_windows(df) -> list[str]:
+    """Window nodes whose spec starts with a sort key, that is, with no partition key."""
+    import re
+
+    found = []
+    for line in plan_text(df).splitlines():
+        for spec in re.findall(r"windowspecdefinition\(([^,)]*)", line):
+            if " ASC " in spec + " " or " DESC " in spec + " ":
+                found.append(line)
+    return found
+
+
+def test_unpartitioned_windows_only_rank_bucket_totals(spark, data_dir):
+    from tickdepth.operators import axes, ingest
+    from tickdepth.sources.capture import read_capture_lines
+
+    source = os.path.join(data_dir, "sf0.001")
+    lines = read_capture_lines(spark, os.path.join(source, "book_lines.parquet"))
+    plans = [
+        ingest.classify_lines(lines),
+        axes.snapshot_axis(ingest.line_checks(lines).where("reason IS NULL").select("ts"), "UTC"),
+        jobs.flow_series(spark, source),
+        jobs.strike_axis(spark, source),
+        jobs.frame_signals(spark, source),
+    ]
+    found = [w for df in plans for w in _unpartitioned_windows(df)]
+    assert found, "expected the bucket-offset windows"
+    assert all(any(b in w for b in ("__blk", "__slice", "__block")) for w in found), found
