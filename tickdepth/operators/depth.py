@@ -60,41 +60,40 @@ def _sorted_rows() -> Column:
     return F.array_sort(F.collect_list(F.struct("future_strike", "row_id", "mbo")))
 
 
-def _empty_ladder() -> tuple[Column, Column]:
-    empty = F.array().cast("array<double>")
-    return empty, F.array_repeat(empty, LEVELS)
-
-
 def heatmaps_by_snapshot(book: DataFrame) -> DataFrame:
-    """Per snapshot and exact side present: strikes and the 14 x N size matrix.
+    """Per snapshot, one row for 'Ask' and one for 'Bid': strikes and the 14 x N size matrix.
 
-    One snapshot side holds at most one row per level and repeat, so each
-    group gathered here is bounded by the width of the ladder.
+    One aggregation per snapshot gathers each side's rows separately; a side
+    without rows gathers an empty list, so it still gives its row, with
+    empty arrays, and no join against the snapshot axis is needed (every
+    snapshot has book rows).  A snapshot's rows are bounded by the width of
+    the ladder.
     """
-    grouped = _exact_sides(book).groupBy("snap_idx", "side").agg(_sorted_rows().alias("__rows"))
-    strikes, matrix = _ladder(F.col("__rows"))
-    return grouped.select("snap_idx", "side", strikes.alias("strikes"), matrix.alias("matrix"))
-
-
-def _both_sides(keys: DataFrame, book: DataFrame) -> DataFrame:
-    with_sides = keys.withColumn("side", F.explode(F.array(*[F.lit(s) for s in SIDES])))
-    joined = with_sides.join(heatmaps_by_snapshot(book), ["snap_idx", "side"], "left")
-    empty_strikes, empty_matrix = _empty_ladder()
-    return joined.withColumn("strikes", F.coalesce("strikes", empty_strikes)).withColumn(
-        "matrix", F.coalesce("matrix", empty_matrix)
+    def side_rows(side: str) -> Column:
+        kept = F.when(F.col("side") == side, F.struct("future_strike", "row_id", "mbo"))
+        return F.array_sort(F.collect_list(kept))
+
+    grouped = book.groupBy("snap_idx").agg(*[side_rows(s).alias(f"__{s}") for s in SIDES])
+    per_side = grouped.select(
+        "snap_idx",
+        F.explode(F.array(*[F.struct(F.lit(s).alias("side"), F.col(f"__{s}").alias("rows")) for s in SIDES])).alias("__h"),
+    )
+    strikes, matrix = _ladder(F.col("__h.rows"))
+    return per_side.select(
+        "snap_idx", F.col("__h.side").alias("side"), strikes.alias("strikes"), matrix.alias("matrix")
     )
 
 
 def depth_heatmaps(book: DataFrame, frames: DataFrame) -> DataFrame:
     """Both sides of every frame, an absent side giving empty arrays."""
-    return _both_sides(frames.select("frame", "snap_idx"), book).select(
+    return frames.select("frame", "snap_idx").join(heatmaps_by_snapshot(book), "snap_idx").select(
         "frame", "snap_idx", *HEATMAP_COLUMNS
     )
 
 
-def depth_heatmaps_all(book: DataFrame, snapshots: DataFrame) -> DataFrame:
+def depth_heatmaps_all(book: DataFrame) -> DataFrame:
     """Both sides of every snapshot."""
-    return _both_sides(snapshots.select("snap_idx"), book).select("snap_idx", *HEATMAP_COLUMNS)
+    return heatmaps_by_snapshot(book).select("snap_idx", *HEATMAP_COLUMNS)
 
 
 def depth_matrix(book: DataFrame, snap_idx: int = 0, side: str = ASK) -> DataFrame:

@@ -259,8 +259,7 @@ def heatmaps_at_frame(spark: SparkSession, source_dir: str, frame: int = 0, targ
 
 
 def depth_heatmaps_all(spark: SparkSession, source_dir: str) -> DataFrame:
-    store = book_store(spark, source_dir)
-    return depth.depth_heatmaps_all(store.book(), store.snapshots())
+    return depth.depth_heatmaps_all(book_store(spark, source_dir).book())
 
 
 def depth_matrix(spark: SparkSession, source_dir: str, snap_idx: int = 0, side: str = ASK) -> DataFrame:
