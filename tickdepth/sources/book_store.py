@@ -1,7 +1,7 @@
 """The stored book: ingest once, then every result reads the written tables.
 
 ``ingest_book`` classifies all capture lines, numbers them, types the
-accepted ones, numbers the snapshots and writes five tables under one folder:
+accepted ones, numbers the snapshots and writes seven tables under one folder:
 
 * ``book``       - the typed book plus ``snap_idx``, in folders of
                    consecutive snapshots, sorted by snapshot, so a scan of a
