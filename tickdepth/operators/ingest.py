@@ -9,6 +9,8 @@ silently.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -81,8 +83,11 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         nan_to_null(plain_decimal(F.col("mbo_pulling_stacking"))).alias("pull_stack"),
         *[nan_to_null(F.col(c).try_cast("double")).alias(c) for c in PRICE_COLUMNS + GREEK_COLUMNS],
         F.array(*sizes).alias("mbo"),
+        # Level 1 first, from 0.0, as a plain sum so it stays in generated code;
+        # each size is evaluated once (common subexpressions are shared).
+        reduce(lambda acc, x: acc + x, sizes, F.lit(0.0)).alias("total_depth"),
     )
-    return typed.withColumn("total_depth", F.aggregate("mbo", F.lit(0.0), lambda acc, x: acc + x))
+    return typed
 
 
 def line_checks(lines: DataFrame) -> DataFrame:
