@@ -53,3 +53,15 @@ SAMPLED_JOBS = ["frame_axis", "book_frames", "book_at_frame", "greeks_profile",
 def test_sampled_frames_match_sql(spark, data_dir, name):
     """sf0.1 has more snapshots than the frame target, so frames are every n-th snapshot."""
     _check(spark, os.path.join(data_dir, "sf0.1"), name, book_sql.expected_sql(name))
+
+
+@pytest.mark.parametrize("name", ["snapshot_axis", "frame_axis", "session_summary", "flow_series", "feed_lag_profile", "feed_gaps"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_dir, name):
+    """Labels, session dates and hours are the venue's or UTC's, whatever the session uses."""
+    sql = (feed_sql if name.startswith("feed_") else book_sql).expected_sql(name)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        _check(spark, os.path.join(data_dir, "odd"), name, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

@@ -321,7 +321,9 @@ def cells_table(spark: SparkSession, path: str) -> DataFrame:
 
 def lag_profile(messages: DataFrame, delay_seconds: float = DEFAULT_DELAY_SECONDS) -> DataFrame:
     """Feed health per receipt hour: messages, late ones, skewed clocks and lag."""
-    return messages.groupBy(F.date_trunc("hour", "recv_ts").alias("recv_hour")).agg(
+    # Whole UTC hours, the same whatever the session time zone.
+    hour = F.timestamp_seconds(F.floor(F.unix_micros("recv_ts") / F.lit(3_600_000_000)) * 3600)
+    return messages.groupBy(hour.alias("recv_hour")).agg(
         F.count(F.lit(1)).alias("n_messages"),
         F.count(F.when(F.col("lag_us") > _micros(delay_seconds), F.lit(1))).alias("n_late"),
         F.count(F.when(F.col("lag_us") < 0, F.lit(1))).alias("n_negative_lag"),
