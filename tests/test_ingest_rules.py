@@ -126,3 +126,36 @@ def test_csv_line_numbers_follow_file_order_across_splits(spark, scratch_dir):
     book = ingest.accepted(ingest.classify_lines(lines)).orderBy("row_id").select("file_name", "mbo").collect()
     assert [os.path.basename(r.file_name) for r in book[:1]] == ["a.csv"]
     assert [r.mbo[0] for r in book] == [float(i) for i in range(n)] * 2
+
+
+def test_csv_capture_files_ingest_like_the_line_table(spark, data_dir, scratch_dir):
+    """The sample's lines written as CSV files read back into the same book."""
+    import csv
+    import math
+
+    import pyarrow.parquet as pq
+
+    from tickdepth.schema import HEADER_TO_LINE_COLUMN
+
+    table = pq.read_table(os.path.join(data_dir, "sf0.001", "book_lines.parquet")).to_pylist()
+    header = HEADER.split(",")
+    by_file = {}
+    for row in sorted(table, key=lambda r: (r["file_name"].encode(), r["line_no"])):
+        by_file.setdefault(row["file_name"], []).append(row)
+    root = os.path.join(scratch_dir, "captures")
+    for i, (name, rows) in enumerate(by_file.items()):
+        order = list(reversed(header)) if i % 2 else header
+        path = os.path.join(root, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", newline="") as fh:
+            out = csv.writer(fh)
+            out.writerow(order)
+            for r in rows:
+                values = [r[HEADER_TO_LINE_COLUMN[h]] for h in order]
+                out.writerow(["" if v is None else ("nan" if isinstance(v, float) and math.isnan(v) else v)
+                              for v in values])
+    from_csv = ingest.accepted(ingest.classify_lines(read_capture_csv(spark, os.path.join(root, "*", "*", "*.csv"))))
+    from_table = jobs.book_ingest(spark, os.path.join(data_dir, "sf0.001"))
+    keep = [c for c in from_table.columns if c not in ("file_name", "line_no")]
+    assert from_csv.select(*keep).exceptAll(from_table.select(*keep)).count() == 0
+    assert from_table.select(*keep).exceptAll(from_csv.select(*keep)).count() == 0
