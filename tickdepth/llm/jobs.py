@@ -5,20 +5,50 @@ Each job takes ``(spark, folder)`` and returns one row per document or vector.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickdepth.llm.decontamination import find_leaks
+from tickdepth.llm.embeddings import near_duplicate_vectors
+from tickdepth.llm.labelled import remainder
 from tickdepth.llm.licenses import licence_scan
 from tickdepth.llm.line_dedup import without_repeated_runs
 from tickdepth.llm.mixing import with_copies
+from tickdepth.llm.quality import fit_quality, statistics_column
+from tickdepth.llm.secret_scan import ACCESS_KEY, ASSIGNED, HEX_STRING, KNOWN_FORMS, find_secrets
 from tickdepth.llm.simhash import near_duplicates
+from tickdepth.llm.token_counts import read_vocabulary, token_count
+from tickdepth.llm.toxicity import fit_toxicity
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Probability that each document is toxic; a quarter of the documents is held out of training."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(remainder("doc_id", 4) == 2, F.lit(False))
+    model = fit_toxicity(docs, _table(spark, source_dir, "labels"), usable=~held_out)
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Probability that each document is of good quality; a fifth of the documents is held out of training."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(remainder("doc_id", 5) == 0, F.lit(False))
+    rules = fit_quality(docs, _table(spark, source_dir, "labels"), usable=~held_out)
+    return (
+        docs.select("doc_id", held_out.alias("held_out"), statistics_column("text").alias("values"))
+        .select("doc_id", "held_out", rules.score(F.col("values")).alias("score"))
+        .withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+    )
+
+
 def licence_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     """Licences named in each document, with the places of the naming phrases."""
     found = F.col("found")
@@ -83,3 +113,43 @@ def repeated_line_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     return without_repeated_runs(docs).select(
         "doc_id", F.coalesce("removed_lines", F.lit(0)).cast("long").alias("removed_lines"), "text"
     )
+
+
+def vector_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Links of each embedding to others of its label with a cosine of 0.93 or more, and its group."""
+    return near_duplicate_vectors(_table(spark, source_dir, "embeddings"), threshold=0.93)
+
+
+def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Places of passwords, access keys, hexadecimal secrets and other credentials in each document."""
+    base = (ASSIGNED, ACCESS_KEY, HEX_STRING)
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+
+    def count(rank: int) -> Column:
+        return F.size(F.filter("secrets", lambda span: span["rank"] == rank)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    return find_secrets(docs, (*base, *KNOWN_FORMS)).select(
+        "doc_id",
+        count(0).alias("n_assign"),
+        count(1).alias("n_access"),
+        count(2).alias("n_hex"),
+        F.sha2(listed(F.filter("secrets", lambda span: span["rank"] < len(base))), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def token_counts(spark: SparkSession, source_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Characters and tokens of each document.
+
+    ``vocabulary`` is a rank file of byte tokens; by default the one for English
+    in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return _table(spark, source_dir, "documents").select(
+        "doc_id",
+        F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"),
+        token_count(spark, "text", read_vocabulary(path)).alias("n_tokens"),
+    )
