@@ -14,8 +14,11 @@ def test_export_writes_every_dataset(spark, data_dir, scratch_dir):
     source = os.path.join(data_dir, "sf0.001")
     manifest = {r.dataset: r.n_rows for r in export.export_results(spark, source, scratch_dir).collect()}
     assert set(manifest) == set(export.EXPORTED)
-    assert manifest["flow_series"] == jobs.flow_series(spark, source).count()
-    assert manifest["book_summary"] == 1
+    for name in export.EXPORTED:
+        result = getattr(jobs, name)(spark, source)
+        back = spark.read.parquet(os.path.join(scratch_dir, name))
+        assert back.columns == result.columns and back.count() == manifest[name]
+        assert back.exceptAll(result).count() == 0 and result.exceptAll(back).count() == 0
 
 
 def test_json_round_trip_keeps_nulls(spark, data_dir, scratch_dir):

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.tiny import HEADER, line_record, tiny_records, write_lines
-from tickdepth.functions.parsing import is_missing, is_plain_decimal, level_size, parse_timestamp
+from tickdepth.functions.columns import imbalance_ratio
+from tickdepth.functions.parsing import is_missing, is_plain_decimal, level_size, parse_timestamp, plain_decimal
 from tickdepth.operators import ingest
 from tickdepth.plans import jobs
 from tickdepth.sources.capture import read_capture_csv
@@ -159,3 +160,13 @@ def test_csv_capture_files_ingest_like_the_line_table(spark, data_dir, scratch_d
     keep = [c for c in from_table.columns if c not in ("file_name", "line_no")]
     assert from_csv.select(*keep).exceptAll(from_table.select(*keep)).count() == 0
     assert from_table.select(*keep).exceptAll(from_csv.select(*keep)).count() == 0
+
+
+def test_final_line_break_is_not_part_of_a_value(spark):
+    texts = spark.createDataFrame([("5300.25\n",), ("12\r\n",), ("2026-03-05 10:00:00-05:00\n",), ("12",)], "t string")
+    parsed = texts.select(plain_decimal(F.col("t")), level_size(F.col("t")), parse_timestamp(F.col("t")))
+    assert [tuple(row) for row in parsed.collect()] == [(None, 0.0, None)] * 3 + [(12.0, 12.0, None)]
+
+
+def test_ratio_of_a_zero_denominator_is_null(spark):
+    assert spark.range(1).select(imbalance_ratio(F.lit(1.0), F.lit(-1.0), 0.0)).first()[0] is None

@@ -7,6 +7,7 @@ import os
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import diff, duckdb_rows, spark_rows
 from tickdepth.streaming import feed
@@ -48,9 +49,9 @@ def test_ingest_and_late_rows_survive_restart(spark, feed_parts, scratch_dir):
     for visible in (2, PARTS):
         _stage(paths, visible, live)
         records = feed.feed_stream(spark, live, max_files_per_trigger=1)
-        feed.run_ingest(records, f"{out}/messages", f"{out}/late", f"{out}/_checkpoint")
+        feed.run_ingest(records, f"{out}/messages", f"{out}/_checkpoint")
     for name, table in (("feed_ingest_stream", feed.messages_table(spark, f"{out}/messages")),
-                        ("feed_late_rows", feed.late_table(spark, f"{out}/late"))):
+                        ("feed_late_rows", feed.late_messages(feed.messages_table(spark, f"{out}/messages")))):
         columns, want = duckdb_rows(feed_sql.expected_sql(name), source)
         got = spark_rows(table)
         assert table.columns == columns
@@ -76,20 +77,27 @@ def test_closed_snapshots_survive_restart(spark, feed_parts, scratch_dir, name,
 
 
 def test_tables_read_empty_before_any_row(spark, scratch_dir):
-    for read in (feed.messages_table, feed.late_table, feed.flow_table, feed.cells_table):
+    for read in (feed.messages_table, feed.flow_table, feed.cells_table):
         assert read(spark, os.path.join(scratch_dir, "never-written")).count() == 0
 
 
-def test_feed_without_late_messages(spark, feed_parts, scratch_dir):
+def test_copies_far_apart_and_out_of_order_are_one_message(spark, feed_parts, scratch_dir):
+    """The lowest seq wins however late a copy comes, in one trigger or one per file."""
     _, _, paths = feed_parts
+    record = spark.read.schema(feed.FEED_RECORD_SCHEMA).parquet(paths[0]).limit(1)
     live = os.path.join(scratch_dir, "live")
-    _stage(paths, 1, live)
-    out = os.path.join(scratch_dir, "out")
-    # A delay longer than any lag in the data: no message is late.
-    feed.run_ingest(feed.feed_stream(spark, live), f"{out}/messages", f"{out}/late", f"{out}/_checkpoint",
-                    delay_seconds=10 * 24 * 3600)
-    assert feed.late_table(spark, f"{out}/late").count() == 0
-    assert feed.messages_table(spark, f"{out}/messages").count() > 0
+    for number, (seq, msg_id, seconds) in enumerate([(5, 1, 0), (9, 1, 400), (1, 1, 4000), (7, 2, 90)]):
+        received = F.col("ts") + F.make_dt_interval(secs=F.lit(seconds))
+        copy = record.withColumns({"seq": F.lit(seq).cast("long"), "msg_id": F.lit(msg_id).cast("long"), "recv_ts": received})
+        copy.coalesce(1).write.parquet(os.path.join(live, f"n={number}"))
+    for per_trigger in (None, 1):
+        out = os.path.join(scratch_dir, f"out-{per_trigger}")
+        records = feed.feed_stream(spark, f"{live}/*", max_files_per_trigger=per_trigger)
+        feed.run_ingest(records, f"{out}/messages", f"{out}/_checkpoint")
+        messages = feed.messages_table(spark, f"{out}/messages")
+        assert sorted((m.msg_id, m.seq) for m in messages.collect()) == [(1, 1), (2, 7)]
+        assert {m.msg_id for m in feed.late_messages(messages, 100).collect()} == {1}
+        assert feed.late_messages(messages, 5000).count() == 0
 
 
 class _CrashAfterWrite(feed.FeedIngest):
@@ -108,7 +116,7 @@ def test_batch_replayed_after_a_crash_is_written_once(spark, feed_parts, scratch
     _stage(paths, PARTS, live)
     crashing = (
         feed.feed_stream(spark, live, max_files_per_trigger=1).writeStream
-        .foreachBatch(_CrashAfterWrite(f"{out}/messages", f"{out}/late"))
+        .foreachBatch(_CrashAfterWrite(f"{out}/messages"))
         .option("checkpointLocation", f"{out}/_checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -116,7 +124,7 @@ def test_batch_replayed_after_a_crash_is_written_once(spark, feed_parts, scratch
     with pytest.raises(Exception):
         crashing.awaitTermination()
     feed.run_ingest(feed.feed_stream(spark, live, max_files_per_trigger=1),
-                    f"{out}/messages", f"{out}/late", f"{out}/_checkpoint")
+                    f"{out}/messages", f"{out}/_checkpoint")
     columns, want = duckdb_rows(feed_sql.expected_sql("feed_ingest_stream"), source)
     got = spark_rows(feed.messages_table(spark, f"{out}/messages"))
     assert got == want, diff(got, want)

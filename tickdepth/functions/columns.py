@@ -27,8 +27,8 @@ def imbalance(bid: Column, ask: Column) -> Column:
 
 
 def imbalance_ratio(bid: Column, ask: Column, eps: float = RATIO_EPS) -> Column:
-    """Imbalance as a share of total depth, in [-1, 1] for non-negative sizes."""
-    return (bid - ask) / (bid + ask + F.lit(eps))
+    """Imbalance as a share of total depth, in [-1, 1] for non-negative sizes; NULL if the total is exactly -eps."""
+    return F.try_divide(bid - ask, bid + ask + F.lit(eps))
 
 
 def sign_class(c: Column, non_negative: str, negative: str) -> Column:

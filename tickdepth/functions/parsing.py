@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Optional sign, digits, optional fraction and exponent, nothing else.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+# Optional sign, digits, optional fraction and exponent, nothing else, not even a final line break.
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 # Date, time with up to six fraction digits, and a numeric offset or Z.
 ZONED_TIMESTAMP = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?"
-    r"([+-][0-9]{2}:[0-9]{2}|Z)$"
+    r"([+-][0-9]{2}:[0-9]{2}|Z)\z"
 )
 
 # Texts that stand for a missing value (the empty text included).

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickdepth.functions import aggregates as agg
@@ -116,3 +116,25 @@ def level_flow_profile(book: DataFrame) -> DataFrame:
         F.sum("__net").alias("net_flow"),
         F.count(F.when(F.col("__net") < 0, F.lit(1))).cast("bigint").alias("pulled_snapshots"),
     )
+
+
+def flow_bursts(book: DataFrame, window: int = 20, k: float = 3, block: int = SNAPSHOT_BLOCK) -> DataFrame:
+    """Snapshots whose net flow is more than ``k`` standard deviations from that of the ``window`` before.
+
+    Snapshots are compared in blocks; the last ones of a block also go to the
+    next, so every snapshot meets the ``window`` before it without a task that
+    holds them all.  ``window`` is at most ``block``.
+    """
+    own = _snapshot_block(block)
+    next_needs_it = F.pmod("snap_idx", F.lit(block)) >= block - window
+    before = Window.partitionBy("__blk").orderBy("snap_idx").rowsBetween(-window, -1)
+    return (
+        book.groupBy("snap_idx", "ts")
+        .agg(agg.net_flow())
+        .withColumn("__blk", F.explode(F.when(next_needs_it, F.array(own, own + 1)).otherwise(F.array(own))))
+        .withColumn("base_mean", F.avg("net_pull_stack").over(before))
+        .withColumn("base_std", F.stddev_pop("net_pull_stack").over(before))
+        .where((F.col("__blk") == own) & (F.col("snap_idx") >= window))
+        .withColumn("burst", F.abs(F.col("net_pull_stack") - F.col("base_mean")) > F.col("base_std") * k)
+        .drop("__blk")
+    )

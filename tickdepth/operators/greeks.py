@@ -49,10 +49,15 @@ def greeks_profile(book: DataFrame, frames: DataFrame) -> DataFrame:
 
 
 def _aligned(profile: DataFrame, time_col: str, first) -> DataFrame:
+    """Adds ``axis_strike``, the strike that the first time has at the same position.
+
+    The first time's strikes are one small map, a scalar subquery, so no row is
+    shuffled by position, which has few values.
+    """
     axis = profile.where(F.col(time_col) == first).select(
-        "pos", F.col("spx_strike").alias("axis_strike")
+        F.map_from_entries(F.collect_list(F.struct("pos", "spx_strike")))
     )
-    return profile.join(axis, "pos", "left")
+    return profile.withColumn("axis_strike", F.try_element_at(axis.scalar(), F.col("pos")))
 
 
 def greek_surface(profile: DataFrame, n_frames: int = SURFACE_FRAMES) -> DataFrame:

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickdepth.schema import DOCUMENTED_HEADER, LINE_FIELDS, NEEDED_HEADER
+from tickdepth.functions.columns import is_ask, is_bid
+from tickdepth.functions.parsing import is_plain_decimal, level_size, nan_to_null, parse_timestamp, plain_decimal
+from tickdepth.operators.ingest import reject_reason
+from tickdepth.schema import DOCUMENTED_HEADER, LINE_FIELDS, MBO_COLUMNS, NEEDED_HEADER, PROFILE_GREEKS
 
 
 def _literal_array(values) -> F.Column:
@@ -61,26 +66,26 @@ def capture_line_counts(capture_files: DataFrame, file_counts: DataFrame) -> Dat
 def book_key_duplicates(book: DataFrame) -> DataFrame:
     """Book keys (ts, exact side, future_strike) held by two or more rows.
 
-    ``differing`` compares the smallest and largest (pull_stack, mbo) of the
-    key, which are equal exactly when all rows agree (NULL equal to NULL).
+    A count over the keys finds the few that repeat; only their rows' contents
+    are compared.  ``differing`` compares the smallest and largest (pull_stack,
+    mbo) of the key, which are equal exactly when all rows agree (NULL equal to
+    NULL).
     """
-    content = F.struct("pull_stack", "mbo")
-    return (
+    repeated = (
         book.groupBy("ts", "side", "future_strike")
-        .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.min("row_id").alias("first_row_id"),
-            F.max("row_id").alias("last_row_id"),
-            F.min(content).alias("__lo"),
-            F.max(content).alias("__hi"),
-        )
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.min("row_id").alias("first_row_id"), F.max("row_id").alias("last_row_id"))
         .where(F.col("n_rows") > 1)
-        .select(
-            "ts", "side", "future_strike",
-            F.col("n_rows").cast("bigint").alias("n_rows"),
-            "first_row_id", "last_row_id",
-            (~F.col("__lo").eqNullSafe(F.col("__hi"))).alias("differing"),
-        )
+        .withColumnsRenamed({"ts": "__ts", "side": "__side", "future_strike": "__strike"})
+    )
+    same_key = (
+        (F.col("ts") == F.col("__ts")) & F.col("side").eqNullSafe(F.col("__side"))
+        & (F.col("future_strike") == F.col("__strike"))
+    )
+    content = F.struct("pull_stack", "mbo")
+    return (
+        book.join(repeated, same_key)
+        .groupBy("ts", "side", "future_strike", "n_rows", "first_row_id", "last_row_id")
+        .agg((~F.min(content).eqNullSafe(F.max(content))).alias("differing"))
     )
 
 
@@ -129,3 +134,43 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
             F.col("copies").cast("bigint").alias("copies"),
         )
     )
+
+
+def value_check(lines: DataFrame) -> DataFrame:
+    """Per file and rule, the accepted lines whose values results would ignore or count as zero.
+
+    One aggregation per file counts all rules at once.
+    """
+    sizes = F.array(*MBO_COLUMNS)
+    call, put = (nan_to_null(F.col(name)) for name in ("call_delta", "put_delta"))
+    strike = plain_decimal(F.col("future_strike")) * 4
+    missing = {name: nan_to_null(F.col(name)).isNull() for name in (*PROFILE_GREEKS, "current_es_price", "spx_price")}
+    rules = {
+        "side": ~(is_ask(F.col("side")) | is_bid(F.col("side"))),
+        "grid": strike != F.floor(strike),
+        "size_unreadable": F.exists(sizes, lambda size: ~is_plain_decimal(size)),
+        "size_negative": F.exists(sizes, lambda size: level_size(size) < 0),
+        "price_missing": missing["current_es_price"] | missing["spx_price"],
+        "greek_missing": reduce(Column.__or__, [missing[name] for name in PROFILE_GREEKS]),
+        "delta_range": ~F.coalesce(call.between(0, 1), F.lit(True)) | ~F.coalesce(put.between(-1, 0), F.lit(True)),
+    }
+    counted = (
+        lines.where(reject_reason(parse_timestamp(F.col("timestamp"))).isNull())
+        .groupBy("file_name")
+        .agg(
+            F.count(F.lit(1)).alias("n_accepted"),
+            *[F.count_if(broken).alias(f"n_{rule}") for rule, broken in rules.items()],
+            *[F.min(F.when(broken, F.col("line_no"))).alias(f"first_{rule}") for rule, broken in rules.items()],
+        )
+    )
+    results = F.array(*[
+        F.struct(
+            F.lit(rule).alias("rule"), F.col(f"n_{rule}").alias("n_lines"), F.col(f"first_{rule}").alias("first_line_no")
+        )
+        for rule in rules
+    ])
+    return (
+        counted.select("file_name", "n_accepted", F.inline(results))
+        .where(F.col("n_lines") > 0)
+        .select("file_name", "rule", "n_lines", "first_line_no", "n_accepted")
+    )

@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickdepth.functions import aggregates as agg
-from tickdepth.operators import axes, book, depth, flow, greeks, quality, signals, summary
+from tickdepth.operators import axes, book, depth, flow, quality, signals, summary
+from tickdepth.operators import greeks as greek_operators
 from tickdepth.schema import ASK, BOOK_COLUMNS
-from tickdepth.session import new_run_dir
+from tickdepth.session import input_state, new_run_dir
 from tickdepth.sources.book_store import BookStore, ingest_book
 from tickdepth.sources.capture import read_capture_files, read_capture_lines
 from tickdepth.streaming import feed
@@ -34,10 +35,11 @@ def source_table(source_dir: str, name: str) -> str:
 
 
 def book_store(spark: SparkSession, source_dir: str) -> BookStore:
-    """The ingested book of ``source_dir``, written once per session."""
+    """The ingested book of ``source_dir``, written again in a session only when its lines change."""
     key = (
         spark.sparkContext.applicationId,
         source_dir.rstrip("/"),
+        input_state(spark, source_table(source_dir, "book_lines")),
         spark.conf.get("spark.sql.session.timeZone"),
     )
     with _lock:
@@ -109,6 +111,11 @@ def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.repeated_lines(read_capture_lines(spark, source_table(source_dir, "book_lines")))
 
 
+def book_value_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accepted lines that break the documented schema, counted per capture file and rule."""
+    return quality.value_check(read_capture_lines(spark, source_table(source_dir, "book_lines")))
+
+
 # Book depth ---------------------------------------------------------------------
 
 
@@ -161,6 +168,11 @@ def price_series(spark: SparkSession, source_dir: str) -> DataFrame:
     return flow.price_series(book_store(spark, source_dir).book())
 
 
+def flow_bursts(spark: SparkSession, source_dir: str, window: int = 20, k: float = 3) -> DataFrame:
+    """Each snapshot's net flow against the ``window`` snapshots before it."""
+    return flow.flow_bursts(book_store(spark, source_dir).book(), window, k)
+
+
 def flow_at_frame(spark: SparkSession, source_dir: str, frame: int = 0, target: int | None = TARGET) -> DataFrame:
     """The flow series at one frame's snapshot.
 
@@ -182,57 +194,57 @@ def flow_at_frame(spark: SparkSession, source_dir: str, frame: int = 0, target:
 def greeks_profile(spark: SparkSession, source_dir: str, target: int | None = TARGET) -> DataFrame:
     store = book_store(spark, source_dir)
     frames, rows = _frames(store, target)
-    return greeks.greeks_profile(rows, frames)
+    return greek_operators.greeks_profile(rows, frames)
 
 
 def greeks_at_frame(spark: SparkSession, source_dir: str, frame: int = 0, target: int | None = TARGET) -> DataFrame:
     store = book_store(spark, source_dir)
     frames, rows = _frames(store, target, [frame])
-    return greeks.greeks_profile(rows, frames)
+    return greek_operators.greeks_profile(rows, frames)
 
 
 def greeks_all_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
-    return greeks.greeks_by_snapshot(book_store(spark, source_dir).book())
+    return greek_operators.greeks_by_snapshot(book_store(spark, source_dir).book())
 
 
 def greek_surface(
-    spark: SparkSession, source_dir: str, target: int | None = TARGET, n_frames: int = greeks.SURFACE_FRAMES
+    spark: SparkSession, source_dir: str, target: int | None = TARGET, n_frames: int = greek_operators.SURFACE_FRAMES
 ) -> DataFrame:
     store = book_store(spark, source_dir)
     frames, rows = _frames(store, target, range(min(n_frames, _frame_count(store, target))))
-    return greeks.greek_surface(greeks.greeks_profile(rows, frames), n_frames)
+    return greek_operators.greek_surface(greek_operators.greeks_profile(rows, frames), n_frames)
 
 
 def greek_surface_all(spark: SparkSession, source_dir: str) -> DataFrame:
-    return greeks.greek_surface_all(greeks_all_snapshots(spark, source_dir))
+    return greek_operators.greek_surface_all(greeks_all_snapshots(spark, source_dir))
 
 
 def surface_matrix(spark: SparkSession, source_dir: str, target: int | None = TARGET) -> DataFrame:
-    return greeks.surface_matrix(greek_surface(spark, source_dir, target))
+    return greek_operators.surface_matrix(greek_surface(spark, source_dir, target))
 
 
 def greek_series(
-    spark: SparkSession, source_dir: str, greeks_chosen: Sequence[str] = ("call_delta", "put_delta"),
+    spark: SparkSession, source_dir: str, greeks: Sequence[str] = ("call_delta", "put_delta"),
     target: int | None = TARGET,
 ) -> DataFrame:
-    return greeks.greek_series(greeks_profile(spark, source_dir, target), greeks_chosen)
+    return greek_operators.greek_series(greeks_profile(spark, source_dir, target), greeks)
 
 
 def greeks_vectors(spark: SparkSession, source_dir: str, target: int | None = TARGET) -> DataFrame:
-    return greeks.greeks_vectors(greeks_profile(spark, source_dir, target))
+    return greek_operators.greeks_vectors(greeks_profile(spark, source_dir, target))
 
 
 def atm_strike(spark: SparkSession, source_dir: str, target: int | None = TARGET) -> DataFrame:
-    return greeks.atm_strike(greeks_profile(spark, source_dir, target))
+    return greek_operators.atm_strike(greeks_profile(spark, source_dir, target))
 
 
 def gamma_peaks(spark: SparkSession, source_dir: str, k: int = 1, target: int | None = TARGET) -> DataFrame:
-    return greeks.gamma_peaks(greeks_profile(spark, source_dir, target), k)
+    return greek_operators.gamma_peaks(greeks_profile(spark, source_dir, target), k)
 
 
 def vanna_by_zone(spark: SparkSession, source_dir: str, target: int | None = TARGET) -> DataFrame:
     profile = greeks_profile(spark, source_dir, target)
-    return greeks.vanna_by_zone(profile, greeks.atm_strike(profile))
+    return greek_operators.vanna_by_zone(profile, greek_operators.atm_strike(profile))
 
 
 # Depth ladder -------------------------------------------------------------------
@@ -308,15 +320,15 @@ def session_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def frame_signals(spark: SparkSession, source_dir: str, target: int | None = TARGET) -> DataFrame:
     store = book_store(spark, source_dir)
     frames, rows = _frames(store, target)
-    profile = greeks.greeks_profile(rows, frames)
-    atm = greeks.atm_strike(profile)
+    profile = greek_operators.greeks_profile(rows, frames)
+    atm = greek_operators.atm_strike(profile)
     # Readings at the frames come from the frames' snapshots; only the
     # cumulative flow needs every snapshot, and only two of its columns.
     readings = flow.flow_per_snapshot(rows).select("snap_idx", "imbalance_ratio").join(
         flow.cumulative_flow(store.book()), "snap_idx"
     )
     return signals.frame_signals(
-        frames, atm, greeks.gamma_peaks(profile, 1), greeks.vanna_by_zone(profile, atm), readings
+        frames, atm, greek_operators.gamma_peaks(profile, 1), greek_operators.vanna_by_zone(profile, atm), readings
     )
 
 
@@ -326,20 +338,24 @@ _feed_runs: dict[tuple, str] = {}
 
 
 def _feed_source(spark: SparkSession, source_dir: str):
-    # A glob, so that a single feed file and a folder of feed files both stream.
-    return feed.feed_stream(spark, source_table(source_dir, "book_feed") + "*")
+    # A glob that matches only this name, so that a single feed file and a folder of feed files both stream.
+    return feed.feed_stream(spark, source_table(source_dir, "book_feed")[:-1] + "[t]")
 
 
 def _feed_run(spark: SparkSession, source_dir: str, kind: str, delay: float) -> str:
-    """Runs one feed stream over the data available now, once per session; returns its folder."""
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), kind, float(delay))
+    """Runs one feed stream over the data available now; returns its folder.
+
+    In a session, the stream runs again only when feed files change.
+    """
+    state = input_state(spark, source_table(source_dir, "book_feed"))
+    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), state, kind, float(delay))
     with _lock:
         root = _feed_runs.get(key)
         if root is None:
             root = new_run_dir(spark, f"feed-{kind}")
             records = _feed_source(spark, source_dir)
             if kind == "ingest":
-                feed.run_ingest(records, f"{root}/messages", f"{root}/late", f"{root}/_checkpoint", delay)
+                feed.run_ingest(records, f"{root}/messages", f"{root}/_checkpoint")
             elif kind == "flow":
                 feed.run_to_table(feed.flow_stream(records, delay), f"{root}/table", f"{root}/_checkpoint")
             else:
@@ -349,13 +365,13 @@ def _feed_run(spark: SparkSession, source_dir: str, kind: str, delay: float) ->
 
 
 def feed_ingest_stream(spark: SparkSession, source_dir: str, delay: float = feed.DEFAULT_DELAY_SECONDS) -> DataFrame:
-    root = _feed_run(spark, source_dir, "ingest", delay)
+    root = _feed_run(spark, source_dir, "ingest", 0)
     return feed.messages_table(spark, f"{root}/messages")
 
 
 def feed_late_rows(spark: SparkSession, source_dir: str, delay: float = feed.DEFAULT_DELAY_SECONDS) -> DataFrame:
-    root = _feed_run(spark, source_dir, "ingest", delay)
-    return feed.late_table(spark, f"{root}/late")
+    root = _feed_run(spark, source_dir, "ingest", 0)
+    return feed.late_messages(feed.messages_table(spark, f"{root}/messages"), delay)
 
 
 def feed_flow_stream(spark: SparkSession, source_dir: str, delay: float = feed.DEFAULT_DELAY_SECONDS) -> DataFrame:

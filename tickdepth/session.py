@@ -48,6 +48,14 @@ def workspace_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def input_state(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """File count, bytes and latest change of an input, to notice new or rewritten files."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    content = files.getContentSummary(folder)
+    return content.getFileCount(), content.getLength(), files.getFileStatus(folder).getModificationTime()
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder name under the workspace, unique to this call."""
     return f"{workspace_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"

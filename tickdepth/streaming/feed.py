@@ -8,11 +8,10 @@ is closed once a record received ``delay`` after its instant has been seen.
 
 Two designs are used:
 
-* ``FeedIngest`` is a ``foreachBatch`` writer.  Each micro-batch keeps its
-  lowest-``seq`` copy per message, drops messages already written by earlier
-  batches (looking back ``horizon`` in receipt time, which bounds the scan),
-  and overwrites its own ``batch`` partition.  A batch replayed after a stop
-  rewrites the same partition, so every message lands exactly once.
+* The message ingest writes every record as it arrives, one partition per
+  micro-batch; a batch replayed after a stop rewrites its own partition.  The
+  copies of a message are resolved when the table is read, over all batches,
+  so the result depends neither on trigger sizes nor on how late a copy comes.
 * The snapshot streams are one query each: a per-message aggregation keyed by
   (msg_id, instant) picks the lowest-``seq`` copy, and a second aggregation
   per snapshot (and price level) folds the on-time messages.  Both use one
@@ -24,8 +23,6 @@ Two designs are used:
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -36,8 +33,6 @@ from tickdepth.operators.ordering import dense_index, running_sum
 from tickdepth.schema import PROFILE_GREEKS
 
 DEFAULT_DELAY_SECONDS = 60
-# How far back in receipt time a redelivered copy is looked for.
-DEFAULT_HORIZON_SECONDS = 300
 
 MESSAGE_COLUMNS = (
     "msg_id", "seq", "ts", "recv_ts", "lag_us", "side", "future_strike", "pull_stack",
@@ -61,7 +56,6 @@ MESSAGE_SCHEMA = (
     "call_delta double, put_delta double, call_gamma double, call_vega double, call_theta double, "
     "call_vanna double, call_vomma double, mbo array<double>, total_depth double, batch bigint"
 )
-LATE_SCHEMA = "msg_id bigint, seq bigint, ts timestamp, recv_ts timestamp, lag_us bigint, batch bigint"
 FLOW_SCHEMA = (
     "ts timestamp, net_pull_stack double, mean_pull_stack double, total_ask_depth double, "
     "total_bid_depth double, es_price double, imbalance_ratio double, n_rows bigint"
@@ -119,81 +113,39 @@ def normalize_feed(records: DataFrame) -> DataFrame:
 
 
 def first_copies(messages: DataFrame) -> DataFrame:
-    """The lowest-``seq`` copy of each msg_id (a batch operation)."""
-    cols = [c for c in MESSAGE_COLUMNS if c != "msg_id"]
-    return messages.groupBy("msg_id").agg(F.min_by(F.struct(*cols), "seq").alias("__m")).select(
-        "msg_id", *[F.col("__m")[c].alias(c) for c in cols]
+    """The lowest-``seq`` copy of each msg_id (a batch operation).
+
+    Few messages are delivered twice.  A count over two numeric columns finds
+    them, and only their copies are compared.
+    """
+    repeated = (
+        messages.groupBy("msg_id")
+        .agg(F.min("seq").alias("__first"), F.count(F.lit(1)).alias("__n"))
+        .where(F.col("__n") > 1)
+        .drop("__n")
+    )
+    return (
+        messages.join(repeated, "msg_id", "left")
+        .where(F.col("__first").isNull() | (F.col("seq") == F.col("__first")))
+        .select(*MESSAGE_COLUMNS)
     )
 
 
 class FeedIngest:
-    """``foreachBatch`` writer of the messages table and the late-messages table.
+    """``foreachBatch`` writer of the received records, normalised, a partition per micro-batch."""
 
-    The writer remembers, per written batch, the newest receipt time it
-    holds, so a micro-batch reads only the partitions of batches within the
-    look-back horizon instead of listing the whole table.  After a restart the
-    index is rebuilt once from the table (one row per batch).
-    """
-
-    def __init__(self, messages_path: str, late_path: str,
-                 delay_seconds: float = DEFAULT_DELAY_SECONDS,
-                 horizon_seconds: float = DEFAULT_HORIZON_SECONDS):
-        self.messages_path = messages_path.rstrip("/")
-        self.late_path = late_path
-        self.delay_us = _micros(delay_seconds)
-        self.horizon = dt.timedelta(seconds=horizon_seconds)
-        self._newest: dict[int, dt.datetime] | None = None
-
-    def _index(self, spark: SparkSession) -> dict[int, dt.datetime]:
-        if self._newest is None:
-            try:
-                written = spark.read.parquet(self.messages_path)
-            except AnalysisException:
-                written = None
-            self._newest = {} if written is None else {
-                r["batch"]: r["newest"]
-                for r in written.groupBy("batch").agg(F.max("recv_ts").alias("newest")).collect()
-            }
-        return self._newest
-
-    def _earlier(self, spark: SparkSession, batch_id: int, since) -> DataFrame | None:
-        recent = sorted(b for b, newest in self._index(spark).items() if b < batch_id and newest >= since)
-        if not recent:
-            return None
-        paths = [f"{self.messages_path}/batch={b}" for b in recent]
-        return (
-            spark.read.option("basePath", self.messages_path).parquet(*paths)
-            .where(F.col("recv_ts") >= F.lit(since))
-            .select("msg_id")
-        )
+    def __init__(self, messages_path: str):
+        self.messages_path = messages_path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = first_copies(normalize_feed(batch)).select(*MESSAGE_COLUMNS)
-        oldest = fresh.agg(F.min("recv_ts")).first()[0]
-        if oldest is None:
-            return
-        since = oldest - self.horizon
-        earlier = self._earlier(spark, batch_id, since)
-        if earlier is not None:
-            fresh = fresh.join(earlier, "msg_id", "left_anti")
-        fresh = fresh.withColumn("batch", F.lit(batch_id)).persist()
-        try:
-            written = fresh.agg(F.count(F.lit(1)).alias("n"), F.max("recv_ts").alias("newest")).first()
-            for path, rows in (
-                (self.messages_path, fresh),
-                (self.late_path, fresh.where(F.col("lag_us") > self.delay_us).select(*LATE_COLUMNS, "batch")),
-            ):
-                rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                    "batch"
-                ).parquet(path)
-        finally:
-            fresh.unpersist()
-        index = self._index(spark)
-        if written["n"]:
-            index[batch_id] = written["newest"]
-        for b in [b for b, newest in index.items() if newest < since - self.horizon]:
-            del index[b]
+        (
+            normalize_feed(batch)
+            .withColumn("batch", F.lit(batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch")
+            .parquet(self.messages_path)
+        )
 
 
 def _closing_messages(records: DataFrame, delay_seconds: float) -> DataFrame:
@@ -268,14 +220,10 @@ def run_to_table(stream: DataFrame, path: str, checkpoint: str, query_name: str
     writer.start().awaitTermination()
 
 
-def run_ingest(records: DataFrame, messages_path: str, late_path: str, checkpoint: str,
-               delay_seconds: float = DEFAULT_DELAY_SECONDS,
-               horizon_seconds: float = DEFAULT_HORIZON_SECONDS) -> None:
+def run_ingest(records: DataFrame, messages_path: str, checkpoint: str) -> None:
     """Runs the message ingest over all data available now, resumably."""
     (
-        records.writeStream.foreachBatch(
-            FeedIngest(messages_path, late_path, delay_seconds, horizon_seconds)
-        )
+        records.writeStream.foreachBatch(FeedIngest(messages_path))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -304,11 +252,13 @@ def read_table(spark: SparkSession, path: str, schema: str, columns) -> DataFram
 
 
 def messages_table(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, MESSAGE_SCHEMA, MESSAGE_COLUMNS)
+    """The messages written so far, each as its lowest-``seq`` copy."""
+    return first_copies(read_table(spark, path, MESSAGE_SCHEMA, MESSAGE_COLUMNS))
 
 
-def late_table(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, LATE_SCHEMA, LATE_COLUMNS)
+def late_messages(messages: DataFrame, delay_seconds: float = DEFAULT_DELAY_SECONDS) -> DataFrame:
+    """Messages received more than ``delay_seconds`` after their snapshot instant."""
+    return messages.where(F.col("lag_us") > _micros(delay_seconds)).select(*LATE_COLUMNS)
 
 
 def flow_table(spark: SparkSession, path: str) -> DataFrame:
