@@ -58,24 +58,48 @@ def test_ingest_and_late_rows_survive_restart(spark, feed_parts, scratch_dir):
         assert got == want, diff(got, want)
 
 
-@pytest.mark.parametrize("name,build", [
-    ("feed_flow_stream", feed.flow_stream),
-    ("feed_book_cells_stream", feed.book_cells_stream),
+@pytest.mark.parametrize("name,table,read", [
+    ("feed_flow_stream", "flow", feed.flow_table),
+    ("feed_book_cells_stream", "cells", feed.cells_table),
 ])
-def test_closed_snapshots_survive_restart(spark, feed_parts, scratch_dir, name, build):
+def test_closed_snapshots_survive_restart(spark, feed_parts, scratch_dir, name, table, read):
     source, _, paths = feed_parts
     live = os.path.join(scratch_dir, "live")
     out = os.path.join(scratch_dir, "out")
     for visible in (1, 3, PARTS):
         _stage(paths, visible, live)
         records = feed.feed_stream(spark, live, max_files_per_trigger=1)
-        feed.run_to_table(build(records), f"{out}/table", f"{out}/_checkpoint")
-    table = spark.read.parquet(f"{out}/table")
+        feed.run_snapshots(records, out, f"{out}/_checkpoint")
+    closed = read(spark, f"{out}/{table}")
     columns, want = duckdb_rows(feed_sql.expected_sql(name), source)
-    got = spark_rows(table.select(*columns))
+    assert closed.columns == columns
+    got = spark_rows(closed)
     assert got == want, diff(got, want)
 
 
+def test_snapshots_close_to_the_microsecond(spark, feed_parts, scratch_dir):
+    """Made-up receipts: only the newest receipt time closes snapshots, in one trigger or several."""
+    _, _, paths = feed_parts
+    record = spark.read.schema(feed.FEED_RECORD_SCHEMA).parquet(paths[0]).limit(1)
+    start = 1_770_000_000_000_000
+    minute = 60_000_000
+    # (instant, receipt) in microseconds after the start; the last record's instant lies ahead of its receipt.
+    times = [(0, 5), (200, 300), (201, 300), (0, minute), (10 * minute, minute + 200)]
+    live = os.path.join(scratch_dir, "live")
+    for seq, (instant, receipt) in enumerate(times):
+        made_up = record.withColumns({
+            "seq": F.lit(seq).cast("long"), "msg_id": F.lit(seq).cast("long"),
+            "ts": F.timestamp_micros(F.lit(start + instant)), "recv_ts": F.timestamp_micros(F.lit(start + receipt)),
+        })
+        made_up.coalesce(1).write.parquet(os.path.join(live, f"n={seq}"))
+    for per_trigger in (None, 4):
+        out = os.path.join(scratch_dir, f"out-{per_trigger}")
+        records = feed.feed_stream(spark, f"{live}/*", max_files_per_trigger=per_trigger)
+        feed.run_snapshots(records, out, f"{out}/_checkpoint")
+        closed = feed.flow_table(spark, f"{out}/flow").select(F.unix_micros("ts") - start, "n_rows").collect()
+        assert sorted(map(tuple, closed)) == [(0, 2), (200, 1)]
+
+
 def test_tables_read_empty_before_any_row(spark, scratch_dir):
     for read in (feed.messages_table, feed.flow_table, feed.cells_table):
         assert read(spark, os.path.join(scratch_dir, "never-written")).count() == 0
@@ -152,5 +176,5 @@ def test_stream_starts_on_an_empty_folder(spark, scratch_dir):
     live = os.path.join(scratch_dir, "empty")
     os.makedirs(live)
     out = os.path.join(scratch_dir, "out")
-    feed.run_to_table(feed.flow_stream(feed.feed_stream(spark, live)), f"{out}/table", f"{out}/_checkpoint")
-    assert feed.flow_table(spark, f"{out}/table").count() == 0
+    feed.run_snapshots(feed.feed_stream(spark, live), out, f"{out}/_checkpoint")
+    assert feed.flow_table(spark, f"{out}/flow").count() == 0

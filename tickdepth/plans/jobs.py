@@ -356,10 +356,8 @@ def _feed_run(spark: SparkSession, source_dir: str, kind: str, delay: float) ->
             records = _feed_source(spark, source_dir)
             if kind == "ingest":
                 feed.run_ingest(records, f"{root}/messages", f"{root}/_checkpoint")
-            elif kind == "flow":
-                feed.run_to_table(feed.flow_stream(records, delay), f"{root}/table", f"{root}/_checkpoint")
             else:
-                feed.run_to_table(feed.book_cells_stream(records, delay), f"{root}/table", f"{root}/_checkpoint")
+                feed.run_snapshots(records, root, f"{root}/_checkpoint", delay)
             _feed_runs[key] = root
         return root
 
@@ -375,13 +373,13 @@ def feed_late_rows(spark: SparkSession, source_dir: str, delay: float = feed.DEF
 
 
 def feed_flow_stream(spark: SparkSession, source_dir: str, delay: float = feed.DEFAULT_DELAY_SECONDS) -> DataFrame:
-    root = _feed_run(spark, source_dir, "flow", delay)
-    return feed.flow_table(spark, f"{root}/table")
+    root = _feed_run(spark, source_dir, "snapshots", delay)
+    return feed.flow_table(spark, f"{root}/flow")
 
 
 def feed_book_cells_stream(spark: SparkSession, source_dir: str, delay: float = feed.DEFAULT_DELAY_SECONDS) -> DataFrame:
-    root = _feed_run(spark, source_dir, "cells", delay)
-    return feed.cells_table(spark, f"{root}/table")
+    root = _feed_run(spark, source_dir, "snapshots", delay)
+    return feed.cells_table(spark, f"{root}/cells")
 
 
 def feed_cum_flow(spark: SparkSession, source_dir: str, delay: float = feed.DEFAULT_DELAY_SECONDS) -> DataFrame:

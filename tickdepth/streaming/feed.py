@@ -6,19 +6,16 @@ when it was received more than ``delay`` after its snapshot instant; late
 messages count in no snapshot result and are listed on their own.  A snapshot
 is closed once a record received ``delay`` after its instant has been seen.
 
-Two designs are used:
-
-* The message ingest writes every record as it arrives, one partition per
-  micro-batch; a batch replayed after a stop rewrites its own partition.  The
-  copies of a message are resolved when the table is read, over all batches,
-  so the result depends neither on trigger sizes nor on how late a copy comes.
-* The snapshot streams are one query each: a per-message aggregation keyed by
-  (msg_id, instant) picks the lowest-``seq`` copy, and a second aggregation
-  per snapshot (and price level) folds the on-time messages.  Both use one
-  watermark whose event time is the snapshot instant for data rows and the
-  receipt time for a heartbeat row that every record adds, so the watermark
-  follows the newest receipt time while the state is keyed by instant.  Each
-  snapshot is emitted once, in append mode, when it closes.
+Both streams are ``foreachBatch`` writers.  Each micro-batch writes folders of
+its own, so a batch replayed after a stop gives the same tables:
+
+* The message ingest writes every record as it arrives.  The copies of a message
+  are resolved when the table is read, over all batches, so the result depends
+  neither on trigger sizes nor on how late a copy comes.
+* The snapshot stream compares instants with the newest receipt time, to the
+  microsecond, and writes each snapshot's results in the batch that closes it.
+  Messages of open snapshots wait in a table, not in executor memory, so a long
+  backlog is an ordinary batch job.
 """
 
 from __future__ import annotations
@@ -39,6 +36,10 @@ MESSAGE_COLUMNS = (
     "es_price", "spx_strike", "spx_price", "call_delta", "put_delta", "call_gamma",
     "call_vega", "call_theta", "call_vanna", "call_vomma", "mbo", "total_depth",
 )
+# What the snapshot results need of a message.
+WAITING_COLUMNS = (
+    "msg_id", "seq", "ts", "lag_us", "side", "future_strike", "pull_stack", "es_price", "total_depth",
+)
 LATE_COLUMNS = ("msg_id", "seq", "ts", "recv_ts", "lag_us")
 FLOW_COLUMNS = (
     "ts", "net_pull_stack", "mean_pull_stack", "total_ask_depth", "total_bid_depth",
@@ -127,7 +128,7 @@ def first_copies(messages: DataFrame) -> DataFrame:
     return (
         messages.join(repeated, "msg_id", "left")
         .where(F.col("__first").isNull() | (F.col("seq") == F.col("__first")))
-        .select(*MESSAGE_COLUMNS)
+        .select(*messages.columns)
     )
 
 
@@ -148,82 +149,75 @@ class FeedIngest:
         )
 
 
-def _closing_messages(records: DataFrame, delay_seconds: float) -> DataFrame:
-    """On-time messages, one row each, under a watermark that closes snapshots.
-
-    Every record yields a data row (event time = instant) and a heartbeat row
-    (event time = receipt time).  The filter that drops heartbeats names the
-    event-time column, so the optimizer keeps it above the watermark.
-    """
-    rows = normalize_feed(records).withColumn(
-        "__e",
-        F.explode(
-            F.array(
-                F.struct(F.col("ts").alias("et"), F.lit(True).alias("data")),
-                F.struct(F.col("recv_ts").alias("et"), F.lit(False).alias("data")),
-            )
-        ),
-    ).select("*", F.col("__e.et").alias("et"), F.col("__e.data").alias("__data")).drop("__e")
-    watermarked = rows.withWatermark("et", f"{int(delay_seconds * 1000)} milliseconds")
-    data = watermarked.where(F.col("__data") | F.col("et").isNull())
-    per_message = data.groupBy("msg_id", "et").agg(
-        F.min("seq").alias("seq"),
-        *[F.min_by(c, "seq").alias(c) for c in ("lag_us", "side", "future_strike", "pull_stack", "es_price", "total_depth")],
-    )
-    return per_message.where(F.col("lag_us") <= _micros(delay_seconds))
-
-
-def flow_stream(records: DataFrame, delay_seconds: float = DEFAULT_DELAY_SECONDS) -> DataFrame:
-    """Per closed snapshot: flow and depth totals over its on-time messages."""
-    closed = _closing_messages(records, delay_seconds).groupBy("et").agg(
+def flow_per_instant(messages: DataFrame) -> DataFrame:
+    """Per snapshot: flow and depth totals over its messages."""
+    return messages.groupBy("ts").agg(
         agg.net_flow(),
         agg.mean_flow(),
         agg.total_ask_depth(),
         agg.total_bid_depth(),
         agg.first_price("es_price", order="seq"),
         F.count(F.lit(1)).alias("n_rows"),
-    )
-    return closed.select(
-        F.col("et").alias("ts"), "net_pull_stack", "mean_pull_stack", "total_ask_depth",
-        "total_bid_depth", "es_price",
-        imbalance_ratio(F.col("total_bid_depth"), F.col("total_ask_depth")).alias("imbalance_ratio"),
-        "n_rows",
-    )
+    ).withColumn("imbalance_ratio", imbalance_ratio(F.col("total_bid_depth"), F.col("total_ask_depth"))).select(*FLOW_COLUMNS)
 
 
-def book_cells_stream(records: DataFrame, delay_seconds: float = DEFAULT_DELAY_SECONDS) -> DataFrame:
-    """Per closed snapshot and price level: last-message depths, imbalance and mean flow."""
-    closed = _closing_messages(records, delay_seconds).groupBy("et", "future_strike").agg(
+def cells_per_instant(messages: DataFrame) -> DataFrame:
+    """Per snapshot and price level: last-message depths, imbalance and mean flow."""
+    return messages.groupBy("ts", "future_strike").agg(
         agg.bid_depth(order="seq"),
         agg.ask_depth(order="seq"),
         agg.cell_mean_flow(),
         F.count(F.lit(1)).alias("n_rows"),
-    )
-    return closed.select(
-        F.col("et").alias("ts"), "future_strike", "bid_depth", "ask_depth",
-        imbalance(F.col("bid_depth"), F.col("ask_depth")).alias("imbalance"),
-        "avg_pull_stack", "n_rows",
-    )
+    ).withColumn("imbalance", imbalance(F.col("bid_depth"), F.col("ask_depth"))).select(*CELL_COLUMNS)
 
 
-def run_to_table(stream: DataFrame, path: str, checkpoint: str, query_name: str | None = None) -> None:
-    """Runs ``stream`` over all data available now into a parquet table, resumably."""
-    writer = (
-        stream.writeStream.format("parquet")
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-    )
-    if query_name:
-        writer = writer.queryName(query_name)
-    writer.start().awaitTermination()
+class ClosedSnapshots:
+    """``foreachBatch`` writer of each snapshot's results, once, when it closes.
 
+    Under ``root``, every micro-batch writes a folder of each of these tables:
 
-def run_ingest(records: DataFrame, messages_path: str, checkpoint: str) -> None:
-    """Runs the message ingest over all data available now, resumably."""
+    * ``waiting`` - the messages of all snapshots that were open before the batch;
+    * ``clock``   - the newest receipt time so far;
+    * ``flow`` and ``cells`` - the results of the snapshots that it closed.
+
+    A batch reads only the batch before it.  A record of a snapshot that closed
+    earlier changes nothing.  Copies of a message carry the same instant.
+    """
+
+    def __init__(self, root: str, delay_seconds: float = DEFAULT_DELAY_SECONDS):
+        self.root = root
+        self.delay = _micros(delay_seconds)
+
+    def _path(self, table: str, batch_id: int) -> str:
+        return f"{self.root}/{table}/batch={batch_id}"
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        closes_at = F.unix_micros("ts") + self.delay
+
+        last = read_table(spark, self._path("clock", batch_id - 1), "newest bigint", ["newest"]).first()
+        before = last["newest"] if last else None
+        received = batch.agg(F.max(F.unix_micros("recv_ts"))).first()[0]
+        newest = max((time for time in (before, received) if time is not None), default=None)
+
+        messages = normalize_feed(batch).select(*WAITING_COLUMNS)
+        if before is not None:
+            waiting = read_table(spark, self._path("waiting", batch_id - 1), MESSAGE_SCHEMA, WAITING_COLUMNS)
+            messages = messages.unionByName(waiting).where(closes_at > before)
+        first_copies(messages).write.mode("overwrite").parquet(self._path("waiting", batch_id))
+
+        on_time = read_table(spark, self._path("waiting", batch_id), MESSAGE_SCHEMA, WAITING_COLUMNS).where(
+            (closes_at <= F.lit(newest)) & (F.col("lag_us") <= self.delay)
+        )
+        flow_per_instant(on_time).write.mode("overwrite").parquet(self._path("flow", batch_id))
+        cells_per_instant(on_time).write.mode("overwrite").parquet(self._path("cells", batch_id))
+        spark.createDataFrame([(newest,)], "newest bigint").write.mode("overwrite").parquet(self._path("clock", batch_id))
+
+
+def _run(records: DataFrame, writer, checkpoint: str) -> None:
+    """Runs ``writer`` over all data available now, resumably."""
     (
-        records.writeStream.foreachBatch(FeedIngest(messages_path))
+        records.writeStream.foreachBatch(writer)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -231,6 +225,16 @@ def run_ingest(records: DataFrame, messages_path: str, checkpoint: str) -> None:
     )
 
 
+def run_ingest(records: DataFrame, messages_path: str, checkpoint: str) -> None:
+    """Runs the message ingest over all data available now, resumably."""
+    _run(records, FeedIngest(messages_path), checkpoint)
+
+
+def run_snapshots(records: DataFrame, root: str, checkpoint: str, delay_seconds: float = DEFAULT_DELAY_SECONDS) -> None:
+    """Writes the results of all snapshots closed by the data available now, resumably."""
+    _run(records, ClosedSnapshots(root, delay_seconds), checkpoint)
+
+
 def cum_flow(closed: DataFrame, bucket_micros: int = 1_000_000) -> DataFrame:
     """Closed snapshots numbered in time order with the running net flow."""
     sliced = closed.select("ts", "net_pull_stack").withColumn(
