@@ -12,19 +12,25 @@ FRAME_JOBS = ["book_frames", "greeks_profile", "depth_heatmaps", "deep_orders",
 ALL_JOBS = FRAME_JOBS + ["flow_series", "book_cells", "level_totals", "greeks_all_snapshots", "repeated_lines"]
 
 
+def computed(spark, name: str, source: str):
+    """The result of a job as it is computed, not as it is read back where the job keeps it."""
+    job = getattr(jobs, name)
+    return getattr(job, "__wrapped__", job)(spark, source)
+
+
 def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("name", ALL_JOBS)
 def test_no_python_udf(spark, data_dir, name):
-    text = plan_text(getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001")))
+    text = plan_text(computed(spark, name, os.path.join(data_dir, "sf0.001")))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text and "FlatMapGroupsInPandas" not in text
 
 
 @pytest.mark.parametrize("name", FRAME_JOBS)
 def test_frame_jobs_push_snapshot_filter_to_scan(spark, data_dir, name):
-    text = plan_text(getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001")))
+    text = plan_text(computed(spark, name, os.path.join(data_dir, "sf0.001")))
     pushed = text.split("PushedFilters: [")
     assert any("EqualTo(snap_idx" in part.split("]", 1)[0] or "In(snap_idx" in part.split("]", 1)[0] for part in pushed[1:])
     pruned = text.split("PartitionFilters: [")
@@ -43,7 +49,7 @@ def test_snapshot_predicate_keeps_exactly_the_listed_snapshots(spark):
                                   "book_key_duplicates", "level_flow_profile", "deep_orders", "price_series"])
 def test_aggregations_combine_before_the_shuffle(spark, data_dir, name):
     """Partial aggregation below each exchange: a hot snapshot or level never lands in one task whole."""
-    text = plan_text(getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001")))
+    text = plan_text(computed(spark, name, os.path.join(data_dir, "sf0.001")))
     assert "partial_" in text
 
 
@@ -68,7 +74,7 @@ def test_unpartitioned_windows_only_rank_bucket_totals(spark, data_dir):
     plans = [
         ingest.classify_lines(lines),
         axes.snapshot_axis(ingest.line_checks(lines).where("reason IS NULL").select("ts"), "UTC"),
-        jobs.flow_series(spark, source),
+        computed(spark, "flow_series", source),
         jobs.strike_axis(spark, source),
         jobs.frame_signals(spark, source),
     ]

@@ -52,6 +52,11 @@ def reject_reason(ts: Column) -> Column:
     )
 
 
+def _reason(lines: DataFrame, ts: Column) -> Column:
+    """The reject reason; a ``fault`` that the lines' reader found comes first."""
+    return F.coalesce(F.col("fault"), reject_reason(ts)) if "fault" in lines.columns else reject_reason(ts)
+
+
 def with_row_id(lines: DataFrame, block: int = LINE_BLOCK) -> DataFrame:
     """Adds ``row_id``: the line's 0-based rank by (file_name, line_no)."""
     return dense_index(
@@ -69,7 +74,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     runs spread over the shuffle's partitions rather than the input splits.
     """
     require_columns(lines, ("file_name", "line_no") + LINE_FIELDS, "capture lines")
-    numbered = with_row_id(lines.select("file_name", "line_no", *LINE_FIELDS))
+    fault = [c for c in lines.columns if c == "fault"]
+    numbered = with_row_id(lines.select("file_name", "line_no", *LINE_FIELDS, *fault))
     ts = parse_timestamp(F.col("timestamp"))
     sizes = [level_size(F.col(c)) for c in MBO_COLUMNS]
     typed = numbered.select(
@@ -77,7 +83,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         "file_name",
         "line_no",
         ts.alias("ts"),
-        reject_reason(ts).alias("reason"),
+        _reason(lines, ts).alias("reason"),
         F.col("side"),
         plain_decimal(F.col("future_strike")).alias("future_strike"),
         nan_to_null(plain_decimal(F.col("mbo_pulling_stacking"))).alias("pull_stack"),
@@ -97,7 +103,7 @@ def line_checks(lines: DataFrame) -> DataFrame:
     lines never carry whole lines through a shuffle.
     """
     ts = parse_timestamp(F.col("timestamp"))
-    return lines.select("file_name", "line_no", ts.alias("ts"), reject_reason(ts).alias("reason"))
+    return lines.select("file_name", "line_no", ts.alias("ts"), _reason(lines, ts).alias("reason"))
 
 
 def accepted(classified: DataFrame) -> DataFrame:

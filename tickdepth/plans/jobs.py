@@ -1,54 +1,75 @@
 """Jobs over a source folder holding ``book_lines``, ``capture_files`` and ``book_feed``.
 
 Every job takes ``(spark, source_dir, **parameters)`` and returns a DataFrame.
-The capture lines are ingested once per session and source folder (see
-:mod:`tickdepth.sources.book_store`); all book results then read the stored
-tables.  Jobs over sampled frames pass the frames' snapshot numbers to the
+The capture lines are ingested once per source folder, and again when they
+change (see :mod:`tickdepth.sources.book_store`); all book results then read the
+stored tables.  The frame axis and the six main results are written beside the
+book at their first use, and slices and signals read them.  Jobs over sampled frames pass the frames' snapshot numbers to the
 book scan, so only those snapshots' files and row groups are read.
 """
 
 from __future__ import annotations
 
+import functools
+import inspect
 import threading
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickdepth.functions import aggregates as agg
-from tickdepth.operators import axes, book, depth, flow, quality, signals, summary
+from tickdepth.operators import axes, book, depth, flow, outcomes, quality, signals, summary
 from tickdepth.operators import greeks as greek_operators
 from tickdepth.schema import ASK, BOOK_COLUMNS
-from tickdepth.session import input_state, new_run_dir
-from tickdepth.sources.book_store import BookStore, ingest_book
+from tickdepth.session import input_state, is_folder, is_written, lasting_dir, written_once
+from tickdepth.sources.book_store import BookStore, ingest_book, ingest_csv_book
 from tickdepth.sources.capture import read_capture_files, read_capture_lines
 from tickdepth.streaming import feed
 
 TARGET = axes.DEFAULT_TARGET
 
 _stores: dict[tuple, BookStore] = {}
-_lock = threading.Lock()
+# One lock per stored table, so that unrelated sources never wait for each other.
+_locks: defaultdict[object, threading.Lock] = defaultdict(threading.Lock)
 
 
 def source_table(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+def _stored_book(spark: SparkSession, path: str, ingest: Callable[[str], object]) -> BookStore:
+    """The book that ``ingest(folder)`` writes for the input at ``path``, once for each state of it."""
+    key = (path, input_state(spark, path), spark.conf.get("spark.sql.session.timeZone"))
+    with _locks[key]:
+        session_key = (spark.sparkContext.applicationId, *key)
+        if session_key not in _stores:
+            _stores[session_key] = BookStore(spark, written_once(spark, "book", key, ingest))
+        return _stores[session_key]
+
+
 def book_store(spark: SparkSession, source_dir: str) -> BookStore:
-    """The ingested book of ``source_dir``, written again in a session only when its lines change."""
-    key = (
-        spark.sparkContext.applicationId,
-        source_dir.rstrip("/"),
-        input_state(spark, source_table(source_dir, "book_lines")),
-        spark.conf.get("spark.sql.session.timeZone"),
-    )
-    with _lock:
-        store = _stores.get(key)
-        if store is None:
-            lines = read_capture_lines(spark, source_table(source_dir, "book_lines"))
-            store = ingest_book(spark, lines, new_run_dir(spark, "book"))
-            _stores[key] = store
-        return store
+    """The ingested book of ``source_dir``, written again only when its lines change."""
+    path = source_table(source_dir, "book_lines")
+    return _stored_book(spark, path, lambda root: ingest_book(spark, read_capture_lines(spark, path), root))
+
+
+def _kept(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """A job whose result is written beside the book at its first use, and read from then on."""
+
+    @functools.wraps(job)
+    def read(spark: SparkSession, source_dir: str, *args, **parameters) -> DataFrame:
+        chosen = inspect.signature(job).bind(spark, source_dir, *args, **parameters)
+        chosen.apply_defaults()
+        name = "-".join([job.__name__, *(str(value) for value in list(chosen.arguments.values())[2:])])
+        path = f"{book_store(spark, source_dir).root}/results/{name}"
+        with _locks[path]:
+            if not is_written(spark, path):
+                job(*chosen.args, **chosen.kwargs).write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    return read
 
 
 def _frames(store: BookStore, target: int | None, only: Sequence[int] | None = None):
@@ -87,10 +108,18 @@ def strike_axis(spark: SparkSession, source_dir: str) -> DataFrame:
     return book_store(spark, source_dir).strikes()
 
 
+@_kept
 def frame_axis(spark: SparkSession, source_dir: str, target: int | None = TARGET) -> DataFrame:
     return axes.frame_axis(book_store(spark, source_dir).snapshots(), target)
 
 
+def capture_csv_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The typed, ordered book of the capture CSV files in ``capture_csv``."""
+    path = source_table(source_dir, "capture_csv")
+    store = _stored_book(spark, path, lambda root: ingest_csv_book(spark, spark.read.parquet(path), root))
+    return store.book().select(*BOOK_COLUMNS)
+
+
 # Data quality -------------------------------------------------------------------
 
 
@@ -119,6 +148,7 @@ def book_value_check(spark: SparkSession, source_dir: str) -> DataFrame:
 # Book depth ---------------------------------------------------------------------
 
 
+@_kept
 def book_frames(spark: SparkSession, source_dir: str, target: int | None = TARGET) -> DataFrame:
     store = book_store(spark, source_dir)
     frames, rows = _frames(store, target)
@@ -126,7 +156,9 @@ def book_frames(spark: SparkSession, source_dir: str, target: int | None = TARGE
 
 
 def book_frames_all(spark: SparkSession, source_dir: str) -> DataFrame:
-    return book_frames(spark, source_dir, target=None)
+    store = book_store(spark, source_dir)
+    frames, rows = _frames(store, None)
+    return book.book_frames(rows, frames, store.strikes())
 
 
 def book_at_frame(spark: SparkSession, source_dir: str, frame: int = 0, target: int | None = TARGET) -> DataFrame:
@@ -156,6 +188,7 @@ def imbalance_flips(spark: SparkSession, source_dir: str, target: int | None = T
 # Flow ---------------------------------------------------------------------------
 
 
+@_kept
 def flow_series(spark: SparkSession, source_dir: str) -> DataFrame:
     return flow.flow_series(book_store(spark, source_dir).book())
 
@@ -173,6 +206,13 @@ def flow_bursts(spark: SparkSession, source_dir: str, window: int = 20, k: float
     return flow.flow_bursts(book_store(spark, source_dir).book(), window, k)
 
 
+def signal_outcomes(spark: SparkSession, source_dir: str, horizons: Sequence[int] = (10, 60, 300)) -> DataFrame:
+    """How the futures price moved within ``horizons`` seconds of bid-heavy or stacking books and their opposites."""
+    return outcomes.signal_outcomes(
+        flow_series(spark, source_dir), horizons, spark.conf.get("spark.sql.session.timeZone")
+    )
+
+
 def flow_at_frame(spark: SparkSession, source_dir: str, frame: int = 0, target: int | None = TARGET) -> DataFrame:
     """The flow series at one frame's snapshot.
 
@@ -191,6 +231,7 @@ def flow_at_frame(spark: SparkSession, source_dir: str, frame: int = 0, target:
 # Greeks -------------------------------------------------------------------------
 
 
+@_kept
 def greeks_profile(spark: SparkSession, source_dir: str, target: int | None = TARGET) -> DataFrame:
     store = book_store(spark, source_dir)
     frames, rows = _frames(store, target)
@@ -207,6 +248,7 @@ def greeks_all_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
     return greek_operators.greeks_by_snapshot(book_store(spark, source_dir).book())
 
 
+@_kept
 def greek_surface(
     spark: SparkSession, source_dir: str, target: int | None = TARGET, n_frames: int = greek_operators.SURFACE_FRAMES
 ) -> DataFrame:
@@ -258,6 +300,7 @@ def level_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return depth.level_totals(book_store(spark, source_dir).book())
 
 
+@_kept
 def depth_heatmaps(spark: SparkSession, source_dir: str, target: int | None = TARGET) -> DataFrame:
     store = book_store(spark, source_dir)
     frames, rows = _frames(store, target)
@@ -305,6 +348,7 @@ def pulled_orders(
 # Headline and combined readings ---------------------------------------------------
 
 
+@_kept
 def book_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     store = book_store(spark, source_dir)
     return summary.book_summary(store.book(), store.strikes())
@@ -318,23 +362,20 @@ def session_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def frame_signals(spark: SparkSession, source_dir: str, target: int | None = TARGET) -> DataFrame:
-    store = book_store(spark, source_dir)
-    frames, rows = _frames(store, target)
-    profile = greek_operators.greeks_profile(rows, frames)
+    profile = greeks_profile(spark, source_dir, target)
     atm = greek_operators.atm_strike(profile)
-    # Readings at the frames come from the frames' snapshots; only the
-    # cumulative flow needs every snapshot, and only two of its columns.
-    readings = flow.flow_per_snapshot(rows).select("snap_idx", "imbalance_ratio").join(
-        flow.cumulative_flow(store.book()), "snap_idx"
-    )
     return signals.frame_signals(
-        frames, atm, greek_operators.gamma_peaks(profile, 1), greek_operators.vanna_by_zone(profile, atm), readings
+        frame_axis(spark, source_dir, target),
+        atm,
+        greek_operators.gamma_peaks(profile, 1),
+        greek_operators.vanna_by_zone(profile, atm),
+        flow_series(spark, source_dir).select("snap_idx", "imbalance_ratio", "net_pull_stack", "cum_flow"),
     )
 
 
 # Live feed ----------------------------------------------------------------------
 
-_feed_runs: dict[tuple, str] = {}
+_feed_runs: set[tuple] = set()
 
 
 def _feed_source(spark: SparkSession, source_dir: str):
@@ -343,23 +384,25 @@ def _feed_source(spark: SparkSession, source_dir: str):
 
 
 def _feed_run(spark: SparkSession, source_dir: str, kind: str, delay: float) -> str:
-    """Runs one feed stream over the data available now; returns its folder.
+    """Brings one feed stream up to the data available now; returns its folder.
 
-    In a session, the stream runs again only when feed files change.
+    Files are only added to a feed folder, so its streams go on from their
+    checkpoint, in a later session too.  A feed in a single file starts anew when
+    the file changes.
     """
-    state = input_state(spark, source_table(source_dir, "book_feed"))
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), state, kind, float(delay))
-    with _lock:
-        root = _feed_runs.get(key)
-        if root is None:
-            root = new_run_dir(spark, f"feed-{kind}")
+    path = source_table(source_dir, "book_feed")
+    state = input_state(spark, path)
+    root = lasting_dir(spark, f"feed-{kind}", (path, float(delay), None if is_folder(spark, path) else state))
+    run = (spark.sparkContext.applicationId, root, state)
+    with _locks[root]:
+        if run not in _feed_runs:
             records = _feed_source(spark, source_dir)
             if kind == "ingest":
                 feed.run_ingest(records, f"{root}/messages", f"{root}/_checkpoint")
             else:
                 feed.run_snapshots(records, root, f"{root}/_checkpoint", delay)
-            _feed_runs[key] = root
-        return root
+            _feed_runs.add(run)
+    return root
 
 
 def feed_ingest_stream(spark: SparkSession, source_dir: str, delay: float = feed.DEFAULT_DELAY_SECONDS) -> DataFrame:

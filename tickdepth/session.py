@@ -9,11 +9,15 @@ private temporary folder, which is then registered as its checkpoint folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+from tickdepth import __version__
+
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
@@ -48,10 +52,26 @@ def workspace_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop path and the file system it lies in."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    folder, files = _file_system(spark, path)
+    return files.getFileStatus(folder).isDirectory()
+
+
+def is_written(spark: SparkSession, path: str) -> bool:
+    """True when Spark has written the table at ``path`` to its end."""
+    marker, files = _file_system(spark, f"{path}/_SUCCESS")
+    return files.exists(marker)
+
+
 def input_state(spark: SparkSession, path: str) -> tuple[int, int, int]:
     """File count, bytes and latest change of an input, to notice new or rewritten files."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    folder, files = _file_system(spark, path)
     content = files.getContentSummary(folder)
     return content.getFileCount(), content.getLength(), files.getFileStatus(folder).getModificationTime()
 
@@ -59,3 +79,24 @@ def input_state(spark: SparkSession, path: str) -> tuple[int, int, int]:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder name under the workspace, unique to this call."""
     return f"{workspace_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def lasting_dir(spark: SparkSession, label: str, key: tuple) -> str:
+    """The folder under the workspace that every session gets for ``key``."""
+    digest = hashlib.sha256(repr((__version__, *key)).encode()).hexdigest()[:24]
+    return f"{workspace_dir(spark)}/{label}-{digest}"
+
+
+def written_once(spark: SparkSession, label: str, key: tuple, write: Callable[[str], object]) -> str:
+    """The folder that ``write(folder)`` has filled for ``key``, in this or an earlier session.
+
+    A one-line table names the folder once it is complete, so what a stopped
+    session left half-written is never found.
+    """
+    note = lasting_dir(spark, label, key)
+    if is_written(spark, note):
+        return spark.read.text(note).first()[0]
+    folder = new_run_dir(spark, label)
+    write(folder)
+    spark.createDataFrame([(folder,)], "folder string").write.mode("overwrite").text(note)
+    return folder

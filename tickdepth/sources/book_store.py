@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickdepth.operators import axes, ingest
+from tickdepth.sources.capture import csv_headers, csv_lines, csv_texts
 from tickdepth.schema import BOOK_COLUMNS
 
 TABLES = ("book", "quarantine", "instants", "snapshots", "strikes", "files", "layout")
@@ -137,6 +138,19 @@ def ingest_book(
     return store
 
 
+def ingest_csv_book(spark: SparkSession, table: DataFrame, root: str) -> "BookStore":
+    """Writes the book tables for CSV files stored as text lines (file_name, line_no, text).
+
+    Two more tables come with them: ``headers``, with the needed names that each
+    file lacks (``missing``; such files are skipped), and ``lines``, the data
+    lines by name, so that the text is taken apart only once.
+    """
+    texts = csv_texts(table)
+    csv_headers(texts).write.mode("overwrite").parquet(f"{root}/headers")
+    csv_lines(texts, spark.read.parquet(f"{root}/headers")).write.mode("overwrite").parquet(f"{root}/lines")
+    return ingest_book(spark, spark.read.parquet(f"{root}/lines"), root)
+
+
 @dataclass
 class BookStore:
     """Handles to the tables written by :func:`ingest_book`."""

@@ -8,12 +8,18 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickdepth.functions.parsing import is_missing, is_plain_decimal
 from tickdepth.operators.ingest import require_columns
 from tickdepth.operators.ordering import dense_index
-from tickdepth.schema import HEADER_TO_LINE_COLUMN, LINE_FIELDS, NEEDED_HEADER
+from tickdepth.schema import (
+    DOCUMENTED_HEADER, GREEK_COLUMNS, HEADER_TO_LINE_COLUMN, LINE_FIELDS, NEEDED_HEADER, PRICE_COLUMNS,
+)
+
+# One field after its comma: quoted, with doubled quotes inside, or plain.
+CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"[^,]*|[^,]*)'
 
 
 def read_capture_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -90,6 +96,70 @@ def read_capture_csv(spark: SparkSession, paths) -> DataFrame:
     )
 
 
+def split_csv(line: Column) -> Column:
+    """The fields of one CSV line; a backslash is plain text."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), F.lit(1))
+    quoted = F.lit('"')
+
+    def value(field: Column) -> Column:
+        inside = F.substring(field, F.lit(2), F.length(field) - 2)
+        return F.when(field.startswith(quoted) & field.endswith(quoted) & (F.length(field) > 1),
+                      F.replace(inside, F.lit('""'), quoted)).otherwise(field)
+
+    return F.transform(fields, value)
+
+
+def csv_texts(table: DataFrame) -> DataFrame:
+    """The lines of CSV files stored as text, without carriage returns at their ends and blank lines."""
+    line = F.regexp_replace("text", r"\r\z", "")
+    return table.select("file_name", "line_no", line.alias("text")).where(F.trim("text") != "")
+
+
+def csv_headers(texts: DataFrame) -> DataFrame:
+    """Per file: its header line's number and size, where it has each documented name, and what it lacks.
+
+    ``places`` follows ``DOCUMENTED_HEADER``; 0 stands for an absent name, and of a
+    repeated name the first counts.
+    """
+    first = texts.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
+    documented, needed = (F.array(*[F.lit(n) for n in names]) for names in (DOCUMENTED_HEADER, NEEDED_HEADER))
+    return (
+        texts.join(first, ["file_name", "line_no"])
+        .withColumn("names", split_csv(F.col("text")))
+        .select(
+            "file_name",
+            F.col("line_no").alias("header_line"),
+            F.size("names").alias("width"),
+            F.transform(documented, lambda name: F.array_position(F.col("names"), name).cast("int")).alias("places"),
+            F.array_except(needed, F.col("names")).alias("missing"),
+        )
+    )
+
+
+def csv_lines(texts: DataFrame, headers: DataFrame) -> DataFrame:
+    """The data lines of all files with a full header, fields bound by name, as capture lines.
+
+    Prices and Greeks that are no plain decimals, and missing sides, become NULL.
+    ``fault`` marks lines with more fields than their header.
+    """
+    fields = (
+        texts.join(headers.where(F.size("missing") == 0), "file_name")
+        .where(F.col("line_no") != F.col("header_line"))
+        .select("file_name", "line_no", "width", "places", split_csv(F.col("text")).alias("fields"))
+    )
+    named = fields.select(
+        "file_name",
+        "line_no",
+        F.when(F.size("fields") > F.col("width"), F.lit("fields")).alias("fault"),
+        *[
+            F.get("fields", F.get("places", F.lit(i)) - 1).alias(HEADER_TO_LINE_COLUMN[name])
+            for i, name in enumerate(DOCUMENTED_HEADER)
+        ],
+    )
+    numbers = {c: F.when(is_plain_decimal(F.col(c)), F.col(c)) for c in PRICE_COLUMNS + GREEK_COLUMNS}
+    return named.withColumns({"side": F.when(~is_missing(F.col("side")), F.col("side")), **numbers})
+
+
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """The live-feed records table."""
     return spark.read.parquet(path)
