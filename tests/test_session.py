@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from tickdepth.session import new_run_dir, workspace_dir
+import pytest
+
+from tickdepth.session import new_run_dir, workspace_dir, written_once
 
 
 def test_workspace_is_the_checkpoint_folder(spark):
@@ -10,3 +12,20 @@ def test_workspace_is_the_checkpoint_folder(spark):
     assert found == spark.conf.get("spark.checkpoint.dir").rstrip("/")
     assert new_run_dir(spark, "x").startswith(found + "/x-")
     assert new_run_dir(spark, "x") != new_run_dir(spark, "x")
+
+
+def test_a_table_is_written_once_for_all_sessions(spark):
+    written = []
+
+    def stopped(folder):
+        raise RuntimeError("stopped while writing")  # made up for the test
+
+    def write(folder):
+        written.append(folder)
+        spark.range(3).write.parquet(folder)
+
+    key = ("input", 1)
+    with pytest.raises(RuntimeError):
+        written_once(spark, "once", key, stopped)
+    assert written_once(spark, "once", key, write) == written_once(spark, "once", key, write) == written[0]
+    assert written_once(spark, "once", ("input", 2), write) == written[1]

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import diff, duckdb_rows, spark_rows
+from tickdepth.plans import jobs
 from tickdepth.streaming import feed
 from tickdepth.streaming import sql as feed_sql
 
@@ -178,3 +179,22 @@ def test_stream_starts_on_an_empty_folder(spark, scratch_dir):
     out = os.path.join(scratch_dir, "out")
     feed.run_snapshots(feed.feed_stream(spark, live), out, f"{out}/_checkpoint")
     assert feed.flow_table(spark, f"{out}/flow").count() == 0
+
+
+def test_feed_jobs_go_on_in_a_later_session(spark, feed_parts, scratch_dir, monkeypatch):
+    """New files of a feed folder appear in the next call, and a new session resumes from the checkpoint."""
+    source, _, paths = feed_parts
+    live = os.path.join(scratch_dir, "book_feed.parquet")
+    for visible in (2, PARTS):
+        _stage(paths, visible, live)
+        monkeypatch.setattr(jobs, "_feed_runs", set())  # as in a new session
+        for name in ("feed_ingest_stream", "feed_flow_stream"):
+            got = spark_rows(getattr(jobs, name)(spark, scratch_dir))
+            assert got
+    for name in ("feed_ingest_stream", "feed_flow_stream"):
+        want = duckdb_rows(feed_sql.expected_sql(name), source)[1]
+        got = spark_rows(getattr(jobs, name)(spark, scratch_dir))
+        assert got == want, diff(got, want)
+    # Two batches in one table: the second session did not start over.
+    batches = jobs.feed_flow_stream(spark, scratch_dir).select(F.regexp_extract("_metadata.file_path", "batch=([0-9]+)", 1))
+    assert {row[0] for row in batches.distinct().collect()} == {"0", "1"}
