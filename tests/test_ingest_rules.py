@@ -102,6 +102,13 @@ def test_csv_reader_binds_by_name_and_keeps_order(spark, scratch_dir):
     assert [r.total_depth for r in book] == [3, 4, 15, 102, 3, 8, 4, 9]
 
 
+def test_csv_file_without_a_needed_column_is_an_error(spark, scratch_dir):
+    with open(os.path.join(scratch_dir, "short.csv"), "w") as fh:
+        fh.write(HEADER.replace("future_strike", "strike") + "\n")
+    with pytest.raises(ValueError, match="future_strike"):
+        read_capture_csv(spark, scratch_dir)
+
+
 def test_csv_line_numbers_follow_file_order_across_splits(spark, scratch_dir):
     path = os.path.join(scratch_dir, "split")
     os.makedirs(path)

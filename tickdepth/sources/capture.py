@@ -6,17 +6,15 @@ not agree on column order and some carry extra columns.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickdepth.functions.parsing import is_missing, is_plain_decimal
 from tickdepth.operators.ingest import require_columns
-from tickdepth.operators.ordering import dense_index
 from tickdepth.schema import (
     DOCUMENTED_HEADER, GREEK_COLUMNS, HEADER_TO_LINE_COLUMN, LINE_FIELDS, NEEDED_HEADER, PRICE_COLUMNS,
 )
+from tickdepth.session import new_run_dir
 
 # One field after its comma: quoted, with doubled quotes inside, or plain.
 CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"[^,]*|[^,]*)'
@@ -34,68 +32,6 @@ def read_capture_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _headers_by_file(spark: SparkSession, paths) -> list[tuple[str, list[str]]]:
-    """The distinct header lines and the files carrying each.
-
-    Only the first split of each file is scanned for its first line; the
-    result holds one entry per header layout, a handful in practice.
-    """
-    first_lines = (
-        spark.read.text(paths)
-        .select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("pos"),
-            "value",
-        )
-        .where(F.col("block") == 0)
-        .groupBy("file")
-        .agg(F.min_by("value", "pos").alias("header"))
-    )
-    grouped = first_lines.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files"))
-    return [(r.header, list(r.files)) for r in grouped.collect()]
-
-
-def read_capture_csv(spark: SparkSession, paths) -> DataFrame:
-    """Capture CSV files as capture lines, every field kept as text.
-
-    Spark's CSV reader binds columns by position after the first file's
-    header, so files are grouped by their own header line and each group is
-    read with its header; columns are then matched by name.  Extra columns are
-    ignored and a needed column that a file lacks is an error naming it.
-    ``line_no`` is the data line's position in its file counting the header as
-    line 1, derived from the split each line was read from and its position
-    in that split, so it follows file order even for a file read in many splits.
-    """
-    parts = []
-    for header, files in _headers_by_file(spark, paths):
-        raw = spark.read.option("header", True).option("inferSchema", False).csv(files)
-        missing = [h for h in NEEDED_HEADER if h not in raw.columns]
-        if missing:
-            raise ValueError(f"capture CSV lacks needed column(s): {', '.join(missing)} in {files[0]}")
-        present = {h: c for h, c in HEADER_TO_LINE_COLUMN.items() if h in raw.columns}
-        part = raw.select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("__block"),
-            F.monotonically_increasing_id().alias("__pos"),
-            *[F.col(f"`{h}`").alias(c) for h, c in present.items()],
-        )
-        for c in LINE_FIELDS:
-            if c not in part.columns:
-                part = part.withColumn(c, F.lit(None).cast("string"))
-        parts.append(part.select("file_name", "__block", "__pos", *LINE_FIELDS))
-    if not parts:
-        raise ValueError(f"no capture CSV files at {paths}")
-    typed = reduce(DataFrame.unionByName, parts)
-    ranked = dense_index(typed, ["file_name", "__block", "__pos"], ["file_name", "__block"], "__rank")
-    first = ranked.groupBy("file_name").agg(F.min("__rank").alias("__first"))
-    return ranked.join(first, "file_name").select(
-        "file_name",
-        (F.col("__rank") - F.col("__first") + 2).cast("bigint").alias("line_no"),
-        *[F.col(c).cast("string") for c in LINE_FIELDS],
-    )
-
-
 def split_csv(line: Column) -> Column:
     """The fields of one CSV line; a backslash is plain text."""
     fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), F.lit(1))
@@ -160,6 +96,43 @@ def csv_lines(texts: DataFrame, headers: DataFrame) -> DataFrame:
     return named.withColumns({"side": F.when(~is_missing(F.col("side")), F.col("side")), **numbers})
 
 
+def read_csv_texts(spark: SparkSession, paths) -> DataFrame:
+    """The lines of CSV files as a stored table of file_name, line_no (the header is line 1) and text.
+
+    The files are read once: how Spark splits them can change with the executors
+    at hand, and line numbers need one split of them throughout.
+    """
+    folder = new_run_dir(spark, "csv-texts")
+    spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("text"),
+    ).write.parquet(folder)
+    placed = spark.read.parquet(folder)
+    # A split's lines have consecutive places, so its first place and the lines before it number them.
+    splits = placed.groupBy("file_name", "split").agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("first"))
+    in_order = Window.partitionBy("file_name").orderBy("split")
+    starts = splits.select("file_name", "split", (F.sum("n").over(in_order) - F.col("n") - F.col("first")).alias("shift"))
+    return placed.join(starts, ["file_name", "split"]).select(
+        "file_name", (F.col("place") + F.col("shift") + 1).alias("line_no"), "text"
+    )
+
+
+def read_capture_csv(spark: SparkSession, paths) -> DataFrame:
+    """Capture CSV files as capture lines, every field kept as text and bound by its file's header.
+
+    Undocumented columns are ignored; a needed column that a file lacks is an
+    error naming it.
+    """
+    texts = csv_texts(read_csv_texts(spark, paths))
+    headers = csv_headers(texts)
+    lacking = headers.where(F.size("missing") > 0).first()
+    if lacking:
+        raise ValueError(f"capture CSV lacks needed column(s): {', '.join(lacking.missing)} in {lacking.file_name}")
+    return csv_lines(texts, headers)
+
+
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """The live-feed records table."""
     return spark.read.parquet(path)
