@@ -14,8 +14,6 @@ every longer repeated run is a union of these.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import xxhash
