@@ -31,15 +31,16 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, source_dir: str) ->
     """Drop documents that the quality classifier rejects."""
     labels = spark.read.parquet(f"{source_dir}/labels.parquet")
     rules = fit_quality(docs, labels, usable=remainder("doc_id", 5) != 0)
-    measured = docs.withColumn("_statistics", statistics_column("text"))
-    return measured.where(rules.score(F.col("_statistics")) >= 0.3).drop("_statistics")
+    measured = docs.select(F.struct("*").alias("document"), statistics_column("text").alias("statistics"))
+    return measured.where(rules.score(F.col("statistics")) >= 0.3).select("document.*")
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Delete runs of lines that occurred before, and documents of which nothing is left."""
-    rest = without_repeated_runs(docs.drop("removed_lines"), min_words=50)
+    others = [name for name in docs.columns if name not in ("doc_id", "text")]
+    rest = without_repeated_runs(docs.select("doc_id", "text", F.struct(*others).alias("others")), min_words=50)
     emptied = F.col("removed_lines").isNotNull() & (F.trim("text") == "")
-    return _measured(rest.where(~emptied).select(*docs.columns))
+    return _measured(rest.where(~emptied).select("doc_id", "text", "others.*").select(*docs.columns))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -55,12 +56,14 @@ def cut_benchmark_items(spark: SparkSession, docs: DataFrame, source_dir: str) -
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Take documents, some of them twice, so that sources reach their targets; adds ``copy``, from 1."""
+    """Take documents, some of them twice, so that sources reach their targets; sets ``copy``, from 1."""
+    packed = docs.select(F.struct("*").alias("document"), "doc_id", "text", "source")
     return (
-        with_copies(docs)
+        with_copies(packed)
         .where("mix.copies > 0")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("mix.copies"))))
-        .drop("mix")
+        .select("document", F.explode(F.sequence(F.lit(1), F.col("mix.copies"))).alias("copy"))
+        .select(F.col("document").withField("copy", F.col("copy")).alias("document"))
+        .select("document.*")
     )
 
 

@@ -2,7 +2,14 @@
 
 import pytest
 
-SCHEMA = "doc_id long, text string, source string, fp long, id long, size string, label string"
+EXTRA = {
+    "fp": 1, "id": 2, "size": "s", "label": "l", "document": "d", "own_id": 3, "own_key": 4, "text_key": 5, "spans": "x",
+    "plan": "p", "features": "f", "probability": 0.5, "cut": 6, "trigrams": "t", "statistics": "s", "copies": 7, "_id": 8,
+}
+KINDS = {int: "long", str: "string", float: "double"}
+SCHEMA = ", ".join(
+    ["doc_id long, text string, source string", *(f"{name} {KINDS[type(value)]}" for name, value in EXTRA.items())]
+)
 
 
 @pytest.fixture(scope="session")
@@ -10,7 +17,7 @@ def make_docs(spark):
     """Builds documents from (doc_id, text, source); the other columns have names that operators also use inside."""
 
     def build(rows):
-        return spark.createDataFrame([(key, text, source, 1, 2, "s", "l") for key, text, source in rows], SCHEMA)
+        return spark.createDataFrame([(key, text, source, *EXTRA.values()) for key, text, source in rows], SCHEMA)
 
     return build
 

@@ -23,7 +23,8 @@ def test_screening_misses_no_pair():
 
 
 def test_links_and_groups(spark, monkeypatch):
-    monkeypatch.setattr(embeddings, "BLOCK", 16)  # so that labels span several tiles
+    monkeypatch.setattr(embeddings, "BLOCK_VALUES", 3 * 16)  # so that labels span several blocks and tiles
+    monkeypatch.setattr(embeddings, "TILE", 7)
     rng = random.Random(4)
     rows = []
     for group in range(25):

@@ -18,6 +18,16 @@ def test_stages(spark, data_dir):
     assert result.select(F.max("copy")).first()[0] == 2
 
 
+def test_stages_keep_extra_columns(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    names = ["removed_lines", "mix", "others", "document", "statistics", "component_id", "size"]
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("*", *[F.lit(name).alias(name) for name in names])
+    for _, stage in corpus_pipeline.STAGES:
+        result = stage(spark, docs, folder)
+        assert result.columns[: len(docs.columns)] == docs.columns
+        assert result.select(names).distinct().collect() == [tuple(names)]
+
+
 def test_stages_without_documents(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     empty = spark.read.parquet(f"{folder}/documents.parquet").limit(0)

@@ -183,10 +183,10 @@ def decontaminate(
                 kind,
             )
 
-    checked = "_decontaminated"
+    document = F.col("document")
     return (
-        docs.withColumn(checked, cleaned.asNondeterministic()(text_bytes(text_col)))
-        .where(F.col(f"{checked}.coverage") <= max_coverage)
-        .withColumn(text_col, F.coalesce(f"{checked}.text", text_col))
-        .drop(checked)
+        docs.select(F.struct("*").alias("document"), cleaned.asNondeterministic()(text_bytes(text_col)).alias("cleaned"))
+        .where(F.col("cleaned.coverage") <= max_coverage)
+        .select(document.withField(text_col, F.coalesce("cleaned.text", document[text_col])).alias("document"))
+        .select("document.*")
     )

@@ -1,8 +1,8 @@
 """Near-duplicate embeddings by exact cosine, screened with 8-bit products.
 
-Vectors with one label are dealt into blocks, and every pair of blocks is
-compared as a tile.  In a tile, unit vectors are rounded to 8-bit integers and
-multiplied.  The length of each vector's rounding error bounds how far such a
+Vectors with one label are dealt into blocks, and every pair of blocks is one
+task's work, done tile by tile.  In a tile, unit vectors are rounded to 8-bit
+integers and multiplied.  The length of each vector's rounding error bounds how far such a
 product can be from the true cosine, so only pairs that may reach the threshold
 are computed again in double precision, and none is missed.
 """
@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from tickdepth.llm.components import components
 from tickdepth.llm.tables import written
 
-#: Vectors of a block; a tile holds two blocks.
-BLOCK = 2048
+#: Numbers in the vectors of a block; a task holds two blocks.  Larger blocks mean fewer copies of each vector.
+BLOCK_VALUES = 1 << 20
+#: Vectors on each side of a tile.
+TILE = 2048
 #: Pairs that are computed in double precision at a time.
 PAIRS_AT_ONCE = 1 << 15
 
@@ -68,6 +70,30 @@ def _lowest_reachable(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
             return low
 
 
+def linked_within(
+    vectors: np.ndarray, first: np.ndarray, second: np.ndarray, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Links between the rows ``first`` and ``second`` of ``vectors``, both ascending and either equal or disjoint.
+
+    Returns, for every vector, how many links it has and the smallest row it can
+    reach.  Only one tile's pairs are held at a time.
+    """
+    size, within = len(vectors), np.array_equal(first, second)
+    links, low, everyone = np.zeros(size, np.int64), np.arange(size), np.arange(size)
+    for start in range(0, len(first), TILE):
+        left = first[start : start + TILE]
+        for other in range(start if within else 0, len(second), TILE):
+            right = second[other : other + TILE]
+            i, j = similar_pairs(vectors[left], vectors[right], threshold)
+            i, j = left[i], right[j]
+            if within:
+                i, j = i[i < j], j[i < j]
+            if len(i):
+                links += np.bincount(i, minlength=size) + np.bincount(j, minlength=size)
+                low = _lowest_reachable(np.concatenate([i, everyone]), np.concatenate([j, low]), size)
+    return links, low
+
+
 def near_duplicate_vectors(
     vectors: DataFrame,
     threshold: float = 0.93,
@@ -96,7 +122,7 @@ def near_duplicate_vectors(
         F.struct(F.col(label_col).alias("label"), F.size(value).alias("length")).alias("set"),
         value.cast("array<double>").alias("vector"),
     )
-    sizes = known.groupBy("set").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    sizes = known.groupBy("set").agg(F.ceil(F.count("*") * F.col("set.length") / BLOCK_VALUES).alias("blocks"))
     block = F.pmod(F.xxhash64("id"), F.col("blocks"))
     tiles = (
         known.join(sizes, "set")
@@ -107,7 +133,7 @@ def near_duplicate_vectors(
     id_type = pa.from_numpy_dtype(np.int64)
 
     def compare(tile: pa.Table) -> pa.Table:
-        """Links within a tile: how many each vector has, and the smallest id it reaches."""
+        """Links between two blocks: how many each vector has, and the smallest id it reaches."""
         ids = tile["id"].to_numpy()
         values = tile["vector"].combine_chunks()
         matrix = values.flatten().to_numpy(zero_copy_only=False).reshape(len(ids), -1)
@@ -115,13 +141,8 @@ def near_duplicate_vectors(
         ids, matrix, side = ids[order], matrix[order], tile["block"].to_numpy()[order]
         first = np.flatnonzero(side == tile["a"][0].as_py())
         second = np.flatnonzero(side == tile["b"][0].as_py())
-        i, j = similar_pairs(matrix[first], matrix[second], threshold)
-        i, j = first[i], second[j]
-        if tile["a"][0] == tile["b"][0]:
-            i, j = i[i < j], j[i < j]
-        links = np.bincount(i, minlength=len(ids)) + np.bincount(j, minlength=len(ids))
+        links, low = linked_within(matrix, first, second, threshold)
         linked = np.flatnonzero(links)
-        low = _lowest_reachable(i, j, len(ids))
         return pa.table({
             "id": pa.array(ids[linked], id_type), "n": pa.array(links[linked]), "low": pa.array(ids[low[linked]], id_type)
         })

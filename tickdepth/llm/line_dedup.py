@@ -69,7 +69,7 @@ def without_repeated_runs(
 
     "Before" means in a document with a smaller id, or further up in the same
     one.  All rows and columns stay; the text loses the copied lines, and
-    ``removed_lines`` is added (null where nothing was removed).  A text of
+    ``removed_lines`` is added or replaced (null where nothing was removed).  A text of
     which every line is a copy becomes empty; null texts stay null.  Documents
     with a null id come last and keep what only they share; rows equal in id
     and text keep the same lines.
@@ -120,16 +120,18 @@ def without_repeated_runs(
         placed.join(originals, "name")
         .where(F.col("again") | ~F.col("id").eqNullSafe(F.col("original")))
         .groupBy("id", "text_key")
-        .agg(F.collect_set(F.struct("first", "last")).alias("_spans"))
-        .withColumnsRenamed({"id": "_id", "text_key": "_text_key"})
+        .agg(F.collect_set(F.struct("first", "last")).alias("spans"))
     )
-    joined = docs.join(
-        copied, F.col(id_col).eqNullSafe(F.col("_id")) & (text_key == F.col("_text_key")), "left"
-    )
-    touched = F.when(F.col("_spans").isNotNull(), text_bytes(text_col))
+    document = F.col("document")
+    touched = F.when(F.col("spans").isNotNull(), text_bytes(document[text_col]))
     return (
-        joined.withColumn("_cut", cut.asNondeterministic()(touched, F.col("_spans")))
-        .withColumn(text_col, F.coalesce("_cut.text", text_col))
-        .withColumn("removed_lines", F.col("_cut.removed"))
-        .drop("_id", "_text_key", "_spans", "_cut")
+        docs.select(F.struct("*").alias("document"), F.col(id_col).alias("own_id"), text_key.alias("own_key"))
+        .join(copied, F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_key") == F.col("text_key")), "left")
+        .select("document", cut.asNondeterministic()(touched, F.col("spans")).alias("cut"))
+        .select(
+            document.withField(text_col, F.coalesce("cut.text", document[text_col]))
+            .withField("removed_lines", F.col("cut.removed"))
+            .alias("document")
+        )
+        .select("document.*")
     )

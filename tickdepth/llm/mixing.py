@@ -169,7 +169,7 @@ def with_copies(
 ) -> DataFrame:
     """Add to every document how often the mix takes it.
 
-    New columns, in a struct ``mix``: ``size`` (words), ``source_size``,
+    New values, in a struct ``mix`` (which replaces a column of that name): ``size`` (words), ``source_size``,
     ``target`` (words, of its source) and ``copies``, 0 to ``max_copies``.  Null
     sources form a source of their own; null and blank texts have no words and
     no copies.  Each source's copies add up to its target, but for less than one
@@ -178,22 +178,17 @@ def with_copies(
     """
     size = word_count(text_col)
     sized = written(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size")), "sized")
-    plan = mixing_plan(sized, weights, share, max_copies, seed).select(F.struct("*").alias("_plan"))
-    expected = _copies(F.col("_plan.level"), _preference(F.col("_size")), max_copies)
-    rank = _rank(F.col(id_col), expected % 1, seed)
-    one_more = (rank <= F.col("_plan.cut")) | (rank == F.col("_plan.filler"))
+    plan = mixing_plan(sized, weights, share, max_copies, seed).select(F.struct("*").alias("plan"))
+    expected = _copies(F.col("plan.level"), _preference(F.col("size")), max_copies)
+    rank = _rank(F.col("id"), expected % 1, seed)
+    one_more = (rank <= F.col("plan.cut")) | (rank == F.col("plan.filler"))
     copies = F.floor(expected) + F.when((expected % 1 > 0) & one_more, 1).otherwise(0)
+    mix = F.struct(
+        "size", "plan.source_size", "plan.target", F.when(F.col("size") > 0, copies).otherwise(0).cast("int").alias("copies")
+    )
     return (
-        docs.withColumn("_size", size)
-        .join(plan, docs[source_col].eqNullSafe(F.col("_plan.source")))
-        .withColumn(
-            "mix",
-            F.struct(
-                F.col("_size").alias("size"),
-                F.col("_plan.source_size").alias("source_size"),
-                F.col("_plan.target").alias("target"),
-                F.when(F.col("_size") > 0, copies).otherwise(0).cast("int").alias("copies"),
-            ),
-        )
-        .drop("_size", "_plan")
+        docs.select(F.struct("*").alias("document"), F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size"))
+        .join(plan, F.col("source").eqNullSafe(F.col("plan.source")))
+        .select(F.col("document").withField("mix", mix).alias("document"))
+        .select("document.*")
     )

@@ -127,7 +127,7 @@ def _ranked(spans: Column, rank: int, kind: str) -> Column:
 
 
 def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...], text_col: str = "text", result_col: str = "secrets") -> DataFrame:
-    """Add the secrets found in each text, an array of ``start``, ``rank``, ``end`` and ``kind``.
+    """Add (or replace) ``result_col``, the secrets in each text: an array of ``start``, ``rank``, ``end`` and ``kind``.
 
     Spans are in characters, the end exclusive, ordered by start and then by the
     rule's ``rank`` in ``rules``.  Spans of different rules may overlap.  Null and
@@ -135,7 +135,7 @@ def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...], text_col: str =
     """
     queries = {rule: trigram_query(rule.pattern) for rule in rules}
     trigrams = sorted({trigram for query in queries.values() for one in query for trigram in one})
-    held = {trigram: F.col(f"_trigrams.t{number}") for number, trigram in enumerate(trigrams)}
+    held = {trigram: F.col(f"trigrams.t{number}") for number, trigram in enumerate(trigrams)}
     nothing = F.array().cast("array<struct<start:int,end:int,measured:int>>")
     found = []
     for rank, rule in enumerate(rules):
@@ -144,7 +144,10 @@ def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...], text_col: str =
             [reduce(Column.__and__, [held[trigram] for trigram in sorted(one)]) for one in queries[rule]],
             F.lit(not queries[rule]),
         )
-        spans = F.when(candidate, _spans(F.col(text_col), rule)).otherwise(nothing)
+        spans = F.when(candidate, _spans(F.col("document")[text_col], rule)).otherwise(nothing)
         found.append(_ranked(F.coalesce(spans, nothing), rank, rule.kind))
-    indexed = docs.withColumn("_lowered", F.lower(text_col)).withColumn("_trigrams", trigram_bitmaps(F.col("_lowered"), trigrams))
-    return indexed.withColumn(result_col, F.array_sort(F.concat(*found))).drop("_lowered", "_trigrams")
+    lowered = docs.select(F.struct("*").alias("document"), F.lower(text_col).alias("lowered"))
+    indexed = lowered.select("document", trigram_bitmaps(F.col("lowered"), trigrams).alias("trigrams"))
+    return indexed.select(
+        F.col("document").withField(result_col, F.array_sort(F.concat(*found))).alias("document")
+    ).select("document.*")

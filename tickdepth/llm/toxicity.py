@@ -138,14 +138,15 @@ class ToxicityModel:
     calibration: IsotonicRegressionModel | None = None
 
     def score(self, docs: DataFrame, text_col: str = "text", score_col: str = "score") -> DataFrame:
-        """Add the probability, from 0 to 1, that a text is toxic; null and empty texts get one too."""
+        """Add (or replace) ``score_col``, the probability that a text is toxic; null and empty texts get one too."""
         if self.trees is None:
             return docs.withColumn(score_col, F.lit(self.prior))
-        measured = docs.withColumn("_toxicity_features", array_to_vector(features_column(text_col, self.lexicon)))
-        scored = self.calibration.transform(self.trees.transform(measured))
-        return scored.withColumn(score_col, F.greatest(F.lit(0.0), F.least(F.lit(1.0), "_toxicity_score"))).drop(
-            "_toxicity_features", "_toxicity_raw", "_toxicity_probability", "_toxicity_class", "_toxicity_score"
+        measured = docs.select(
+            F.struct("*").alias("document"), array_to_vector(features_column(text_col, self.lexicon)).alias("features")
         )
+        scored = self.calibration.transform(self.trees.transform(measured))
+        score = F.greatest(F.lit(0.0), F.least(F.lit(1.0), "calibrated"))
+        return scored.select(F.col("document").withField(score_col, score).alias("document")).select("document.*")
 
 
 def fit_toxicity(
@@ -162,23 +163,22 @@ def fit_toxicity(
     lexicon = learn_lexicon(rows.where(growing))
     measured = written(
         rows.select("label", growing.alias("growing"), features_column("text", lexicon).alias("values")), "toxicity"
-    ).select("label", "growing", array_to_vector("values").alias("_toxicity_features"))
+    ).select("label", "growing", array_to_vector("values").alias("features"))
     counts = {(grows, label): n for grows, label, n in measured.groupBy("growing", "label").count().collect()}
     if len(counts) < 4:
         toxic = sum(n for (_, label), n in counts.items() if label == 1.0)
         return ToxicityModel(lexicon, (toxic + 0.5) / (sum(counts.values()) + 1))
     boosting = GBTClassifier(
-        featuresCol="_toxicity_features",
+        featuresCol="features",
         labelCol="label",
-        predictionCol="_toxicity_class",
+        predictionCol="class",
         maxDepth=3,
         maxIter=15,
         stepSize=0.3,
         seed=seed,
     )
-    boosting = boosting.setRawPredictionCol("_toxicity_raw").setProbabilityCol("_toxicity_probability")
     trees = boosting.fit(measured.where("growing"))
     calibration = IsotonicRegression(
-        featuresCol="_toxicity_probability", featureIndex=1, labelCol="label", predictionCol="_toxicity_score"
+        featuresCol="probability", featureIndex=1, labelCol="label", predictionCol="calibrated"
     ).fit(trees.transform(measured.where("not growing")))
     return ToxicityModel(lexicon, 0.0, trees, calibration)
