@@ -36,7 +36,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Delete runs of lines that occurred before, and documents of which nothing is left."""
+    """Delete passages that occurred before, and documents of which nothing is left."""
     others = [name for name in docs.columns if name not in ("doc_id", "text")]
     rest = without_repeated_runs(docs.select("doc_id", "text", F.struct(*others).alias("others")), min_words=50)
     emptied = F.col("removed_lines").isNotNull() & (F.trim("text") == "")

@@ -108,7 +108,7 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def repeated_line_runs(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Documents without the line runs that an earlier document, or an earlier place, already has."""
+    """Documents without the passages that an earlier document, or an earlier place, already has."""
     docs = _table(spark, source_dir, "documents").select("doc_id", "text")
     return without_repeated_runs(docs).select(
         "doc_id", F.coalesce("removed_lines", F.lit(0)).cast("long").alias("removed_lines"), "text"

@@ -1,92 +1,184 @@
-"""Line deduplication: runs of lines that occurred before are deleted.
-
-Every line gets an identifier, its digest.  Prefix doubling names the runs of 1,
-2, 4, ... lines from each line on, a name being the digest of two names of half
-the length; two overlapping names then name a run of any length.  Places whose
-next lines have one name form an interval of the suffix array with at least that
-common prefix.  The interval's first place is the original, the others are
-copies, and the union of all copied runs is deleted.
-
-A run counts from ``min_words`` words.  It is enough to compare, at each line,
-the shortest run of that size that starts there and the one that ends there:
-every longer repeated run is a union of these.
+"""Line deduplication: passages that occurred before are deleted, wherever in a line they start or end.
+
+A text is compared as its words.  Prefix doubling names the runs of 1, 2, 4, ...
+words from each word on, a name being a hash of two names of half the length; two
+overlapping names then name every window of ``min_words`` words.  A word is
+deleted if it lies in a window that occurred before, so the copied passages may
+have any length from ``min_words`` on.
+
+To compare far fewer rows than there are words, a window's anchor is the least
+name of the shorter runs in it, which equal windows share.  Neighbouring windows
+with one anchor form a block, and blocks are compared first: a block that
+occurred before holds only copied windows.  Window by window, only the blocks are
+compared that are the first of their kind while others with their anchor differ:
+those where copied passages begin, end or were edited.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickdepth.llm.tables import written
 from tickdepth.llm.text import text_bytes
 
+_PLACES = "array<struct<anchor:bigint,name:bigint,first:int,last:int,again:boolean>>"
+#: Bits of the map that keeps texts without open blocks out of a join.
+_MAP_BITS = 1 << 25
+_SPACED_WORD = re.compile(rb"\s*\S+")
+
+
+def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """A name for each pair of names."""
+    mixed = left * np.uint64(0x9E3779B97F4A7C15) + right
+    mixed ^= mixed >> np.uint64(32)
+    mixed *= np.uint64(0xD6E8FEB86659FD93)
+    return mixed ^ (mixed >> np.uint64(29))
+
 
-def _names(lines: list[bytes]) -> list[list[bytes]]:
-    """Names of the runs of 2**k lines from each line on, for k = 0, 1, ..."""
-    levels, step = [[xxhash.xxh3_128_digest(line) for line in lines]], 1
-    while 2 * step <= len(lines):
-        last = levels[-1]
-        levels.append([xxhash.xxh3_128_digest(a + b) for a, b in zip(last, last[step:], strict=False)])
-        step *= 2
-    return levels
+def _over(values: np.ndarray, width: int, join: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """``join`` over every ``width`` neighbouring values, by doubling; the last two halves may overlap."""
+    reach = 1
+    while 2 * reach <= width:
+        values = join(values[:-reach], values[reach:])
+        reach *= 2
+    rest = width - reach
+    return join(values[: len(values) - rest], values[rest:]) if rest else values
 
 
-def repeatable_runs(text: bytes | None, min_words: int) -> list[tuple[bytes, int, int]]:
-    """The shortest runs of at least ``min_words`` words from and up to each line: name, first and last line.
+def windows(text: bytes | None, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Anchor and name of the window of ``min_words`` words from each word on."""
+    words = (text or b"").split()
+    if len(words) < min_words:
+        return np.empty(0, np.uint64), np.empty(0, np.uint64)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    short = max(1, min_words // 3)
+    anchors = _over(_over(hashes, short, _joined), min_words - short + 1, np.minimum)
+    return anchors, _over(hashes, min_words, _joined)
 
-    Lines are compared without white space at their ends; blank lines don't
-    count, but are numbered.
+
+def blocks(anchors: np.ndarray, names: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Name, first and last window of each block: up to ``most`` neighbouring windows with one anchor.
+
+    The first and the last window together hold all words of a block, if
+    ``most`` is no more than the words of a window.
     """
-    numbered = [(number, line.strip()) for number, line in enumerate((text or b"").split(b"\n"))]
-    numbered = [(number, line) for number, line in numbered if line]
-    sizes = np.array([len(line.split()) for _, line in numbered], np.int64)
-    if sizes.sum() < min_words:
-        return []
-    ends = np.cumsum(sizes)
-    starts = ends - sizes
-    forward = np.searchsorted(ends, starts + min_words)
-    backward = np.searchsorted(starts, ends - min_words, side="right") - 1
-    spans = {(first, int(last)) for first, last in enumerate(forward) if last < len(sizes)}
-    spans |= {(int(first), last) for last, first in enumerate(backward) if first >= 0}
-    longest = max(last - first + 1 for first, last in spans)
-    levels = _names([line for _, line in numbered]) if longest > 1 else [[xxhash.xxh3_128_digest(line) for _, line in numbered]]
-    runs = []
-    for first, last in sorted(spans):
-        length = last - first + 1
-        level = length.bit_length() - 1
-        name = levels[level][first] + levels[level][last - (1 << level) + 1]
-        runs.append((xxhash.xxh3_128_digest(name + length.to_bytes(8, "big")), numbered[first][0], numbered[last][0]))
-    return runs
+    place = np.arange(len(anchors))
+    begun = np.maximum.accumulate(np.where(np.append(True, anchors[1:] != anchors[:-1]), place, 0))
+    first = np.flatnonzero((place - begun) % most == 0)
+    last = np.append(first[1:], len(anchors)) - 1
+    return _joined(_joined(names[first], names[last]), (last - first).astype(np.uint64)), first, last
+
+
+def _again(names: np.ndarray) -> np.ndarray:
+    """Whether each name occurred further up."""
+    again = np.ones(len(names), bool)
+    again[np.unique(names, return_index=True)[1]] = False
+    return again
+
+
+def _places(found: list[tuple[np.ndarray, ...]]) -> pa.Array:
+    """One list of places for each text, from its anchors, names, first and last windows."""
+    offsets = np.cumsum([0, *(len(names) for _, names, _, _ in found)])
+    anchors, names, first, last = (np.concatenate(column) for column in zip(*found, strict=True))
+    again = np.concatenate([_again(names) for _, names, _, _ in found])
+    columns = {
+        "anchor": pa.array(anchors.view(np.int64)), "name": pa.array(names.view(np.int64)),
+        "first": pa.array(first.astype(np.int32)), "last": pa.array(last.astype(np.int32)), "again": pa.array(again),
+    }
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(columns.values(), columns))
+
+
+def without_words(text: bytes, gone: np.ndarray) -> tuple[bytes, int]:
+    """A text without the words marked in ``gone``, and how many lines went as a whole.
+
+    Blank lines go if the words before and after them do.  What is left of a
+    line stays a line.
+    """
+    kept, removed, at = [], 0, 0
+    for line in text.split(b"\n"):
+        words = _SPACED_WORD.findall(line)
+        own = gone[at : at + len(words)]
+        at += len(words)
+        if own.all() if words else 0 < at < len(gone) and gone[at - 1] and gone[at]:
+            removed += 1
+        elif not own.any():
+            kept.append(line)
+        else:
+            left = b"".join(word for word, copied in zip(words, own, strict=True) if not copied)
+            kept.append((left.lstrip() if own[0] else left) + line[len(line.rstrip()) :])
+    return b"\n".join(kept), removed
+
+
+def _judged(places: DataFrame) -> DataFrame:
+    """Add ``copied``, whether a place's name occurred before, to all places whose anchor occurs twice or more.
+
+    ``mixed`` tells whether places with other names have the same anchor.
+    """
+    anchors = (
+        places.groupBy("anchor")
+        .agg(F.count("*").alias("n"), (F.min("name") != F.max("name")).alias("mixed"))
+        .where("n > 1")
+        .drop("n")
+    )
+    shared = written(places.join(anchors, "anchor"), "shared-anchors")
+    originals = shared.groupBy("anchor", "name").agg(F.min("id").alias("original"))
+    copied = F.col("again") | ~F.col("id").eqNullSafe(F.col("original"))
+    return written(shared.join(originals, ["anchor", "name"]).withColumn("copied", copied).drop("original"), "judged-places")
+
+
+def _near(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts whose ``own_key`` is a ``text_key`` of ``wanted``, and a few others, found without moving texts."""
+
+    def part(key: str) -> Column:
+        return F.shiftright(F.pmod(key, F.lit(_MAP_BITS)), 6)
+
+    def bit(key: str) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(key, F.lit(64)).cast("int"))
+
+    bits = wanted.groupBy(part("text_key").alias("part")).agg(F.bit_or(bit("text_key")).alias("bits"))
+    found = texts.join(F.broadcast(bits), part("own_key") == F.col("part"))
+    return found.where(F.col("bits").bitwiseAND(bit("own_key")) != 0).select(*texts.columns)
 
 
 def without_repeated_runs(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50
 ) -> DataFrame:
-    """Delete runs of lines of ``min_words`` words or more that occurred before.
+    """Delete passages of ``min_words`` words or more that occurred before.
 
     "Before" means in a document with a smaller id, or further up in the same
-    one.  All rows and columns stay; the text loses the copied lines, and
-    ``removed_lines`` is added or replaced (null where nothing was removed).  A text of
-    which every line is a copy becomes empty; null texts stay null.  Documents
-    with a null id come last and keep what only they share; rows equal in id
-    and text keep the same lines.
+    one.  Words are compared exactly, the white space between them isn't.  All
+    rows and columns stay; the text loses the copied words, and ``removed_lines``,
+    the number of lines that went as a whole, is added or replaced (null where
+    nothing was removed).  A text of which every word is a copy becomes empty;
+    null texts stay null.  Documents with a null id come last and keep what only
+    they share; rows equal in id and text keep the same words.
     """
-    run = pa.struct([("name", pa.binary()), ("first", pa.int32()), ("last", pa.int32()), ("again", pa.bool_())])
 
-    @F.arrow_udf("array<struct<name:binary,first:int,last:int,again:boolean>>")
-    def runs(texts: pa.Array) -> pa.Array:
+    @F.arrow_udf(_PLACES)
+    def all_blocks(texts: pa.Array) -> pa.Array:
         found = []
         for value in texts:
-            seen: set[bytes] = set()
-            own = []
-            for name, first, last in repeatable_runs(value.as_py(), min_words):
-                own.append({"name": name, "first": first, "last": last, "again": name in seen})
-                seen.add(name)
-            found.append(own)
-        return pa.array(found, pa.list_(run))
+            anchors, names = windows(value.as_py(), min_words)
+            names, first, last = blocks(anchors, names, min_words) if len(names) else (names, names, names)
+            found.append((anchors[first.astype(np.int64)], names, first, last))
+        return _places(found)
+
+    @F.arrow_udf(_PLACES)
+    def windows_of(texts: pa.Array, opened: pa.Array) -> pa.Array:
+        found = []
+        for value, spans in zip(texts, opened, strict=True):
+            anchors, names = windows(value.as_py(), min_words)
+            place = np.concatenate([np.arange(span["first"], span["last"] + 1) for span in spans.as_py()])
+            place.sort()
+            found.append((anchors[place], names[place], place, place))
+        return _places(found)
 
     @F.arrow_udf("struct<text:string,removed:int>")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -95,38 +187,37 @@ def without_repeated_runs(
             if not marked.is_valid:
                 results.append(None)
                 continue
-            lines = value.as_py().split(b"\n")
-            change = np.zeros(len(lines) + 1, np.int64)
+            text = value.as_py()
+            change = np.zeros(len(text.split()) + 1, np.int64)
             for span in marked.as_py():
                 change[span["first"]] += 1
-                change[span["last"] + 1] -= 1
-            gone = np.cumsum(change[:-1]) > 0
-            kept = b"\n".join(line for line, copied in zip(lines, gone, strict=True) if not copied)
-            results.append({"text": kept.decode("utf-8", "replace"), "removed": int(gone.sum())})
+                change[span["last"] + min_words] -= 1
+            kept, removed = without_words(text, np.cumsum(change[:-1]) > 0)
+            results.append({"text": kept.decode("utf-8", "replace"), "removed": removed})
         return pa.array(results, pa.struct([("text", pa.string()), ("removed", pa.int32())]))
 
+    def spans_by_text(places: DataFrame) -> DataFrame:
+        return places.groupBy("id", "text_key").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+
     text_key = F.xxhash64(text_col)
-    placed = written(
-        docs.select(
-            F.col(id_col).alias("id"), text_key.alias("text_key"), F.inline(runs.asNondeterministic()(text_bytes(text_col)))
-        ),
-        "line-runs",
-    )
-    originals = written(
-        placed.groupBy("name").agg(F.min("id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n"),
-        "repeated-runs",
+    same_text = F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_key") == F.col("text_key"))
+    placed = docs.select(
+        F.col(id_col).alias("id"), text_key.alias("text_key"), F.inline(all_blocks.asNondeterministic()(text_bytes(text_col)))
     )
-    copied = (
-        placed.join(originals, "name")
-        .where(F.col("again") | ~F.col("id").eqNullSafe(F.col("original")))
-        .groupBy("id", "text_key")
-        .agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+    judged = _judged(written(placed, "blocks"))
+    opened = written(spans_by_text(judged.where("mixed and not copied")), "open-blocks")
+    texts = docs.select(F.col(id_col).alias("own_id"), text_key.alias("own_key"), text_bytes(text_col).alias("own_text"))
+    single = (
+        _near(texts, opened)
+        .join(opened, same_text)
+        .select("id", "text_key", F.inline(windows_of.asNondeterministic()("own_text", "spans")))
     )
+    copied = spans_by_text(judged.where("copied").unionByName(_judged(written(single, "windows")).where("copied")))
     document = F.col("document")
     touched = F.when(F.col("spans").isNotNull(), text_bytes(document[text_col]))
     return (
         docs.select(F.struct("*").alias("document"), F.col(id_col).alias("own_id"), text_key.alias("own_key"))
-        .join(copied, F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_key") == F.col("text_key")), "left")
+        .join(copied, same_text, "left")
         .select("document", cut.asNondeterministic()(touched, F.col("spans")).alias("cut"))
         .select(
             document.withField(text_col, F.coalesce("cut.text", document[text_col]))
