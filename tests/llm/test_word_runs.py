@@ -6,6 +6,7 @@ import re
 from tickdepth.llm import decontamination
 from tickdepth.llm.automaton import SuffixAutomaton
 from tickdepth.llm.decontamination import decontaminate, find_leaks
+from tickdepth.llm.license_texts import full_texts
 from tickdepth.llm.licenses import NOTICES, licence_scan
 
 
@@ -95,3 +96,23 @@ def test_licences(make_docs, odd_rows):
     assert not found[22].places and not found[22].spans
     assert found[1].n_words == 0 and found[1].score == 0.0
     assert docs.limit(0).select(licence_scan("text")).count() == 0
+
+
+def test_related_licences(make_docs):
+    gnu = (
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public "
+        "License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    )
+    commons = "This work is licensed under a Creative Commons {} License."
+    texts = [
+        (gnu.format("General", "2"), "gpl-2"), (gnu.format("General", "3"), "gpl-3"), (gnu.format("General", "4"), None),
+        (gnu.format("Lesser General", "2.1"), "lgpl-2.1"), (gnu.format("Library General", "2"), "lgpl-2"),
+        (gnu.format("Affero General", "3"), "agpl-3"), (commons.format("Attribution 4.0 International"), "cc-by"),
+        (commons.format("Attribution-ShareAlike 4.0 International"), "cc-by-sa"),
+        (commons.format("Attribution-NonCommercial 4.0 International"), "cc-by-nc"),
+        (commons.format("Attribution-NonCommercial-NoDerivs 3.0 Unported"), "cc-by-nc-nd"),
+        *((f"Some code.\n{text}", label) for text, label in full_texts().items()),
+    ]
+    docs = make_docs([(key, text, "a") for key, (text, _) in enumerate(texts)])
+    found = {row.doc_id: row.found.spans for row in docs.select("doc_id", licence_scan("text").alias("found")).collect()}
+    assert [{span.label for span in found[key]} for key in range(len(texts))] == [{label} - {None} for _, label in texts]
