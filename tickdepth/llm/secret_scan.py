@@ -1,10 +1,9 @@
-"""Secret scans: regular expressions behind a trigram index, in Spark expressions only.
+"""Secret scans: regular expressions behind a trigram filter, in Spark expressions only.
 
 Every rule's expression implies a Boolean query over trigrams: alternatives, each
-a set of trigrams that a match must contain.  The index keeps, for each trigram
-of the rules, a bitmap over the documents, stored as a column beside the text.
-A rule's posting bitmaps are combined, and only the documents left are searched
-with the expression itself.  Rules without mandatory trigrams search all texts.
+a set of trigrams that a match must contain.  Each text is tested for the trigrams
+of all rules, and only the texts that satisfy a rule's query are searched with the
+expression itself.  Rules without mandatory trigrams search all texts.
 """
 
 from __future__ import annotations
