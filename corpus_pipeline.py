@@ -44,10 +44,16 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = near_duplicates(docs, shingle_words=4, max_bits=4)
-    others = written(groups.where("doc_id != component_id").select("doc_id"), "near-duplicates")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Of rows with one id the first counts as the smallest; null ids come last.
+    """
+    rows = written(docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")), "numbered")
+    doc_id = F.col("document.doc_id")
+    place = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), F.col("row"))
+    groups = near_duplicates(rows.select(place.alias("place"), "document.text"), "place", shingle_words=4, max_bits=4)
+    others = written(groups.where("place.row != component_id.row").select("place.row"), "near-duplicates")
+    return rows.join(others, "row", "left_anti").select("document.*")
 
 
 def cut_benchmark_items(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

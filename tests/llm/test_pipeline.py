@@ -33,3 +33,14 @@ def test_stages_without_documents(spark, data_dir):
     empty = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, folder).count() == 0
+
+
+def test_near_duplicates_with_null_and_repeated_ids(spark, make_docs):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(80)) for name in ("red", "green", "blue"))
+    docs = make_docs([
+        (None, one, "a"), (3, one, "b"), (3, one, "c"), (3, two, "d"), (2, two, "e"), (3, three, "f"),
+        (None, "no id, and no copy of it", "g"), (None, "another text without an id", "h"), (None, "another text without an id", "i"),
+    ])
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs.coalesce(1), "")
+    assert kept.columns == docs.columns
+    assert sorted(row.source for row in kept.collect()) == ["b", "e", "f", "g", "h"]
