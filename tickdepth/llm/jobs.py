@@ -17,10 +17,14 @@ from tickdepth.llm.licenses import licence_scan
 from tickdepth.llm.line_dedup import without_repeated_runs
 from tickdepth.llm.mixing import with_copies
 from tickdepth.llm.quality import fit_quality, statistics_column
+from tickdepth.llm.repeated_passages import without_repeated_passages
 from tickdepth.llm.secret_scan import ACCESS_KEY, ASSIGNED, HEX_STRING, KNOWN_FORMS, find_secrets
 from tickdepth.llm.simhash import near_duplicates
+from tickdepth.llm.tables import written
 from tickdepth.llm.token_counts import read_vocabulary, token_count
 from tickdepth.llm.toxicity import fit_toxicity
+from tickdepth.llm.vector_codes import compressed, fit_codebooks
+from tickdepth.llm.whitening import fit_whitening, whitened
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -115,11 +119,56 @@ def repeated_line_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 50 bytes or more that an earlier one has."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"])
+    return without_repeated_passages(docs, min_bytes=50).select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def vector_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Links of each embedding to others of its label with a cosine of 0.93 or more, and its group."""
     return near_duplicate_vectors(_table(spark, source_dir, "embeddings"), threshold=0.93)
 
 
+def vector_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each embedding as four codebook numbers, with its squared error and the error of all vectors of its label."""
+    vectors = _table(spark, source_dir, "embeddings").select("vec_id", "embedding", "label")
+    books = fit_codebooks(vectors, parts=4, entries=256, rounds=4)
+    coded = written(compressed(vectors, books).select("vec_id", "label", "compressed.*"), "vector-codes")
+    by_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(books.sha256()).alias("codebooks_sha256")
+    )
+
+
+def whitened_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each embedding on the up to 32 main components of all embeddings, scaled to unit variance."""
+    vectors = _table(spark, source_dir, "embeddings").select("vec_id", "embedding")
+    fitted = fit_whitening(vectors, components=32)
+    explained = [float(variance) / fitted.total_variance for variance in fitted.variances]
+    shares = F.array(*map(F.lit, explained)).cast("array<double>")
+    return whitened(vectors, fitted).select(
+        "vec_id",
+        F.posexplode("whitening.whitened").alias("place", "whitened"),
+        F.col("whitening.deviation").alias("deviation"),
+    ).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(fitted.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        shares[F.col("place")].alias("explained"),
+        F.lit(fitted.identity_error(vectors)).alias("identity_error"),
+    )
+
+
 def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Places of passwords, access keys, hexadecimal secrets and other credentials in each document."""
     base = (ASSIGNED, ACCESS_KEY, HEX_STRING)
