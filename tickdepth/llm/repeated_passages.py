@@ -87,7 +87,7 @@ class _Pack:
     def __init__(self, row: dict, min_bytes: int):
         self.ids = np.array([_NULL_ID if one is None else one for one in row["ids"]], np.int64)
         self.ends = np.array(row["ends"], np.int64)
-        self.text = pa.decompress(row["text"], int(self.ends[-1]) + 1, "zstd").to_pybytes()
+        self.text = pa.decompress(row["text"], int(self.ends[-1]) + 1, "zstd", asbytes=True)
         self.hashes, self.firsts, self.lasts = segments(np.frombuffer(self.text, np.uint8), self.ends, min_bytes)
         self.owners = np.searchsorted(self.ends, self.firsts)
 
@@ -163,7 +163,7 @@ def _shared_anchors(packs: DataFrame, tasks: int, min_bytes: int) -> DataFrame:
 def _candidates(packs: DataFrame, compared: int, tasks: int, min_bytes: int) -> DataFrame:
     """Segments with shared anchors, by the task that sorts them, and the places already known to be repeated.
 
-    ``sizes``, ``ids`` and ``firsts`` hold a number for each segment in ``text``;
+    ``sizes``, ``ids`` and ``firsts`` hold a number for each segment in ``text``, which is compressed;
     ``found`` holds first and last byte of repeated places, in turns.
     """
     names = ["task", "pack", "text", "sizes", "ids", "firsts", "found"]
@@ -195,8 +195,10 @@ def _candidates(packs: DataFrame, compared: int, tasks: int, min_bytes: int) ->
                 rows = []
                 for task, sent in sent_to.items() or [(0, [])]:
                     parts = [one[0] for one in sent]
-                    numbers = [np.array(column, np.int64).tobytes() for column in (list(map(len, parts)), [one[1] for one in sent], [one[2] for one in sent])]
-                    rows.append((task, row["pack"], b"".join(parts), *numbers, np.array([] if rows else found, np.int64).tobytes()))
+                    sizes = np.fromiter(map(len, parts), np.int32, len(parts)).tobytes()
+                    ids, firsts = np.array([one[1] for one in sent], np.int64).tobytes(), np.array([one[2] for one in sent], np.int32).tobytes()
+                    known_places = np.array([] if rows else found, np.int64).tobytes()
+                    rows.append((task, row["pack"], pa.compress(b"".join(parts), "zstd", asbytes=True), sizes, ids, firsts, known_places))
                 kinds = [pa.int32(), pa.int64(), *[pa.binary()] * 5]
                 yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
@@ -248,11 +250,13 @@ def _sorted_out(candidates: DataFrame, min_bytes: int) -> DataFrame:
 
     def compare(rows: pa.Table) -> pa.Table:
         sizes, ids, firsts, found = (
-            [np.frombuffer(one, np.int64) for one in rows[name].to_pylist()] for name in ("sizes", "ids", "firsts", "found")
+            [np.frombuffer(one, kind) for one in rows[name].to_pylist()]
+            for name, kind in (("sizes", np.int32), ("ids", np.int64), ("firsts", np.int32), ("found", np.int64))
         )
         texts = []
         for text, own in zip(rows["text"].to_pylist(), sizes, strict=True):
             ends = np.cumsum(own).tolist()
+            text = pa.decompress(text, ends[-1] if ends else 0, "zstd", asbytes=True)
             texts += [text[start:end] for start, end in zip([0, *ends], ends, strict=False)]
         places = list(found)
         if texts:
