@@ -43,7 +43,7 @@ def _stage(paths, count, target_dir):
             os.utime(link, (1_000_000 + i, 1_000_000 + i), follow_symlinks=False)
 
 
-def test_ingest_and_late_rows_survive_restart(spark, feed_parts, scratch_dir):
+def test_ingest_survives_restart(spark, feed_parts, scratch_dir):
     source, _, paths = feed_parts
     live = os.path.join(scratch_dir, "live")
     out = os.path.join(scratch_dir, "out")
@@ -51,31 +51,47 @@ def test_ingest_and_late_rows_survive_restart(spark, feed_parts, scratch_dir):
         _stage(paths, visible, live)
         records = feed.feed_stream(spark, live, max_files_per_trigger=1)
         feed.run_ingest(records, f"{out}/messages", f"{out}/_checkpoint")
-    for name, table in (("feed_ingest_stream", feed.messages_table(spark, f"{out}/messages")),
-                        ("feed_late_rows", feed.late_messages(feed.messages_table(spark, f"{out}/messages")))):
-        columns, want = duckdb_rows(feed_sql.expected_sql(name), source)
-        got = spark_rows(table)
-        assert table.columns == columns
-        assert got == want, diff(got, want)
+    table = feed.messages_table(spark, f"{out}/messages")
+    columns, want = duckdb_rows(feed_sql.expected_sql("feed_ingest_stream"), source)
+    got = spark_rows(table)
+    assert table.columns == columns
+    assert got == want, diff(got, want)
 
 
-@pytest.mark.parametrize("name,table,read", [
-    ("feed_flow_stream", "flow", feed.flow_table),
-    ("feed_book_cells_stream", "cells", feed.cells_table),
-])
-def test_closed_snapshots_survive_restart(spark, feed_parts, scratch_dir, name, table, read):
+@pytest.mark.parametrize("order", [(0, 1, 2, 3), (3, 0, 2, 1)])
+def test_files_in_any_order_give_the_tables_of_one_trigger(spark, feed_parts, scratch_dir, order):
+    """With a restart in between; each snapshot and late message is there once."""
     source, _, paths = feed_parts
     live = os.path.join(scratch_dir, "live")
     out = os.path.join(scratch_dir, "out")
     for visible in (1, 3, PARTS):
-        _stage(paths, visible, live)
+        _stage([paths[i] for i in order], visible, live)
         records = feed.feed_stream(spark, live, max_files_per_trigger=1)
         feed.run_snapshots(records, out, f"{out}/_checkpoint")
-    closed = read(spark, f"{out}/{table}")
-    columns, want = duckdb_rows(feed_sql.expected_sql(name), source)
-    assert closed.columns == columns
-    got = spark_rows(closed)
-    assert got == want, diff(got, want)
+    for name, table, read in (
+        ("feed_flow_stream", "flow", feed.flow_table),
+        ("feed_book_cells_stream", "cells", feed.cells_table),
+        ("feed_late_rows", "late", feed.late_table),
+    ):
+        found = read(spark, f"{out}/{table}")
+        columns, want = duckdb_rows(feed_sql.expected_sql(name), source)
+        assert found.columns == columns
+        got = spark_rows(found)
+        assert got == want, diff(got, want)
+
+
+def test_an_earlier_copy_on_time_takes_back_a_late_message(spark, feed_parts, scratch_dir):
+    """Made-up receipts: the file with the first copy lands after the one with a late copy."""
+    _, _, paths = feed_parts
+    record = spark.read.schema(feed.FEED_RECORD_SCHEMA).parquet(paths[0]).limit(1)
+    live, out = os.path.join(scratch_dir, "live"), os.path.join(scratch_dir, "out")
+    for number, (seq, seconds) in enumerate([(8, 500), (2, 1)]):
+        received = F.col("ts") + F.make_dt_interval(secs=F.lit(seconds))
+        copy = record.withColumns({"seq": F.lit(seq).cast("long"), "msg_id": F.lit(1).cast("long"), "recv_ts": received})
+        copy.coalesce(1).write.parquet(os.path.join(live, f"n={number}"))
+        feed.run_snapshots(feed.feed_stream(spark, f"{live}/*"), out, f"{out}/_checkpoint")
+        counts = feed.late_table(spark, f"{out}/late").count(), feed.flow_table(spark, f"{out}/flow").count()
+        assert counts == ((1, 0), (0, 1))[number]
 
 
 def test_snapshots_close_to_the_microsecond(spark, feed_parts, scratch_dir):
@@ -121,8 +137,11 @@ def test_copies_far_apart_and_out_of_order_are_one_message(spark, feed_parts, sc
         feed.run_ingest(records, f"{out}/messages", f"{out}/_checkpoint")
         messages = feed.messages_table(spark, f"{out}/messages")
         assert sorted((m.msg_id, m.seq) for m in messages.collect()) == [(1, 1), (2, 7)]
-        assert {m.msg_id for m in feed.late_messages(messages, 100).collect()} == {1}
-        assert feed.late_messages(messages, 5000).count() == 0
+        for delay, late in ((100, {1}), (5000, set())):
+            closed = f"{out}/closed-{delay}"
+            records = feed.feed_stream(spark, f"{live}/*", max_files_per_trigger=per_trigger)
+            feed.run_snapshots(records, closed, f"{closed}/_checkpoint", delay)
+            assert {m.msg_id for m in feed.late_table(spark, f"{closed}/late").collect()} == late
 
 
 class _CrashAfterWrite(feed.FeedIngest):
@@ -196,5 +215,5 @@ def test_feed_jobs_go_on_in_a_later_session(spark, feed_parts, scratch_dir, monk
         got = spark_rows(getattr(jobs, name)(spark, scratch_dir))
         assert got == want, diff(got, want)
     # Two batches in one table: the second session did not start over.
-    batches = jobs.feed_flow_stream(spark, scratch_dir).select(F.regexp_extract("_metadata.file_path", "batch=([0-9]+)", 1))
-    assert {row[0] for row in batches.distinct().collect()} == {"0", "1"}
+    files = jobs.feed_flow_stream(spark, scratch_dir).inputFiles()
+    assert {file.split("batch=")[1].split("/")[0] for file in files} == {"0", "1"}

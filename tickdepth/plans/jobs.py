@@ -23,7 +23,7 @@ from tickdepth.functions import aggregates as agg
 from tickdepth.operators import axes, book, depth, flow, outcomes, quality, signals, summary
 from tickdepth.operators import greeks as greek_operators
 from tickdepth.schema import ASK, BOOK_COLUMNS
-from tickdepth.session import input_state, is_folder, is_written, lasting_dir, written_once
+from tickdepth.session import input_state, is_folder, lasting_dir, written_once
 from tickdepth.sources.book_store import BookStore, ingest_book, ingest_csv_book
 from tickdepth.sources.capture import read_capture_files, read_capture_lines
 from tickdepth.streaming import feed
@@ -63,10 +63,11 @@ def _kept(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
         chosen = inspect.signature(job).bind(spark, source_dir, *args, **parameters)
         chosen.apply_defaults()
         name = "-".join([job.__name__, *(str(value) for value in list(chosen.arguments.values())[2:])])
-        path = f"{book_store(spark, source_dir).root}/results/{name}"
-        with _locks[path]:
-            if not is_written(spark, path):
-                job(*chosen.args, **chosen.kwargs).write.mode("overwrite").parquet(path)
+        key = (book_store(spark, source_dir).root, name)
+        with _locks[key]:
+            path = written_once(
+                spark, job.__name__, key, lambda folder: job(*chosen.args, **chosen.kwargs).write.parquet(folder)
+            )
         return spark.read.parquet(path)
 
     return read
@@ -411,8 +412,8 @@ def feed_ingest_stream(spark: SparkSession, source_dir: str, delay: float = feed
 
 
 def feed_late_rows(spark: SparkSession, source_dir: str, delay: float = feed.DEFAULT_DELAY_SECONDS) -> DataFrame:
-    root = _feed_run(spark, source_dir, "ingest", 0)
-    return feed.late_messages(feed.messages_table(spark, f"{root}/messages"), delay)
+    root = _feed_run(spark, source_dir, "snapshots", delay)
+    return feed.late_table(spark, f"{root}/late")
 
 
 def feed_flow_stream(spark: SparkSession, source_dir: str, delay: float = feed.DEFAULT_DELAY_SECONDS) -> DataFrame:

@@ -9,15 +9,15 @@ private temporary folder, which is then registered as its checkpoint folder.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import tempfile
 import uuid
 from collections.abc import Callable
+from importlib import resources
 
 from pyspark.sql import SparkSession
 
-from tickdepth import __version__
-
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
@@ -63,10 +63,10 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.getFileStatus(folder).isDirectory()
 
 
-def is_written(spark: SparkSession, path: str) -> bool:
-    """True when Spark has written the table at ``path`` to its end."""
-    marker, files = _file_system(spark, f"{path}/_SUCCESS")
-    return files.exists(marker)
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly in a folder; none if it doesn't exist."""
+    folder, files = _file_system(spark, path)
+    return [one.getPath().getName() for one in files.listStatus(folder) if one.isDirectory()] if files.exists(folder) else []
 
 
 def input_state(spark: SparkSession, path: str) -> tuple[int, int, int]:
@@ -81,22 +81,45 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{workspace_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+@functools.cache
+def _code_digest() -> str:
+    """A digest of this package's code, so that changed code never reads what older code stored."""
+    digest = hashlib.sha256()
+
+    def read(folder) -> None:
+        for entry in sorted(folder.iterdir(), key=lambda entry: entry.name):
+            if entry.is_dir():
+                read(entry)
+            elif entry.name.endswith(".py"):
+                digest.update(entry.read_bytes())
+
+    read(resources.files("tickdepth"))
+    return digest.hexdigest()
+
+
 def lasting_dir(spark: SparkSession, label: str, key: tuple) -> str:
-    """The folder under the workspace that every session gets for ``key``."""
-    digest = hashlib.sha256(repr((__version__, *key)).encode()).hexdigest()[:24]
+    """The folder under the workspace that every session running this code gets for ``key``."""
+    digest = hashlib.sha256(repr((_code_digest(), *key)).encode()).hexdigest()[:24]
     return f"{workspace_dir(spark)}/{label}-{digest}"
 
 
 def written_once(spark: SparkSession, label: str, key: tuple, write: Callable[[str], object]) -> str:
     """The folder that ``write(folder)`` has filled for ``key``, in this or an earlier session.
 
-    A one-line table names the folder once it is complete, so what a stopped
-    session left half-written is never found.
+    A small file names the folder.  It is moved to its place once the folder is
+    complete, so what a stopped session left half-written is never found, and
+    sessions that compute the same result at once each see a complete one.
     """
     note = lasting_dir(spark, label, key)
-    if is_written(spark, note):
+    place, files = _file_system(spark, note)
+    if files.exists(place):
         return spark.read.text(note).first()[0]
     folder = new_run_dir(spark, label)
     write(folder)
-    spark.createDataFrame([(folder,)], "folder string").write.mode("overwrite").text(note)
+    draft = _file_system(spark, f"{folder}-name")[0]
+    out = files.create(draft)
+    out.write(bytearray(folder.encode()))
+    out.close()
+    if not files.rename(draft, place):  # another session was faster; its folder is as good
+        files.delete(draft, False)
     return folder

@@ -14,8 +14,9 @@ its own, so a batch replayed after a stop gives the same tables:
   neither on trigger sizes nor on how late a copy comes.
 * The snapshot stream compares instants with the newest receipt time, to the
   microsecond, and writes each snapshot's results in the batch that closes it.
-  Messages of open snapshots wait in a table, not in executor memory, so a long
-  backlog is an ordinary batch job.
+  It keeps all records in folders by time.  When a file lands after newer ones,
+  the snapshots it adds to are computed again from those folders, and readers
+  take the newest version of each snapshot.  So files may land in any order.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from tickdepth.functions import aggregates as agg
 from tickdepth.functions.columns import imbalance, imbalance_ratio
 from tickdepth.operators.ordering import dense_index, running_sum
 from tickdepth.schema import PROFILE_GREEKS
+from tickdepth.session import folder_names
 
 DEFAULT_DELAY_SECONDS = 60
 
@@ -37,8 +39,8 @@ MESSAGE_COLUMNS = (
     "call_vega", "call_theta", "call_vanna", "call_vomma", "mbo", "total_depth",
 )
 # What the snapshot results need of a message.
-WAITING_COLUMNS = (
-    "msg_id", "seq", "ts", "lag_us", "side", "future_strike", "pull_stack", "es_price", "total_depth",
+SNAPSHOT_COLUMNS = (
+    "msg_id", "seq", "ts", "recv_ts", "lag_us", "side", "future_strike", "pull_stack", "es_price", "mbo", "total_depth",
 )
 LATE_COLUMNS = ("msg_id", "seq", "ts", "recv_ts", "lag_us")
 FLOW_COLUMNS = (
@@ -57,15 +59,23 @@ MESSAGE_SCHEMA = (
     "call_delta double, put_delta double, call_gamma double, call_vega double, call_theta double, "
     "call_vanna double, call_vomma double, mbo array<double>, total_depth double, batch bigint"
 )
+SNAPSHOT_RECORD_SCHEMA = (
+    "msg_id bigint, seq bigint, ts timestamp, recv_ts timestamp, lag_us bigint, side string, future_strike double, "
+    "pull_stack double, es_price double, mbo array<double>, total_depth double, slice bigint, batch bigint"
+)
+LATE_SCHEMA = "msg_id bigint, seq bigint, ts timestamp, recv_ts timestamp, lag_us bigint, batch bigint"
 FLOW_SCHEMA = (
     "ts timestamp, net_pull_stack double, mean_pull_stack double, total_ask_depth double, "
-    "total_bid_depth double, es_price double, imbalance_ratio double, n_rows bigint"
+    "total_bid_depth double, es_price double, imbalance_ratio double, n_rows bigint, batch bigint"
 )
 CELL_SCHEMA = (
     "ts timestamp, future_strike double, bid_depth double, ask_depth double, imbalance double, "
-    "avg_pull_stack double, n_rows bigint"
+    "avg_pull_stack double, n_rows bigint, batch bigint"
 )
 
+# Seconds of snapshot time that share a folder of the snapshot stream's records.
+SLICE_SECONDS = 300
+
 
 def _micros(seconds: float) -> int:
     return int(round(seconds * 1_000_000))
@@ -172,16 +182,19 @@ def cells_per_instant(messages: DataFrame) -> DataFrame:
 
 
 class ClosedSnapshots:
-    """``foreachBatch`` writer of each snapshot's results, once, when it closes.
+    """``foreachBatch`` writer of each snapshot's results when it closes.
 
-    Under ``root``, every micro-batch writes a folder of each of these tables:
+    Under ``root`` it keeps these tables:
 
-    * ``waiting`` - the messages of all snapshots that were open before the batch;
-    * ``clock``   - the newest receipt time so far;
-    * ``flow`` and ``cells`` - the results of the snapshots that it closed.
+    * ``records`` - all records, in folders ``slice=s/batch=b`` of ``SLICE_SECONDS`` of snapshot time;
+    * ``clock``   - per batch, the newest receipt time so far;
+    * ``flow`` and ``cells`` - per batch, the results of the snapshots that it closed, or that
+      had closed before and got another on-time message;
+    * ``late``    - per batch, all late messages of the snapshots that it brought records of.  A
+      row without message says that a snapshot has none any more, as an earlier copy has come.
 
-    A batch reads only the batch before it.  A record of a snapshot that closed
-    earlier changes nothing.  Copies of a message carry the same instant.
+    A batch reads only the folders of the snapshots that it closes or has records
+    of.  Copies of a message carry the same instant.
     """
 
     def __init__(self, root: str, delay_seconds: float = DEFAULT_DELAY_SECONDS):
@@ -191,27 +204,62 @@ class ClosedSnapshots:
     def _path(self, table: str, batch_id: int) -> str:
         return f"{self.root}/{table}/batch={batch_id}"
 
+    def _records(self, spark: SparkSession, slices: list[int]) -> DataFrame:
+        base = f"{self.root}/records"
+        reader = spark.read.schema(SNAPSHOT_RECORD_SCHEMA).option("basePath", base)
+        return reader.parquet(*[f"{base}/slice={number}" for number in slices])
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        closes_at = F.unix_micros("ts") + self.delay
-
+        width = SLICE_SECONDS * 1_000_000
         last = read_table(spark, self._path("clock", batch_id - 1), "newest bigint", ["newest"]).first()
         before = last["newest"] if last else None
-        received = batch.agg(F.max(F.unix_micros("recv_ts"))).first()[0]
-        newest = max((time for time in (before, received) if time is not None), default=None)
 
-        messages = normalize_feed(batch).select(*WAITING_COLUMNS)
+        time_slice = F.floor(F.unix_micros("ts") / F.lit(width))
+        (
+            normalize_feed(batch)
+            .select(*SNAPSHOT_COLUMNS, time_slice.alias("slice"), F.lit(batch_id).alias("batch"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("slice", "batch")
+            .parquet(f"{self.root}/records")
+        )
+        own = batch.agg(F.max(F.unix_micros("recv_ts")).alias("newest"), F.collect_set(time_slice).alias("slices")).first()
+        newest = max((time for time in (before, own["newest"]) if time is not None), default=None)
+        slices = set(own["slices"])
         if before is not None:
-            waiting = read_table(spark, self._path("waiting", batch_id - 1), MESSAGE_SCHEMA, WAITING_COLUMNS)
-            messages = messages.unionByName(waiting).where(closes_at > before)
-        first_copies(messages).write.mode("overwrite").parquet(self._path("waiting", batch_id))
+            stored = (int(name[6:]) for name in folder_names(spark, f"{self.root}/records") if name.startswith("slice="))
+            slices |= {s for s in stored if s * width + self.delay <= newest and (s + 1) * width + self.delay > before}
+        if slices:
+            known = self._records(spark, sorted(slices)).persist()
+            self._write_results(known, batch_id, before, newest)
+            known.unpersist()
+        spark.createDataFrame([(newest,)], "newest bigint").write.mode("overwrite").parquet(self._path("clock", batch_id))
 
-        on_time = read_table(spark, self._path("waiting", batch_id), MESSAGE_SCHEMA, WAITING_COLUMNS).where(
-            (closes_at <= F.lit(newest)) & (F.col("lag_us") <= self.delay)
+    def _write_results(self, known: DataFrame, batch_id: int, before: int | None, newest: int) -> None:
+        closes_at = F.unix_micros("ts") + self.delay
+        is_late, is_new = F.col("lag_us") > self.delay, F.col("batch") == batch_id
+        instants = known.groupBy("ts").agg(
+            F.bool_or(is_new & ~is_late).alias("__joined"),
+            F.bool_or(is_new).alias("__touched"),
+            F.bool_or(is_late).alias("__has_late"),
         )
-        flow_per_instant(on_time).write.mode("overwrite").parquet(self._path("flow", batch_id))
-        cells_per_instant(on_time).write.mode("overwrite").parquet(self._path("cells", batch_id))
-        spark.createDataFrame([(newest,)], "newest bigint").write.mode("overwrite").parquet(self._path("clock", batch_id))
+        messages = first_copies(known)
+
+        closed_now = F.lit(True) if before is None else (closes_at > before) | F.col("__joined")
+        due = instants.where((closes_at <= newest) & closed_now).select("ts")
+        on_time = messages.where(~is_late).join(due, "ts", "left_semi")
+        for table, results in self.results(on_time).items():
+            results.write.mode("overwrite").parquet(self._path(table, batch_id))
+
+        with_late = instants.where("__touched and __has_late").select("ts")
+        late = messages.where(is_late).select(*LATE_COLUMNS)
+        columns = [F.col(name) for name in LATE_COLUMNS]
+        with_late.join(late, "ts", "left").select(*columns).write.mode("overwrite").parquet(self._path("late", batch_id))
+
+    def results(self, on_time: DataFrame) -> dict[str, DataFrame]:
+        """The result tables, from the on-time messages of snapshots that are due."""
+        return {"flow": flow_per_instant(on_time), "cells": cells_per_instant(on_time)}
 
 
 def _run(records: DataFrame, writer, checkpoint: str) -> None:
@@ -260,17 +308,34 @@ def messages_table(spark: SparkSession, path: str) -> DataFrame:
     return first_copies(read_table(spark, path, MESSAGE_SCHEMA, MESSAGE_COLUMNS))
 
 
-def late_messages(messages: DataFrame, delay_seconds: float = DEFAULT_DELAY_SECONDS) -> DataFrame:
-    """Messages received more than ``delay_seconds`` after their snapshot instant."""
-    return messages.where(F.col("lag_us") > _micros(delay_seconds)).select(*LATE_COLUMNS)
+def _newest_versions(spark: SparkSession, path: str, schema: str, columns) -> DataFrame:
+    """The rows that the newest batch wrote for each snapshot.
+
+    Few snapshots are written twice, so only their instants are compared.
+    """
+    rows = read_table(spark, path, schema, (*columns, "batch"))
+    rewritten = (
+        rows.groupBy("ts")
+        .agg(F.min("batch").alias("__oldest"), F.max("batch").alias("__newest"))
+        .where("__newest > __oldest")
+        .drop("__oldest")
+    )
+    return rows.join(rewritten, "ts", "left").where("__newest is null or batch = __newest").select(*columns)
 
 
 def flow_table(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, FLOW_SCHEMA, FLOW_COLUMNS)
+    """Flow and depth totals of the closed snapshots, one row each."""
+    return _newest_versions(spark, path, FLOW_SCHEMA, FLOW_COLUMNS)
 
 
 def cells_table(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, CELL_SCHEMA, CELL_COLUMNS)
+    """Depths and mean flow of the closed snapshots, one row per price level."""
+    return _newest_versions(spark, path, CELL_SCHEMA, CELL_COLUMNS)
+
+
+def late_table(spark: SparkSession, path: str) -> DataFrame:
+    """The late messages that the snapshot stream has written, one row each."""
+    return _newest_versions(spark, path, LATE_SCHEMA, LATE_COLUMNS).where("msg_id is not null")
 
 
 def lag_profile(messages: DataFrame, delay_seconds: float = DEFAULT_DELAY_SECONDS) -> DataFrame:
