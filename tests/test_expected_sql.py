@@ -42,7 +42,7 @@ def test_feed_job_matches_sql(spark, data_dir, folder, name):
 
 
 def test_every_book_job_has_sql():
-    assert len(BOOK_JOBS) >= 40 and len(FEED_JOBS) == 7
+    assert len(BOOK_JOBS) >= 40 and len(FEED_JOBS) >= 8
 
 
 SAMPLED_JOBS = ["frame_axis", "book_frames", "book_at_frame", "greeks_profile", "greek_surface",

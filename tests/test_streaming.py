@@ -80,6 +80,20 @@ def test_files_in_any_order_give_the_tables_of_one_trigger(spark, feed_parts, sc
         assert got == want, diff(got, want)
 
 
+@pytest.mark.parametrize("order", [(0, 1, 2, 3), (2, 3, 0, 1)])
+def test_standing_walls_in_any_order_of_files(spark, feed_parts, scratch_dir, order):
+    source, _, paths = feed_parts
+    live, out = os.path.join(scratch_dir, "live"), os.path.join(scratch_dir, "out")
+    for visible in (3, PARTS):
+        _stage([paths[i] for i in order], visible, live)
+        feed.run_standing_walls(feed.feed_stream(spark, live, max_files_per_trigger=1), out, f"{out}/_checkpoint")
+    columns, want = duckdb_rows(feed_sql.expected_sql("standing_walls"), source)
+    found = feed.standing_table(spark, f"{out}/standing")
+    got = spark_rows(found)
+    assert found.columns == columns
+    assert got == want and want, diff(got, want)
+
+
 def test_an_earlier_copy_on_time_takes_back_a_late_message(spark, feed_parts, scratch_dir):
     """Made-up receipts: the file with the first copy lands after the one with a late copy."""
     _, _, paths = feed_parts

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickdepth.schema import ASK, BID
+from tickdepth.schema import ASK, BID, VENUE_TZ
 
 # Added to the depth total so that an empty book gives a ratio of 0.
 RATIO_EPS = 1e-9
@@ -45,3 +45,8 @@ def format_price(c: Column, cents: bool = False) -> Column:
 def level_label(level: Column) -> Column:
     """'Level 1' ... 'Level 14'."""
     return F.concat(F.lit("Level "), level.cast("string"))
+
+
+def venue_date(ts: Column, session_tz: str, tz: str = VENUE_TZ) -> Column:
+    """The trading date of an instant: its date at the venue, whatever the session's time zone."""
+    return F.to_date(F.convert_timezone(F.lit(session_tz), F.lit(tz), ts.cast("timestamp_ntz")))

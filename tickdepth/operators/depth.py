@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickdepth.functions.columns import level_label
+from tickdepth.functions.columns import level_label, venue_date
 from tickdepth.schema import ASK, BID, LEVELS
 
 SIDES = (ASK, BID)
@@ -155,3 +157,23 @@ def pulled_orders(deep: DataFrame, frames: DataFrame) -> DataFrame:
         .withColumn("next_frame", F.col("frame") + 1)
         .select("frame", "snap_idx", "side", "future_strike", "level", "size", "next_frame")
     )
+
+
+def size_quantiles(book: DataFrame, session_tz: str, shares: Sequence[float] = (0.5, 0.9, 0.99)) -> DataFrame:
+    """Usual and unusual order sizes per trading date, exact side and depth level.
+
+    Tasks summarise their sizes in mergeable sketches of bounded size, so no task
+    sorts the sizes of a group.  ``size`` is one of the sizes, with a rank at most
+    0.5% of them away from the share asked for.
+    """
+    sizes = _exact_sides(book).select(
+        venue_date(F.col("ts"), session_tz).alias("session_date"), "side", F.posexplode("mbo").alias("__pos", "size")
+    )
+    asked = F.array(*[F.lit(float(share)) for share in sorted(shares)])
+    return (
+        sizes.where("size > 0")
+        .groupBy("session_date", "side", (F.col("__pos") + 1).cast("int").alias("level"))
+        .agg(F.count(F.lit(1)).alias("n_sizes"), F.percentile_approx("size", asked, 10_000).alias("__sizes"))
+        .select("session_date", "side", "level", "n_sizes", F.inline(F.arrays_zip(asked.alias("share"), F.col("__sizes").alias("size"))))
+        .select("session_date", "side", "level", "share", "n_sizes", "size")
+    )

@@ -123,18 +123,23 @@ def flow_bursts(book: DataFrame, window: int = 20, k: float = 3, block: int = SN
 
     Snapshots are compared in blocks; the last ones of a block also go to the
     next, so every snapshot meets the ``window`` before it without a task that
-    holds them all.  ``window`` is at most ``block``.
+    holds them all.  After a window of equal values, any other value is a burst.
     """
+    block = max(block, window)
     own = _snapshot_block(block)
     next_needs_it = F.pmod("snap_idx", F.lit(block)) >= block - window
     before = Window.partitionBy("__blk").orderBy("snap_idx").rowsBetween(-window, -1)
+    flow = F.col("net_pull_stack")
+    least, most = F.min(flow).over(before), F.max(flow).over(before)
     return (
         book.groupBy("snap_idx", "ts")
         .agg(agg.net_flow())
         .withColumn("__blk", F.explode(F.when(next_needs_it, F.array(own, own + 1)).otherwise(F.array(own))))
-        .withColumn("base_mean", F.avg("net_pull_stack").over(before))
-        .withColumn("base_std", F.stddev_pop("net_pull_stack").over(before))
+        # The mean of equal values can differ from them by rounding.
+        .withColumn("__equal", F.when(least == most, least))
+        .withColumn("base_mean", F.coalesce("__equal", F.avg(flow).over(before)))
+        .withColumn("base_std", F.when(F.col("__equal").isNull(), F.stddev_pop(flow).over(before)).otherwise(F.lit(0.0)))
         .where((F.col("__blk") == own) & (F.col("snap_idx") >= window))
-        .withColumn("burst", F.abs(F.col("net_pull_stack") - F.col("base_mean")) > F.col("base_std") * k)
-        .drop("__blk")
+        .withColumn("burst", F.abs(flow - F.col("base_mean")) > F.col("base_std") * k)
+        .drop("__blk", "__equal")
     )

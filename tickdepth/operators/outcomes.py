@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickdepth.schema import VENUE_TZ
+from tickdepth.functions.columns import venue_date
 
 SIGNALS = ("imbalance_ratio", "net_pull_stack")
 
@@ -21,10 +21,9 @@ def with_later_price(series: DataFrame, horizons: Sequence[int], session_tz: str
     for.  Within a time slice a window carries prices back to the times before
     them; what a slice leaves open gets the first price of a later slice.
     """
-    local = F.convert_timezone(F.lit(session_tz), F.lit(VENUE_TZ), F.col("ts").cast("timestamp_ntz"))
     due = F.array(*[F.lit(int(seconds)).cast("long") for seconds in (0, *horizons)])
     times = (
-        series.withColumn("session_date", F.to_date(local))
+        series.withColumn("session_date", venue_date(F.col("ts"), session_tz))
         .select("*", F.posexplode(due).alias("asked", "horizon_s"))
         .withColumn("at", F.unix_micros("ts") + F.col("horizon_s") * 1_000_000)
         .withColumn("slice", F.floor(F.col("at") / (slice_seconds * 1_000_000)))
@@ -68,3 +67,37 @@ def signal_outcomes(series: DataFrame, horizons: Sequence[int], session_tz: str)
             F.avg(F.abs("move")).alias("mean_abs_move"),
         )
     )
+
+
+def gamma_crossings(prices: DataFrame, greeks: DataFrame, session_tz: str, horizon: float = 60.0) -> DataFrame:
+    """When the index crosses its highest-gamma strike, and whether its move then speeds up.
+
+    ``prices`` needs the ``spot`` of each snapshot.  The peak crossed is that of the
+    snapshot before; the moves reach ``horizon`` seconds back and ahead on the same
+    trading date.  Windows hold one date's snapshots, a few columns each.
+    """
+    micros = int(round(horizon * 1_000_000))
+    known = greeks.where("spx_strike is not null and call_gamma is not null")
+    peaks = known.groupBy("snap_idx").agg(F.max_by("spx_strike", F.struct("call_gamma", -F.col("spx_strike"))).alias("__peak"))
+    dated = (
+        prices.where("spot is not null")
+        .select("snap_idx", "ts", "spot", venue_date(F.col("ts"), session_tz).alias("__date"), F.unix_micros("ts").alias("__at"))
+        .join(peaks, "snap_idx", "left")
+    )
+    date = Window.partitionBy("__date")
+    in_order = date.orderBy("snap_idx")
+    back = date.orderBy("__at").rangeBetween(Window.unboundedPreceding, -micros)
+    ahead = date.orderBy(-F.col("__at")).rangeBetween(Window.unboundedPreceding, -micros)
+    old, peak, spot = F.col("__old"), F.col("peak_strike"), F.col("spot")
+    upwards, downwards = (old < peak) & (spot >= peak), (old > peak) & (spot <= peak)
+    forward = F.when(F.col("direction") == "up", F.col("move_after")).otherwise(-F.col("move_after"))
+    return (
+        dated.withColumns({"__old": F.lag("spot").over(in_order), "peak_strike": F.lag("__peak").over(in_order)})
+        .withColumn("move_before", spot - F.last("spot").over(back))
+        .withColumn("move_after", F.last("spot").over(ahead) - spot)
+        .where(upwards | downwards)
+        .withColumn("direction", F.when(upwards, "up").otherwise("down"))
+        .withColumn("faster", (forward > 0) & (F.abs("move_after") > F.abs("move_before")))
+        .withColumn("faster", F.when(F.col("move_before").isNotNull() & F.col("move_after").isNotNull(), F.col("faster")))
+        .select("snap_idx", "ts", "peak_strike", "direction", "move_before", "move_after", "faster")
+    )

@@ -20,9 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickdepth.functions import aggregates as agg
-from tickdepth.operators import axes, book, depth, flow, outcomes, quality, signals, summary
+from tickdepth.operators import (
+    axes, book, curves, depth, flow, forecast, merge, outcomes, quality, runs, shifts, signals, summary, together, walls,
+)
 from tickdepth.operators import greeks as greek_operators
-from tickdepth.schema import ASK, BOOK_COLUMNS
+from tickdepth.schema import ASK, BID, BOOK_COLUMNS
 from tickdepth.session import input_state, is_folder, lasting_dir, written_once
 from tickdepth.sources.book_store import BookStore, ingest_book, ingest_csv_book
 from tickdepth.sources.capture import read_capture_files, read_capture_lines
@@ -39,9 +41,13 @@ def source_table(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+def _session_tz(spark: SparkSession) -> str:
+    return spark.conf.get("spark.sql.session.timeZone")
+
+
 def _stored_book(spark: SparkSession, path: str, ingest: Callable[[str], object]) -> BookStore:
     """The book that ``ingest(folder)`` writes for the input at ``path``, once for each state of it."""
-    key = (path, input_state(spark, path), spark.conf.get("spark.sql.session.timeZone"))
+    key = (path, input_state(spark, path), _session_tz(spark))
     with _locks[key]:
         session_key = (spark.sparkContext.applicationId, *key)
         if session_key not in _stores:
@@ -114,6 +120,17 @@ def frame_axis(spark: SparkSession, source_dir: str, target: int | None = TARGET
     return axes.frame_axis(book_store(spark, source_dir).snapshots(), target)
 
 
+@_kept
+def book_of_record(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Capture lines, capture CSV files and the live feed merged into one book, each snapshot from the first that has it."""
+    messages = feed_ingest_stream(spark, source_dir)
+    return merge.book_of_record({
+        "book_lines": book_ingest(spark, source_dir).withColumnRenamed("row_id", "source_id"),
+        "capture_csv": capture_csv_ingest(spark, source_dir).withColumnRenamed("row_id", "source_id"),
+        "book_feed": messages.withColumnsRenamed({"seq": "source_id", "es_price": "current_es_price"}),
+    })
+
+
 def capture_csv_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """The typed, ordered book of the capture CSV files in ``capture_csv``."""
     path = source_table(source_dir, "capture_csv")
@@ -186,6 +203,22 @@ def imbalance_flips(spark: SparkSession, source_dir: str, target: int | None = T
     return book.imbalance_flips(book_frames(spark, source_dir, target))
 
 
+def heavy_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long each price level stays bid-heavy or ask-heavy without a break."""
+    return runs.heavy_runs(book_cells(spark, source_dir), _session_tz(spark))
+
+
+@_kept
+def level_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What rested at each price level from when until when; ``runs.depth_at`` looks instants up in it."""
+    return runs.level_history(book_cells(spark, source_dir), snapshot_axis(spark, source_dir), _session_tz(spark))
+
+
+def levels_pulled_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of price levels that lose liquidity in the same snapshots, and how much oftener than by chance."""
+    return together.levels_pulled_together(book_cells(spark, source_dir))
+
+
 # Flow ---------------------------------------------------------------------------
 
 
@@ -207,13 +240,23 @@ def flow_bursts(spark: SparkSession, source_dir: str, window: int = 20, k: float
     return flow.flow_bursts(book_store(spark, source_dir).book(), window, k)
 
 
+def flow_shifts(spark: SparkSession, source_dir: str, drift: float = 0.5, limit: float = 4.0) -> DataFrame:
+    """Where net flow moves to a lastingly higher or lower level within a trading date."""
+    return shifts.flow_shifts(flow_series(spark, source_dir), _session_tz(spark), drift, limit)
+
+
 def signal_outcomes(spark: SparkSession, source_dir: str, horizons: Sequence[int] = (10, 60, 300)) -> DataFrame:
     """How the futures price moved within ``horizons`` seconds of bid-heavy or stacking books and their opposites."""
     return outcomes.signal_outcomes(
-        flow_series(spark, source_dir), horizons, spark.conf.get("spark.sql.session.timeZone")
+        flow_series(spark, source_dir), horizons, _session_tz(spark)
     )
 
 
+def move_forecast(spark: SparkSession, source_dir: str, horizon: int = 60) -> DataFrame:
+    """The chance that the futures price rises within ``horizon`` seconds; ``forecast.forecast_report`` rates it."""
+    return forecast.move_forecast(flow_series(spark, source_dir), _session_tz(spark), horizon)
+
+
 def flow_at_frame(spark: SparkSession, source_dir: str, frame: int = 0, target: int | None = TARGET) -> DataFrame:
     """The flow series at one frame's snapshot.
 
@@ -290,9 +333,35 @@ def vanna_by_zone(spark: SparkSession, source_dir: str, target: int | None = TAR
     return greek_operators.vanna_by_zone(profile, greek_operators.atm_strike(profile))
 
 
+def gamma_crossings(spark: SparkSession, source_dir: str, horizon: float = 60.0) -> DataFrame:
+    """When the index crosses its highest-gamma strike, and whether its move then speeds up."""
+    return outcomes.gamma_crossings(
+        price_series(spark, source_dir), greeks_all_snapshots(spark, source_dir), _session_tz(spark), horizon
+    )
+
+
+def greek_curve_fit(spark: SparkSession, source_dir: str, degree: int = 3, k: float = 2.0) -> DataFrame:
+    """Greeks that stray from the smooth curve of their snapshot."""
+    return curves.greek_curve_fit(greeks_all_snapshots(spark, source_dir), degree, k)
+
+
 # Depth ladder -------------------------------------------------------------------
 
 
+def size_quantiles(spark: SparkSession, source_dir: str, shares: Sequence[float] = (0.5, 0.9, 0.99)) -> DataFrame:
+    """Usual and unusual order sizes per trading date, side and depth level."""
+    return depth.size_quantiles(book_store(spark, source_dir).book(), _session_tz(spark), shares)
+
+
+def wall_pull_cross(
+    spark: SparkSession, source_dir: str, min_size: float = 100.0, min_level: int = 8, window: float = 300.0
+) -> DataFrame:
+    """For each crossing of a level that held a wall within ``window`` seconds, whether the wall was pulled before."""
+    store = book_store(spark, source_dir)
+    crossings = walls.price_crossings(flow_series(spark, source_dir), store.strikes(), _session_tz(spark))
+    return walls.wall_pull_cross(crossings, walls.walls(store.book(), min_size, min_level), window)
+
+
 def depth_levels(spark: SparkSession, source_dir: str) -> DataFrame:
     return depth.depth_levels(book_store(spark, source_dir).book())
 
@@ -358,7 +427,7 @@ def book_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def session_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per trading session: snapshot range, rows, time span, price range and net flow."""
     return summary.session_summary(
-        book_store(spark, source_dir).book(), spark.conf.get("spark.sql.session.timeZone")
+        book_store(spark, source_dir).book(), _session_tz(spark)
     )
 
 
@@ -384,7 +453,7 @@ def _feed_source(spark: SparkSession, source_dir: str):
     return feed.feed_stream(spark, source_table(source_dir, "book_feed")[:-1] + "[t]")
 
 
-def _feed_run(spark: SparkSession, source_dir: str, kind: str, delay: float) -> str:
+def _feed_run(spark: SparkSession, source_dir: str, kind: str, *parameters: float) -> str:
     """Brings one feed stream up to the data available now; returns its folder.
 
     Files are only added to a feed folder, so its streams go on from their
@@ -393,21 +462,24 @@ def _feed_run(spark: SparkSession, source_dir: str, kind: str, delay: float) ->
     """
     path = source_table(source_dir, "book_feed")
     state = input_state(spark, path)
-    root = lasting_dir(spark, f"feed-{kind}", (path, float(delay), None if is_folder(spark, path) else state))
+    chosen = tuple(map(float, parameters))
+    root = lasting_dir(spark, f"feed-{kind}", (path, chosen, None if is_folder(spark, path) else state))
     run = (spark.sparkContext.applicationId, root, state)
     with _locks[root]:
         if run not in _feed_runs:
             records = _feed_source(spark, source_dir)
             if kind == "ingest":
                 feed.run_ingest(records, f"{root}/messages", f"{root}/_checkpoint")
+            elif kind == "walls":
+                feed.run_standing_walls(records, root, f"{root}/_checkpoint", *parameters)
             else:
-                feed.run_snapshots(records, root, f"{root}/_checkpoint", delay)
+                feed.run_snapshots(records, root, f"{root}/_checkpoint", *parameters)
             _feed_runs.add(run)
     return root
 
 
 def feed_ingest_stream(spark: SparkSession, source_dir: str, delay: float = feed.DEFAULT_DELAY_SECONDS) -> DataFrame:
-    root = _feed_run(spark, source_dir, "ingest", 0)
+    root = _feed_run(spark, source_dir, "ingest")
     return feed.messages_table(spark, f"{root}/messages")
 
 
@@ -430,6 +502,29 @@ def feed_cum_flow(spark: SparkSession, source_dir: str, delay: float = feed.DEFA
     return feed.cum_flow(feed_flow_stream(spark, source_dir, delay))
 
 
+def standing_walls(
+    spark: SparkSession, source_dir: str, min_size: float = 100.0, min_level: int = 8, stand: float = 60.0,
+    delay: float = feed.DEFAULT_DELAY_SECONDS,
+) -> DataFrame:
+    """Large deep orders of the live feed that have stood for ``stand`` seconds."""
+    root = _feed_run(spark, source_dir, "walls", delay, min_size, min_level, stand)
+    return feed.standing_table(spark, f"{root}/standing")
+
+
+def feed_book_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each Ask or Bid message of the feed beside the depth that the recorded book held there at its instant."""
+    messages = feed_ingest_stream(spark, source_dir).where(F.col("side").isin(ASK, BID))
+    asked = messages.select("msg_id", "ts", "side", "future_strike", F.col("total_depth").alias("feed_depth"))
+    state = F.col("state")
+    book_depth = F.when(F.col("side") == ASK, state["ask_depth"]).otherwise(state["bid_depth"])
+    return runs.depth_at(asked, level_history(spark, source_dir), _session_tz(spark)).select(
+        *asked.columns,
+        book_depth.alias("book_depth"),
+        (F.col("feed_depth") - book_depth).alias("depth_gap"),
+        state["valid_from"].alias("book_since"),
+    )
+
+
 def feed_lag_profile(spark: SparkSession, source_dir: str, delay: float = feed.DEFAULT_DELAY_SECONDS) -> DataFrame:
     """Per receipt hour of the de-duplicated messages: counts of late and skewed messages, lag."""
     return feed.lag_profile(feed_ingest_stream(spark, source_dir, delay), delay)
@@ -439,5 +534,5 @@ def feed_gaps(spark: SparkSession, source_dir: str, min_gap_seconds: float = 30.
               delay: float = feed.DEFAULT_DELAY_SECONDS) -> DataFrame:
     """Receipt gaps of the de-duplicated feed longer than ``min_gap_seconds``, per session."""
     return feed.feed_gaps(
-        feed_ingest_stream(spark, source_dir, delay), spark.conf.get("spark.sql.session.timeZone"), min_gap_seconds
+        feed_ingest_stream(spark, source_dir, delay), _session_tz(spark), min_gap_seconds
     )

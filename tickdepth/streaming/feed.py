@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tickdepth.functions import aggregates as agg
-from tickdepth.functions.columns import imbalance, imbalance_ratio
+from tickdepth.functions.columns import imbalance, imbalance_ratio, venue_date
 from tickdepth.operators.ordering import dense_index, running_sum
-from tickdepth.schema import PROFILE_GREEKS
+from tickdepth.operators.walls import standing_walls
+from tickdepth.schema import ASK, BID, PROFILE_GREEKS
 from tickdepth.session import folder_names
 
 DEFAULT_DELAY_SECONDS = 60
@@ -47,6 +48,7 @@ FLOW_COLUMNS = (
     "ts", "net_pull_stack", "mean_pull_stack", "total_ask_depth", "total_bid_depth",
     "es_price", "imbalance_ratio", "n_rows",
 )
+STANDING_COLUMNS = ("side", "future_strike", "level", "since_ts", "stood_ts", "size")
 CELL_COLUMNS = (
     "ts", "future_strike", "bid_depth", "ask_depth", "imbalance", "avg_pull_stack", "n_rows",
 )
@@ -73,6 +75,12 @@ CELL_SCHEMA = (
     "avg_pull_stack double, n_rows bigint, batch bigint"
 )
 
+SHOWN_SCHEMA = "ts timestamp, side string, future_strike double, mbo array<double>, batch bigint"
+STANDING_SCHEMA = (
+    "session_date date, side string, future_strike double, level int, since_ts timestamp, stood_ts timestamp, "
+    "size double, batch bigint"
+)
+
 # Seconds of snapshot time that share a folder of the snapshot stream's records.
 SLICE_SECONDS = 300
 
@@ -262,6 +270,44 @@ class ClosedSnapshots:
         return {"flow": flow_per_instant(on_time), "cells": cells_per_instant(on_time)}
 
 
+class StandingWalls(ClosedSnapshots):
+    """``foreachBatch`` writer of large deep orders once they have stood for some time.
+
+    Besides the tables that find the closed snapshots, it keeps under ``root``:
+
+    * ``shown``    - per batch, the sizes that its closed snapshots show for each side and price level;
+    * ``standing`` - per batch, all standing orders of the trading dates that it closed snapshots
+      of.  Readers take the newest batch of each date, so an order is there once.
+    """
+
+    def __init__(self, root: str, delay_seconds: float = DEFAULT_DELAY_SECONDS, min_size: float = 100.0,
+                 min_level: int = 8, stand_seconds: float = 60.0):
+        super().__init__(root, delay_seconds)
+        self.rule = (min_size, min_level, stand_seconds)
+
+    def results(self, on_time: DataFrame) -> dict[str, DataFrame]:
+        exact = on_time.where(F.col("side").isin(ASK, BID))
+        return {"shown": exact.groupBy("ts", "side", "future_strike").agg(F.max_by("mbo", "seq").alias("mbo"))}
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        super().__call__(batch, batch_id)
+        spark = batch.sparkSession
+        session_tz = spark.conf.get("spark.sql.session.timeZone")
+        own = read_table(spark, self._path("shown", batch_id), SHOWN_SCHEMA, ["ts"])
+        times = own.agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+        dates = own.select(venue_date(F.col("ts"), session_tz).alias("session_date")).distinct()
+        day = F.make_dt_interval(days=F.lit(1))
+        shown = (
+            newest_versions(spark, f"{self.root}/shown", SHOWN_SCHEMA, ["ts", "side", "future_strike", "mbo"])
+            .where(F.col("ts").between(times.select(F.col("first") - day).scalar(), times.select(F.col("last") + day).scalar()))
+            .withColumn("session_date", venue_date(F.col("ts"), session_tz))
+            .join(dates, "session_date", "left_semi")
+        )
+        # A date without standing orders keeps one empty row, which replaces what an earlier batch found.
+        found = dates.join(standing_walls(shown, session_tz, *self.rule), "session_date", "left")
+        found.write.mode("overwrite").parquet(self._path("standing", batch_id))
+
+
 def _run(records: DataFrame, writer, checkpoint: str) -> None:
     """Runs ``writer`` over all data available now, resumably."""
     (
@@ -283,6 +329,11 @@ def run_snapshots(records: DataFrame, root: str, checkpoint: str, delay_seconds:
     _run(records, ClosedSnapshots(root, delay_seconds), checkpoint)
 
 
+def run_standing_walls(records: DataFrame, root: str, checkpoint: str, *parameters: float) -> None:
+    """Writes the standing orders that the data available now shows, resumably; takes the parameters of :class:`StandingWalls`."""
+    _run(records, StandingWalls(root, *parameters), checkpoint)
+
+
 def cum_flow(closed: DataFrame, bucket_micros: int = 1_000_000) -> DataFrame:
     """Closed snapshots numbered in time order with the running net flow."""
     sliced = closed.select("ts", "net_pull_stack").withColumn(
@@ -308,34 +359,39 @@ def messages_table(spark: SparkSession, path: str) -> DataFrame:
     return first_copies(read_table(spark, path, MESSAGE_SCHEMA, MESSAGE_COLUMNS))
 
 
-def _newest_versions(spark: SparkSession, path: str, schema: str, columns) -> DataFrame:
-    """The rows that the newest batch wrote for each snapshot.
+def newest_versions(spark: SparkSession, path: str, schema: str, columns, key: str = "ts") -> DataFrame:
+    """The rows that the newest batch wrote for each value of ``key``.
 
-    Few snapshots are written twice, so only their instants are compared.
+    Few of them are written twice, so only their numbers are compared.
     """
-    rows = read_table(spark, path, schema, (*columns, "batch"))
+    rows = read_table(spark, path, schema, dict.fromkeys((*columns, key, "batch")))
     rewritten = (
-        rows.groupBy("ts")
+        rows.groupBy(key)
         .agg(F.min("batch").alias("__oldest"), F.max("batch").alias("__newest"))
         .where("__newest > __oldest")
         .drop("__oldest")
     )
-    return rows.join(rewritten, "ts", "left").where("__newest is null or batch = __newest").select(*columns)
+    return rows.join(rewritten, key, "left").where("__newest is null or batch = __newest").select(*columns)
 
 
 def flow_table(spark: SparkSession, path: str) -> DataFrame:
     """Flow and depth totals of the closed snapshots, one row each."""
-    return _newest_versions(spark, path, FLOW_SCHEMA, FLOW_COLUMNS)
+    return newest_versions(spark, path, FLOW_SCHEMA, FLOW_COLUMNS)
 
 
 def cells_table(spark: SparkSession, path: str) -> DataFrame:
     """Depths and mean flow of the closed snapshots, one row per price level."""
-    return _newest_versions(spark, path, CELL_SCHEMA, CELL_COLUMNS)
+    return newest_versions(spark, path, CELL_SCHEMA, CELL_COLUMNS)
 
 
 def late_table(spark: SparkSession, path: str) -> DataFrame:
     """The late messages that the snapshot stream has written, one row each."""
-    return _newest_versions(spark, path, LATE_SCHEMA, LATE_COLUMNS).where("msg_id is not null")
+    return newest_versions(spark, path, LATE_SCHEMA, LATE_COLUMNS).where("msg_id is not null")
+
+
+def standing_table(spark: SparkSession, path: str) -> DataFrame:
+    """The standing orders found so far, one row each."""
+    return newest_versions(spark, path, STANDING_SCHEMA, STANDING_COLUMNS, "session_date").where("since_ts is not null")
 
 
 def lag_profile(messages: DataFrame, delay_seconds: float = DEFAULT_DELAY_SECONDS) -> DataFrame:
