@@ -116,3 +116,23 @@ def test_related_licences(make_docs):
     docs = make_docs([(key, text, "a") for key, (text, _) in enumerate(texts)])
     found = {row.doc_id: row.found.spans for row in docs.select("doc_id", licence_scan("text").alias("found")).collect()}
     assert [{span.label for span in found[key]} for key in range(len(texts))] == [{label} - {None} for _, label in texts]
+
+
+def test_repeated_fragments_are_no_licence(make_docs):
+    fragments = ["this software and associated documentation files", "redistribution and use in source"]
+    docs = make_docs([(key, f"{text}. " * 4, "a") for key, text in enumerate(fragments)])
+    for row in docs.select(licence_scan("text").alias("found")).collect():
+        assert not row.found.spans and 0 < row.found.score < 0.5
+
+
+def test_the_scan_brings_its_own_code():
+    """Executors need no copy of the package, so nothing in the function may refer to it by name."""
+    import subprocess
+    import sys
+
+    from pyspark import cloudpickle
+
+    function = cloudpickle.dumps(licence_scan.__globals__["_Texts"])
+    code = "import sys, pickle; pickle.loads(sys.stdin.buffer.read())({'a b': 'x'}, {'c d e f g h': 'y'}, 5)"
+    done = subprocess.run([sys.executable, "-c", code], input=function, capture_output=True, cwd="/", check=False)
+    assert done.returncode == 0, done.stderr

@@ -10,8 +10,8 @@ words that tell its licence apart, and of overlapping spans the best covered sta
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -106,16 +106,43 @@ MARKS = {
 }
 
 
-@lru_cache(maxsize=4)
-def _automaton(phrases: tuple[tuple[str, str], ...], notices: tuple[tuple[str, str], ...]) -> tuple[list, list, SuffixAutomaton]:
-    """Labels and words of the phrases and of the notices, and their automaton; made once in each process."""
-    phrase_words = [(label, plain_words(phrase.encode())) for phrase, label in phrases]
-    notice_words = [(label, plain_words(notice.encode())) for notice, label in notices]
-    automaton = SuffixAutomaton(
-        [(("phrase", i), words) for i, (_, words) in enumerate(phrase_words)]
-        + [(("notice", i), words) for i, (_, words) in enumerate(notice_words)]
-    )
-    return phrase_words, notice_words, automaton
+class _Texts:
+    """Labels and words of phrases and notices, and the suffix automaton over all of them."""
+
+    def __init__(self, phrases: dict[str, str], notices: dict[str, str], long_match: int):
+        self.phrases = [(label, plain_words(phrase.encode())) for phrase, label in phrases.items()]
+        self.notices = [(label, plain_words(notice.encode())) for notice, label in notices.items()]
+        self.long_match = long_match
+        self.automaton = SuffixAutomaton(
+            [(("phrase", i), words) for i, (_, words) in enumerate(self.phrases)]
+            + [(("notice", i), words) for i, (_, words) in enumerate(self.notices)]
+        )
+        self._places: dict[int, dict[tuple, list[int]]] = {}
+
+    def covered(self, notice: int, words: list[bytes]) -> int:
+        """How many words of a notice occur in ``words`` in the notice's order, in runs of ``long_match`` or more.
+
+        Each word of the notice counts once, so a repeated fragment covers no more than a single one.
+        """
+        own, size = self.notices[notice][1], self.long_match
+        places = self._places.get(notice)
+        if places is None:
+            places = self._places[notice] = {}
+            for place in range(len(own) - size + 1):
+                places.setdefault(tuple(own[place : place + size]), []).append(place)
+        total = position = reached = 0
+        while position <= len(words) - size:
+            found = places.get(tuple(words[position : position + size]), ())
+            following = bisect_left(found, reached)
+            if following == len(found):
+                position += 1
+                continue
+            begun = reached = found[following]
+            while reached < len(own) and position < len(words) and own[reached] == words[position]:
+                reached += 1
+                position += 1
+            total += reached - begun
+        return total
 
 
 def _best_covered(spans: list[dict]) -> list[dict]:
@@ -141,9 +168,9 @@ def licence_scan(
     (start word, from 0) and ``label`` for every occurrence of a phrase;
     ``spans``, one struct of ``first``, ``last``, ``label`` and ``coverage`` for
     every chain of matches of at least ``long_match`` words of a notice, at most
-    ``max_gap`` words apart, that covers ``min_coverage`` of the notice's words,
-    has its licence's ``MARKS`` and overlaps no better covered one;
-    and ``score``, 1 where a phrase occurs and else the best coverage of a
+    ``max_gap`` words apart, that covers ``min_coverage`` of the notice's words in
+    their order, each counted once, has its licence's ``MARKS`` and overlaps no
+    better covered one; and ``score``, 1 where a phrase occurs and else the best coverage of a
     notice.  Null and empty texts have no words and score 0.
     """
     place = pa.struct([("first", pa.int64()), ("label", pa.string())])
@@ -155,8 +182,9 @@ def licence_scan(
         "spans:array<struct<first:bigint,last:bigint,label:string,coverage:double>>,score:double>"
     )
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        phrase_words, notice_words, automaton = _automaton(tuple(phrases.items()), tuple(notices.items()))
-        shortest = min([long_match, *(len(words) for _, words in phrase_words)])
+        known = _Texts(phrases, notices, long_match)
+        automaton = known.automaton
+        shortest = min([long_match, *(len(words) for _, words in known.phrases)])
 
         def read(value: bytes | None) -> dict:
             words = plain_words(value)
@@ -164,7 +192,7 @@ def licence_scan(
             for position, length, state in automaton.matches(words, shortest):
                 for (source, i), whole in automaton.completed(state, length):
                     if source == "phrase":
-                        places.append({"first": position - whole + 1, "label": phrase_words[i][0]})
+                        places.append({"first": position - whole + 1, "label": known.phrases[i][0]})
                 counted: set = set()
                 while length >= long_match:  # shorter endings of the match can be in more notices
                     for source, i in automaton.owners[state] - counted:
@@ -179,17 +207,23 @@ def licence_scan(
                     counted |= automaton.owners[state]
                     state = automaton.link[state]
                     length = automaton.length[state]
+            # The words that a chain matched are at least those of the notice that it covers.
+            bounds = sorted(
+                ((matched / len(known.notices[i][1]), i, first, last) for i, chain in chains.items() for first, last, matched in chain),
+                reverse=True,
+            )
             spans = []
-            for i, chain in chains.items():
-                label, notice = notice_words[i]
-                for first, last, covered in chain:
-                    coverage = min(1.0, covered / len(notice))
-                    best = max(best, coverage)
-                    if coverage < min_coverage:
-                        continue
-                    near = b" ".join(words[first : last + 1 + max_gap]).decode("utf-8", "replace")
-                    if all(re.search(mark, near) for mark in MARKS.get(label, ())):
-                        spans.append({"first": first, "last": last, "label": label, "coverage": coverage})
+            for bound, i, first, last in bounds:
+                if bound < min_coverage and bound <= best:
+                    break
+                label, notice = known.notices[i]
+                coverage = known.covered(i, words[first : last + 1]) / len(notice)
+                best = max(best, coverage)
+                if coverage < min_coverage:
+                    continue
+                near = b" ".join(words[first : last + 1 + max_gap]).decode("utf-8", "replace")
+                if all(re.search(mark, near) for mark in MARKS.get(label, ())):
+                    spans.append({"first": first, "last": last, "label": label, "coverage": coverage})
             spans = _best_covered(spans)
             return {"n_words": len(words), "places": places, "spans": spans, "score": 1.0 if places else best}
 

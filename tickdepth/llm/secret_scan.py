@@ -106,15 +106,24 @@ def _spans(text: Column, rule: SecretRule) -> Column:
         F.transform(whole, F.length).alias("size"),
         F.transform(measured, F.length).alias("measured"),
     )
-    nothing = F.array().cast("array<struct<start:int,end:int,measured:int>>")
 
-    def placed(so_far: Column, step: Column) -> Column:
-        start = so_far["at"] + step["gap"]
-        end = start + F.coalesce(step["size"], F.lit(0))
-        match = F.struct(start.alias("start"), end.alias("end"), step["measured"].alias("measured"))
-        return F.struct(end.alias("at"), F.concat(so_far["spans"], F.array(match)).alias("spans"))
+    def placed(steps: Column) -> Column:
+        """Sums over all steps so far, by doubling: each round adds the sums twice as many steps back."""
+        lengths = F.transform(steps, lambda step: F.coalesce(step["gap"] + F.coalesce(step["size"], F.lit(0)), F.lit(0)))
+        rounds = F.sequence(F.lit(0), F.ceil(F.log2(F.size(steps))).cast("int"))
+
+        def doubled(sums: Column, number: Column) -> Column:
+            back = F.call_function("shiftleft", F.lit(1), number)
+            return F.transform(sums, lambda own, i: own + F.coalesce(F.get(sums, i - back), F.lit(0)))
+
+        return F.zip_with(
+            steps,
+            F.aggregate(rounds, lengths, doubled),
+            lambda step, end: F.struct((end - step["size"]).alias("start"), end.alias("end"), step["measured"].alias("measured")),
+        )
 
-    walked = F.aggregate(steps, F.struct(F.lit(0).alias("at"), nothing.alias("spans")), placed, lambda end: end["spans"])
+    # Going through a one-element array lets the steps be used several times but found once.
+    walked = F.transform(F.array(steps), placed)[0]
     return F.filter(walked, lambda span: span["measured"] >= rule.min_length)
 
 
