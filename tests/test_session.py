@@ -29,3 +29,20 @@ def test_a_table_is_written_once_for_all_sessions(spark):
         written_once(spark, "once", key, stopped)
     assert written_once(spark, "once", key, write) == written_once(spark, "once", key, write) == written[0]
     assert written_once(spark, "once", ("input", 2), write) == written[1]
+
+
+def test_sessions_that_write_at_once_all_find_a_whole_table(spark):
+    """The inner call stands for another session that finishes while the outer one still writes."""
+    key = ("input", 3)
+
+    def write(folder):
+        spark.range(3).write.parquet(folder)
+
+    def write_late(folder):
+        write(folder)
+        inner.append(written_once(spark, "once", key, write))
+
+    inner = []
+    outer = written_once(spark, "once", key, write_late)
+    for folder in (outer, inner[0], written_once(spark, "once", key, write)):
+        assert spark.read.parquet(folder).count() == 3
