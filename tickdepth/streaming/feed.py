@@ -41,7 +41,7 @@ MESSAGE_COLUMNS = (
 )
 # What the snapshot results need of a message.
 SNAPSHOT_COLUMNS = (
-    "msg_id", "seq", "ts", "recv_ts", "lag_us", "side", "future_strike", "pull_stack", "es_price", "mbo", "total_depth",
+    "msg_id", "seq", "ts", "recv_ts", "lag_us", "side", "future_strike", "pull_stack", "es_price", "total_depth",
 )
 LATE_COLUMNS = ("msg_id", "seq", "ts", "recv_ts", "lag_us")
 FLOW_COLUMNS = (
@@ -82,7 +82,7 @@ STANDING_SCHEMA = (
 )
 
 # Seconds of snapshot time that share a folder of the snapshot stream's records.
-SLICE_SECONDS = 300
+SLICE_SECONDS = 1800
 
 
 def _micros(seconds: float) -> int:
@@ -205,6 +205,9 @@ class ClosedSnapshots:
     of.  Copies of a message carry the same instant.
     """
 
+    #: Columns of the records that :meth:`results` needs.
+    columns = SNAPSHOT_COLUMNS
+
     def __init__(self, root: str, delay_seconds: float = DEFAULT_DELAY_SECONDS):
         self.root = root
         self.delay = _micros(delay_seconds)
@@ -226,7 +229,7 @@ class ClosedSnapshots:
         time_slice = F.floor(F.unix_micros("ts") / F.lit(width))
         (
             normalize_feed(batch)
-            .select(*SNAPSHOT_COLUMNS, time_slice.alias("slice"), F.lit(batch_id).alias("batch"))
+            .select(*self.columns, time_slice.alias("slice"), F.lit(batch_id).alias("batch"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("slice", "batch")
@@ -280,6 +283,8 @@ class StandingWalls(ClosedSnapshots):
       of.  Readers take the newest batch of each date, so an order is there once.
     """
 
+    columns = (*SNAPSHOT_COLUMNS, "mbo")
+
     def __init__(self, root: str, delay_seconds: float = DEFAULT_DELAY_SECONDS, min_size: float = 100.0,
                  min_level: int = 8, stand_seconds: float = 60.0):
         super().__init__(root, delay_seconds)
