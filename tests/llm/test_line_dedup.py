@@ -45,6 +45,20 @@ def test_edited_copies_of_long_texts(make_docs):
     assert got == words_left(rows, 50)
 
 
+def test_repeated_words_and_periods(make_docs):
+    rng = random.Random(5)
+    rows = []
+    for key in range(60):
+        words = []
+        for _ in range(4):  # made-up stutter: 1 to 60 words said over and over
+            unit = [f"w{key % 40}_{rng.randint(0, 10**6)}" for _ in range(rng.choice([1, 1, 2, 3, 20, 34, 35, 36, 49, 50, 60]))]
+            words += (unit * 120)[: rng.randint(40, 130)]
+        rows.append((key, " ".join(words), "a"))
+    rows += [(100 + key, text, "a") for key, text, _ in rows[:5]]
+    got = {row.doc_id: (row.text or "").split() for row in without_repeated_runs(make_docs(rows)).collect()}
+    assert got == {rows[i][0]: words for i, words in words_left(rows, 50).items()}
+
+
 def test_passages_inside_lines(make_docs):
     passage = [f"word{i}" for i in range(60)]
     one_line, two_lines = " ".join(passage), " ".join(passage[:30]) + "\n" + " ".join(passage[30:])

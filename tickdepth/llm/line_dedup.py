@@ -8,7 +8,7 @@ have any length from ``min_words`` on.
 
 To compare far fewer rows than there are words, a window's anchor is the least
 name of the shorter runs in it, which equal windows share.  Neighbouring windows
-with one anchor form a block, and blocks are compared first: a block that
+with their anchor at one place form a block, and blocks are compared first: a block that
 occurred before holds only copied windows.  Window by window, only the blocks are
 compared that are the first of their kind while others with their anchor differ:
 those where copied passages begin, end or were edited.
@@ -17,21 +17,28 @@ those where copied passages begin, end or were edited.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickdepth.llm.tables import written
+from tickdepth.llm.tables import remove, written, written_at
 from tickdepth.llm.text import text_bytes
 
 _PLACES = "array<struct<anchor:bigint,name:bigint,first:int,last:int,again:boolean>>"
 #: Bits of the map that keeps texts without open blocks out of a join.
 _MAP_BITS = 1 << 25
 _SPACED_WORD = re.compile(rb"\s*\S+")
+_PLACES_TYPE = pa.list_(pa.struct([
+    ("anchor", pa.int64()), ("name", pa.int64()), ("first", pa.int32()), ("last", pa.int32()), ("again", pa.bool_()),
+]))
+#: Text that is hashed together, and the slices in which it is, so that the numbers stay in the processor's cache.
+_PART_BYTES = 1 << 20
+_SLICE = 1 << 15
+_IS_SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
+_BASE = 0x9E3779B97F4A7C17
 
 
 def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -42,6 +49,9 @@ def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(29))
 
 
+_BYTE_VALUES = _joined(np.arange(1, 257, dtype=np.uint64), np.uint64(0x632BE59BD9B4E019))
+
+
 def _over(values: np.ndarray, width: int, join: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
     """``join`` over every ``width`` neighbouring values, by doubling; the last two halves may overlap."""
     reach = 1
@@ -52,42 +62,106 @@ def _over(values: np.ndarray, width: int, join: Callable[[np.ndarray, np.ndarray
     return join(values[: len(values) - rest], values[rest:]) if rest else values
 
 
-def windows(text: bytes | None, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Anchor and name of the window of ``min_words`` words from each word on."""
-    words = (text or b"").split()
-    if len(words) < min_words:
-        return np.empty(0, np.uint64), np.empty(0, np.uint64)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    short = max(1, min_words // 3)
-    anchors = _over(_over(hashes, short, _joined), min_words - short + 1, np.minimum)
-    return anchors, _over(hashes, min_words, _joined)
-
+def word_hashes(data: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word of texts that lie one after another in ``data``, and where each word starts.
 
-def blocks(anchors: np.ndarray, names: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Name, first and last window of each block: up to ``most`` neighbouring windows with one anchor.
-
-    The first and the last window together hold all words of a block, if
-    ``most`` is no more than the words of a window.
+    A word's hash is a polynomial in its bytes, taken as the difference of two running sums.
     """
-    place = np.arange(len(anchors))
-    begun = np.maximum.accumulate(np.where(np.append(True, anchors[1:] != anchors[:-1]), place, 0))
-    first = np.flatnonzero((place - begun) % most == 0)
-    last = np.append(first[1:], len(anchors)) - 1
-    return _joined(_joined(names[first], names[last]), (last - first).astype(np.uint64)), first, last
-
-
-def _again(names: np.ndarray) -> np.ndarray:
-    """Whether each name occurred further up."""
-    again = np.ones(len(names), bool)
-    again[np.unique(names, return_index=True)[1]] = False
-    return again
-
-
-def _places(found: list[tuple[np.ndarray, ...]]) -> pa.Array:
-    """One list of places for each text, from its anchors, names, first and last windows."""
-    offsets = np.cumsum([0, *(len(names) for _, names, _, _ in found)])
-    anchors, names, first, last = (np.concatenate(column) for column in zip(*found, strict=True))
-    again = np.concatenate([_again(names) for _, names, _, _ in found])
+    inside = ~_IS_SPACE[data]
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    own = text_starts[text_starts < len(data)]
+    begins[own] = inside[own]
+    starts = np.flatnonzero(begins)
+    stops = inside.copy()
+    stops[:-1] &= ~inside[1:] | begins[1:]
+    ends = np.flatnonzero(stops) + 1
+    hashes = np.empty(len(starts), np.uint64)
+    edges = np.unique(np.append(np.searchsorted(starts, np.arange(0, len(data), _SLICE)), len(starts)))
+    longest = int((ends[edges[1:] - 1] - starts[edges[:-1]]).max(initial=0))
+    powers, inverses = _powers(_BASE, longest), _powers(pow(_BASE, -1, 1 << 64), longest)
+    for low, high in zip(edges[:-1], edges[1:], strict=True):
+        base, end = starts[low], ends[high - 1]
+        sums = np.zeros(end - base + 1, np.uint64)
+        np.cumsum(_BYTE_VALUES[data[base:end]] * powers[: end - base], out=sums[1:])
+        first = starts[low:high] - base
+        hashes[low:high] = (sums[ends[low:high] - base] - sums[first]) * inverses[first]
+    return _joined(hashes, np.uint64(1)), starts
+
+
+def _powers(base: int, size: int) -> np.ndarray:
+    """The first ``size`` powers of ``base``, modulo 2^64."""
+    factors = np.full(size, base, np.uint64)
+    factors[:1] = 1
+    return np.cumprod(factors)
+
+
+class Windows:
+    """The windows of ``min_words`` words of some texts: for each its text, place, anchor and name."""
+
+    def __init__(self, data: np.ndarray, text_starts: np.ndarray, min_words: int):
+        hashes, starts = word_hashes(data, text_starts)
+        edges = np.append(np.searchsorted(starts, text_starts), len(starts))
+        counts = np.maximum(np.diff(edges) - min_words + 1, 0)
+        self.begins = np.cumsum(counts) - counts
+        self.text = np.repeat(np.arange(len(text_starts)), counts)
+        self.place = np.arange(len(self.text)) - self.begins[self.text]
+        if len(self.text):
+            short = max(1, min_words // 3)
+            word = self.place + edges[self.text]
+            runs = _over(hashes, short, _joined)
+            self.anchors = _over(runs, min_words - short + 1, np.minimum)[word]
+            self.leads = runs[word] == self.anchors
+            self.names = _over(hashes, min_words, _joined)[word]
+        else:
+            self.anchors = self.names = np.empty(0, np.uint64)
+
+    def blocks(self) -> tuple[np.ndarray, ...]:
+        """Text, anchor, name, first and last window of each block.
+
+        A block's windows take their anchor from one place, the first of its
+        kind in each of them.  So no two of them are equal, and the first and
+        the last window together hold all words of the block.
+        """
+        if not len(self.text):
+            return self.text, self.anchors, self.names, self.place, self.place
+        other = (self.anchors[1:] != self.anchors[:-1]) | (self.text[1:] != self.text[:-1])
+        first = np.flatnonzero(np.append(True, other | self.leads[:-1]))
+        last = np.append(first[1:], len(self.text)) - 1
+        names = _joined(_joined(self.names[first], self.names[last]), (last - first).astype(np.uint64))
+        return self.text[first], self.anchors[first], names, self.place[first], self.place[last]
+
+    def single(self, text: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The windows from ``first`` to ``last`` of each ``text``, one by one, in the form of :meth:`blocks`."""
+        change = np.zeros(len(self.text) + 1, np.int64)
+        np.add.at(change, self.begins[text] + first, 1)
+        np.add.at(change, self.begins[text] + last + 1, -1)
+        row = np.flatnonzero(np.cumsum(change[:-1]) > 0)
+        return self.text[row], self.anchors[row], self.names[row], self.place[row], self.place[row]
+
+
+def _parts(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Neighbouring texts of about a megabyte: first text, the one after the last, their bytes and where each starts."""
+    texts = texts.fill_null(b"").cast(pa.large_binary())
+    ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+    low = 0
+    while low < len(texts):
+        high = max(low + 1, int(np.searchsorted(ends, ends[low] + _PART_BYTES)))
+        high = min(high, len(texts))
+        yield low, high, data[ends[low] : ends[high]], ends[low:high] - ends[low]
+        low = high
+
+
+def _places(size: int, found: list[tuple[np.ndarray, ...]]) -> pa.Array:
+    """One list of places for each of ``size`` texts, from texts, anchors, names, first and last windows."""
+    if not found:
+        return pa.array([], _PLACES_TYPE)
+    text, anchors, names, first, last = (np.concatenate(column) for column in zip(*found, strict=True))
+    own = _joined(names, text.astype(np.uint64))
+    again = np.ones(len(own), bool)
+    again[np.unique(own, return_index=True)[1]] = False
+    offsets = np.searchsorted(text, np.arange(size + 1))
     columns = {
         "anchor": pa.array(anchors.view(np.int64)), "name": pa.array(names.view(np.int64)),
         "first": pa.array(first.astype(np.int32)), "last": pa.array(last.astype(np.int32)), "again": pa.array(again),
@@ -116,21 +190,30 @@ def without_words(text: bytes, gone: np.ndarray) -> tuple[bytes, int]:
     return b"\n".join(kept), removed
 
 
-def _judged(places: DataFrame) -> DataFrame:
-    """Add ``copied``, whether a place's name occurred before, to all places whose anchor occurs twice or more.
-
-    ``mixed`` tells whether places with other names have the same anchor.
-    """
-    anchors = (
-        places.groupBy("anchor")
+def _shared_anchors(blocks: DataFrame) -> DataFrame:
+    """Anchors that occur twice or more; ``mixed`` tells whether blocks of different names have them."""
+    return (
+        blocks.groupBy("anchor")
         .agg(F.count("*").alias("n"), (F.min("name") != F.max("name")).alias("mixed"))
         .where("n > 1")
         .drop("n")
     )
-    shared = written(places.join(anchors, "anchor"), "shared-anchors")
-    originals = shared.groupBy("anchor", "name").agg(F.min("id").alias("original"))
-    copied = F.col("again") | ~F.col("id").eqNullSafe(F.col("original"))
-    return written(shared.join(originals, ["anchor", "name"]).withColumn("copied", copied).drop("original"), "judged-places")
+
+
+def _judged(places: DataFrame) -> DataFrame:
+    """Add ``copied``: whether a place's name occurred before.
+
+    The names that occur twice or more are written first: a join of two stored
+    tables is one that Spark can split when a name is very common.
+    """
+    named = places.groupBy("anchor", "name").agg(F.count("*").alias("n"), F.min("id").alias("original"))
+    repeated = written(named.where("n > 1"), "repeated-names")
+    before = F.col("n").isNotNull() & ~F.col("id").eqNullSafe(F.col("original"))
+    return (
+        places.join(repeated, ["anchor", "name"], "left")
+        .withColumn("copied", F.col("again") | before)
+        .drop("anchor", "name", "again", "n", "original")
+    )
 
 
 def _near(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -164,21 +247,21 @@ def without_repeated_runs(
     @F.arrow_udf(_PLACES)
     def all_blocks(texts: pa.Array) -> pa.Array:
         found = []
-        for value in texts:
-            anchors, names = windows(value.as_py(), min_words)
-            names, first, last = blocks(anchors, names, min_words) if len(names) else (names, names, names)
-            found.append((anchors[first.astype(np.int64)], names, first, last))
-        return _places(found)
+        for low, _, data, starts in _parts(texts):
+            text, *block = Windows(data, starts, min_words).blocks()
+            found.append((text + low, *block))
+        return _places(len(texts), found)
 
     @F.arrow_udf(_PLACES)
     def windows_of(texts: pa.Array, opened: pa.Array) -> pa.Array:
         found = []
-        for value, spans in zip(texts, opened, strict=True):
-            anchors, names = windows(value.as_py(), min_words)
-            place = np.concatenate([np.arange(span["first"], span["last"] + 1) for span in spans.as_py()])
-            place.sort()
-            found.append((anchors[place], names[place], place, place))
-        return _places(found)
+        for low, high, data, starts in _parts(texts):
+            spans = opened[low:high]
+            first, last = (spans.flatten().field(name).to_numpy() for name in ("first", "last"))
+            owner = np.repeat(np.arange(high - low), spans.value_lengths().to_numpy())
+            text, *window = Windows(data, starts, min_words).single(owner, first, last)
+            found.append((text + low, *window))
+        return _places(len(texts), found)
 
     @F.arrow_udf("struct<text:string,removed:int>")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -204,15 +287,24 @@ def without_repeated_runs(
     placed = docs.select(
         F.col(id_col).alias("id"), text_key.alias("text_key"), F.inline(all_blocks.asNondeterministic()(text_bytes(text_col)))
     )
-    judged = _judged(written(placed, "blocks"))
-    opened = written(spans_by_text(judged.where("mixed and not copied")), "open-blocks")
+    spark = docs.sparkSession
+    blocks, blocks_path = written_at(placed, "blocks")
+    anchors = written(_shared_anchors(blocks), "shared-anchors")
+    shared, shared_path = written_at(blocks.join(anchors, "anchor"), "shared-blocks")
+    remove(spark, blocks_path)
+    judged = written(_judged(shared).where("copied or mixed"), "judged-blocks")
+    remove(spark, shared_path)
+    opened = written(spans_by_text(judged.where("not copied")), "open-blocks")
     texts = docs.select(F.col(id_col).alias("own_id"), text_key.alias("own_key"), text_bytes(text_col).alias("own_text"))
     single = (
         _near(texts, opened)
         .join(opened, same_text)
         .select("id", "text_key", F.inline(windows_of.asNondeterministic()("own_text", "spans")))
     )
-    copied = spans_by_text(judged.where("copied").unionByName(_judged(written(single, "windows")).where("copied")))
+    windows, windows_path = written_at(single, "windows")
+    copied_windows = _judged(windows).where("copied").withColumn("mixed", F.lit(True))
+    copied = written(spans_by_text(judged.where("copied").unionByName(copied_windows)), "copied-runs")
+    remove(spark, windows_path)
     document = F.col("document")
     touched = F.when(F.col("spans").isNotNull(), text_bytes(document[text_col]))
     return (
