@@ -39,6 +39,15 @@ def test_repeated_lines_matches_brute_force(spark):
     assert (51, 50, 2) in got and (7, 5, 2) in got and (10, 8, 2) in got
 
 
+def test_repeated_lines_never_shuffles_whole_lines(spark):
+    """Made-up lines: values that run together alike, zeros of both signs, and a plan that moves only digests."""
+    variants = [dict(mbo_1="1", mbo_2="12"), dict(mbo_1="11", mbo_2="2"), dict(mbo_1="1:1", mbo_2="-"), dict(t=0.0), dict(t=-0.0)]
+    found = repeated_lines(spark.createDataFrame([line_record(v, i + 2) for i, v in enumerate(variants)], LINE_SCHEMA))
+    assert [tuple(r) for r in found.collect()] == [("rec01/tiny.csv", 6, 5, 2)]
+    moved = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line or "Aggregate" in line]
+    assert moved and not any("mbo_1#" in line for line in moved)
+
+
 def test_header_check(spark):
     header = "Side,timestamp,Side,future_strike,put_gamma,MBO_pulling_stacking"
     df = spark.createDataFrame([("f.csv", header)], "file_name string, header string")

@@ -90,49 +90,46 @@ def book_key_duplicates(book: DataFrame) -> DataFrame:
 
 
 def _line_digest(lines: DataFrame) -> Column:
-    """A 64-bit digest of a line's content; equal lines always get equal digests.
+    """The SHA-256 digest of a line's content, which stands for the whole line when lines are compared.
 
-    It only narrows the search, so collisions cost time but never change the
-    result.  Doubles are normalised so that -0.0 and 0.0, equal when grouped,
-    hash alike.
+    Each value comes after its length, and NULL has a mark of its own, so that no
+    two contents give one text.  A double is told by its 64-bit hash, which maps
+    its 8 bytes one to one and is far cheaper than its decimal text; -0.0 and 0.0,
+    equal when grouped, read alike.
     """
     types = dict(lines.dtypes)
-    return F.xxhash64(*[F.col(c) + F.lit(0.0) if types[c] == "double" else F.col(c) for c in LINE_FIELDS])
+
+    def text(name: str) -> Column:
+        value = F.col(name)
+        return F.when(value.isNotNull(), F.xxhash64(value + F.lit(0.0)).cast("string")) if types[name] == "double" else value
+
+    texts = [text(name) for name in LINE_FIELDS]
+    marked = F.transform(F.array(*texts), lambda text: F.coalesce(F.concat(F.octet_length(text), F.lit(":"), text), F.lit("-")))
+    # Never NULL, so that no filter for NULL computes it a second time.
+    return F.coalesce(F.unhex(F.sha2(F.array_join(marked, ""), 256)), F.lit(b""))
 
 
 def repeated_lines(lines: DataFrame) -> DataFrame:
     """Lines equal to an earlier line of the same file in every field but line_no.
 
-    First a narrow pass keeps only lines whose (file, content digest) occurs
-    more than once; a line without such a twin cannot have a copy.  The
-    exact comparison then runs on those few candidates: they are grouped by
-    their whole content (NULL equal to NULL) and joined back to find each
-    copy's first line.  Both aggregations combine map-side, so a group of
-    copies holding many lines never gathers in one task.
+    Lines are grouped by file and digest and joined back to find each copy's
+    first line, so whole lines never leave the task that reads them.  Both steps
+    read one distribution of the digests, which are computed once.
     """
-    hashed = lines.select("file_name", "line_no", *LINE_FIELDS, _line_digest(lines).alias("__h"))
-    twins = (
-        hashed.groupBy("file_name", "__h")
-        .agg(F.count(F.lit(1)).alias("__n"))
-        .where(F.col("__n") > 1)
-        .select("file_name", "__h")
+    digests = (
+        lines.where(F.col("file_name").isNotNull() & F.col("line_no").isNotNull())
+        .select("file_name", "line_no", _line_digest(lines).alias("__digest"))
+        .repartition("file_name", "__digest")
     )
-    candidates = hashed.join(twins, ["file_name", "__h"], "left_semi")
-    keyed = candidates.select("line_no", F.struct("file_name", *LINE_FIELDS).alias("__content"))
     groups = (
-        keyed.groupBy("__content")
+        digests.groupBy("file_name", "__digest")
         .agg(F.min("line_no").alias("first_line_no"), F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )
     return (
-        keyed.join(groups, "__content")
+        digests.join(groups, ["file_name", "__digest"])
         .where(F.col("line_no") > F.col("first_line_no"))
-        .select(
-            F.col("__content.file_name").alias("file_name"),
-            "line_no",
-            "first_line_no",
-            F.col("copies").cast("bigint").alias("copies"),
-        )
+        .select("file_name", "line_no", "first_line_no", F.col("copies").cast("bigint").alias("copies"))
     )
 
 
