@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from tickdepth.operators.ingest import line_runs, number_by_runs
 from tickdepth.operators.ordering import dense_index, running_sum
 
 
@@ -22,3 +23,13 @@ def test_dense_index_and_running_sum_match_brute_force(spark):
         total += v
         expect.append((k, i, total))
     assert got == expect
+
+
+def test_runs_number_lines_like_the_ranking(spark):
+    """Lines with single and wide gaps, over several blocks and files, get the row numbers that ranking gives."""
+    rnd = random.Random(3)
+    numbers = [(f, n) for f in ("b.csv", "a.csv") for n in range(2, 300) if not 90 < n < 150 and rnd.random() < 0.9]
+    lines = spark.createDataFrame(rnd.sample(numbers, len(numbers)), "file_name string, line_no bigint")
+    numbered = number_by_runs(lines, line_runs(lines, block=32), block=32)
+    got = sorted((r.row_id, r.file_name, r.line_no) for r in numbered.collect())
+    assert got == [(i, f, n) for i, (f, n) in enumerate(sorted(numbers))]
