@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickdepth.functions.parsing import MISSING_TOKENS
 from tickdepth.plans import jobs
 from tickdepth.schema import NEEDED_HEADER
-from tickdepth.sources.capture import split_csv
+from tickdepth.sources.capture import csv_headers, split_csv
 
 DECIMAL = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?")
 INSTANT = re.compile(r"\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{1,6})?([+-]\d\d:\d\d|Z)")
@@ -72,3 +72,11 @@ def test_fields_of_odd_lines(spark):
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = {row.i: row.f for row in rows.select("i", split_csv(F.col("t")).alias("f")).collect()}
     assert got == {i: next(csv.reader([t]), []) or [""] for i, t in enumerate(texts)}
+
+
+def test_headers_are_found_without_moving_the_texts(spark):
+    """The first lines, one per file, are sent to the texts (made up here), not the other way round."""
+    texts = spark.createDataFrame([("a.csv", 1, "Side,t"), ("a.csv", 2, "Bid,1")], "file_name string, line_no bigint, text string")
+    headers = csv_headers(texts)
+    assert [(r.header_line, r.width) for r in headers.collect()] == [(1, 2)]
+    assert "strategy=broadcast" in headers._jdf.queryExecution().optimizedPlan().toString()
