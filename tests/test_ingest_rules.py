@@ -177,3 +177,10 @@ def test_final_line_break_is_not_part_of_a_value(spark):
 
 def test_ratio_of_a_zero_denominator_is_null(spark):
     assert spark.range(1).select(imbalance_ratio(F.lit(1.0), F.lit(-1.0), 0.0)).first()[0] is None
+
+
+def test_a_line_number_that_occurs_twice_keeps_its_lines_apart(spark, scratch_dir):
+    """Made-up lines, two of them under one line number: each still has its own row in the book."""
+    records = tiny_records()
+    folder = write_lines(spark, scratch_dir, records + [dict(records[0], mbo_1="77")])
+    assert sorted(r.row_id for r in jobs.book_ingest(spark, folder).collect()) == list(range(len(records) + 1))
