@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from tickdepth.operators.ingest import line_runs, number_by_runs
 from tickdepth.plans import jobs
 
 FRAME_JOBS = ["book_frames", "greeks_profile", "depth_heatmaps", "deep_orders", "book_at_frame", "depth_matrix"]
@@ -37,6 +38,20 @@ def test_frame_jobs_push_snapshot_filter_to_scan(spark, data_dir, name):
     assert any("snap_block" in part.split("]", 1)[0] for part in pruned[1:])
 
 
+def test_numbering_by_runs_never_moves_the_lines(spark):
+    """The runs go to the lines even where Spark, left to choose, would move and sort both."""
+    lines = spark.createDataFrame([("a.csv", n, "text") for n in range(2, 50)], "file_name string, line_no bigint, side string")
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        text = plan_text(number_by_runs(lines, line_runs(lines.select("file_name", "line_no"))))
+    finally:
+        spark.conf.set(setting, before)
+    joins = [line for line in text.splitlines() if "Join " in line]
+    assert "BroadcastHashJoin" in joins[0]
+
+
 def test_snapshot_predicate_keeps_exactly_the_listed_snapshots(spark):
     from tickdepth.sources.book_store import snapshot_predicate
     df = spark.range(0, 500).withColumnRenamed("id", "snap_idx")
